@@ -122,3 +122,59 @@ def registry_conflicts(registry_rows: DataFrame) -> DataFrame:
         .filter(F.col("variants") > 1)
         .select("kind", "value", "variants", "lines")
     )
+
+
+def snapshot_candidates(updates: DataFrame) -> DataFrame:
+    """Registry snapshot rows cleaned by the operator-table rules, with their order columns."""
+    return operator_candidates(updates, ("snapshot_at", "src_line"))
+
+
+def upsert_operators(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge cleaned snapshot rows into the operator table by tax id.
+
+    Applying rows in (snapshot_at, src_line) order and letting each replace
+    the stored row equals taking, per tax id, the greatest such row; stored
+    rows never matched stay unchanged, so applying twice changes nothing.
+    """
+    latest = last_per_key(snapshot_candidates(updates), ["tax_id"], ["snapshot_at", "src_line"]).select(
+        *OPERATOR_COLUMNS
+    )
+    kept = stored.select(*OPERATOR_COLUMNS).join(latest.select("tax_id"), "tax_id", "left_anti")
+    return kept.unionByName(latest).select(*OPERATOR_COLUMNS)
+
+
+def operator_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Versions of each operator record with validity intervals, from the snapshots.
+
+    Per tax id, the initial record (valid from NULL) and the snapshot rows
+    (the greatest src_line per snapshot) are ordered by time; a row opens a
+    version when any attribute differs from the row before it, NULL equal to
+    NULL. The window spans one operator's snapshots only.
+    """
+    from pyspark.sql import Window
+
+    attrs = ("reg_id", "legal_name", "category", "state")
+    initial = stored.select("tax_id", F.lit(None).cast("timestamp").alias("valid_from"), *attrs)
+    per_snapshot = last_per_key(snapshot_candidates(updates), ["tax_id", "snapshot_at"], ["src_line"])
+    ups = per_snapshot.select("tax_id", F.col("snapshot_at").alias("valid_from"), *attrs)
+    rows = initial.unionByName(ups)
+    w = Window.partitionBy("tax_id").orderBy(F.asc_nulls_first("valid_from"))
+    same = F.lit(True)
+    for a in attrs:
+        same = same & F.col(a).eqNullSafe(F.lag(a).over(w))
+    first = F.row_number().over(w) == 1
+    opened = rows.withColumn("_open", first | ~same).filter(F.col("_open"))
+    w2 = Window.partitionBy("tax_id").orderBy(F.asc_nulls_first("valid_from"))
+    return opened.select(
+        "tax_id", "valid_from", F.lead("valid_from").over(w2).alias("valid_to"), *attrs
+    )
+
+
+def shared_registrations(operators: DataFrame) -> DataFrame:
+    """Registrations held by more than one tax id in an operator table."""
+    return (
+        operators.filter(F.col("reg_id").isNotNull())
+        .groupBy("reg_id")
+        .agg(F.count_distinct("tax_id").alias("tax_ids"))
+        .filter(F.col("tax_ids") > 1)
+    )
