@@ -20,22 +20,24 @@ QUARTER_ARCHIVE = r"(?i)^([1-4])T([0-9]{4})\.zip$"
 
 def base_name(path: Column) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    return F.substring_index(path, "/", -1)
 
 
-def _archive_match(path: Column) -> Column:
-    return base_name(path).rlike(QUARTER_ARCHIVE)
+def _archive_year_raw(path: Column) -> Column:
+    # The name is exactly <q>T<yyyy>.zip, so the year sits at characters 3-6.
+    name = base_name(path)
+    return F.when(name.rlike(QUARTER_ARCHIVE), F.substring(name, 3, 4).try_cast("smallint"))
 
 
 def archive_year(path: Column) -> Column:
     """Year named by a quarterly archive path, NULL when the name does not qualify."""
-    y = F.regexp_extract(base_name(path), QUARTER_ARCHIVE, 2).try_cast("smallint")
-    return F.when(_archive_match(path) & y.between(MIN_YEAR, MAX_YEAR), y)
+    y = _archive_year_raw(path)
+    return F.when(y.between(MIN_YEAR, MAX_YEAR), y)
 
 
 def archive_quarter(path: Column) -> Column:
     """Quarter named by a quarterly archive path, NULL when the name does not qualify."""
-    q = F.regexp_extract(base_name(path), QUARTER_ARCHIVE, 1).try_cast("smallint")
+    q = F.substring(base_name(path), 1, 1).try_cast("smallint")
     return F.when(archive_year(path).isNotNull(), q)
 
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode whitespace: spaces, tabs, line breaks and
-# no-break spaces. ``trim`` alone only removes the ASCII space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Every character Python's str.strip() removes: spaces, tabs, line breaks,
+# no-break spaces and the other Unicode whitespace. Built from that rule, it
+# lets ``btrim`` strip both ends without a regular expression.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def strip_ws(c: Column) -> Column:
     """Remove Unicode whitespace at both ends; NULL stays NULL."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:

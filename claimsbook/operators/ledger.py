@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsbook.functions.numbers import parse_money
-from claimsbook.functions.periods import archive_quarter, archive_year
+from claimsbook.functions.periods import archive_quarter, archive_year, base_name
 from claimsbook.functions.text import clean_reg_id, strip_ws
 from claimsbook.operators.firstrow import first_per_key
 
@@ -115,23 +115,27 @@ def consolidate(lines: DataFrame, identity: DataFrame) -> DataFrame:
     )
 
 
-def archive_periods(ledger_rows: DataFrame) -> DataFrame:
-    """Distinct archive names of the ledger with the period each stands for (NULL if none)."""
-    return (
-        ledger_rows.select("archive")
-        .distinct()
-        .select("archive", archive_year(F.col("archive")).alias("year"), archive_quarter(F.col("archive")).alias("quarter"))
-    )
-
+def newest_archives(archives: DataFrame, n: int = NEWEST_PERIODS) -> DataFrame:
+    """Of a table of distinct ``archive`` paths, those bearing the ``n`` newest quarterly names.
 
-def newest_archives(ledger_rows: DataFrame, n: int = NEWEST_PERIODS) -> DataFrame:
-    """The ``n`` newest quarterly archives by (year, quarter), ties by name; counts archives, not periods."""
-    return (
-        archive_periods(ledger_rows)
-        .filter(F.col("year").isNotNull())
-        .orderBy(F.desc("year"), F.desc("quarter"), F.asc("archive"))
+    Names are ranked by (year, quarter), ties by name; it counts archive
+    names, not distinct periods. Names that do not stand for a quarter sort
+    last and are dropped after the limit.
+    """
+    named = archives.select(
+        "archive",
+        base_name(F.col("archive")).alias("name"),
+        archive_year(F.col("archive")).alias("year"),
+        archive_quarter(F.col("archive")).alias("quarter"),
+    )
+    names = (
+        named.select("name", "year", "quarter")
+        .distinct()
+        .orderBy(F.desc_nulls_last("year"), F.desc_nulls_last("quarter"), F.asc("name"))
         .limit(n)
+        .filter(F.col("year").isNotNull())
     )
+    return named.join(names.select("name"), "name", "left_semi").select("archive", "year", "quarter")
 
 
 def unmatched_registrations(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:

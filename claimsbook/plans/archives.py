@@ -107,12 +107,8 @@ def _ledger_rows(records: DataFrame, lay: DataFrame, width: int) -> DataFrame:
 
 def newest_archive_paths(blobs: DataFrame, n: int = NEWEST_PERIODS) -> list[str]:
     """Paths of the archives bearing the ``n`` newest quarterly names (a small, bounded list)."""
-    man = archives.landed_manifest(blobs).withColumn("name", base_name(F.col("path")))
-    names = (
-        man.select("name", "year", "quarter").distinct()
-        .orderBy(F.desc("year"), F.desc("quarter"), F.asc("name")).limit(n)
-    )
-    return [r["path"] for r in man.join(names.select("name"), "name", "left_semi").select("path").collect()]
+    chosen = ledger.newest_archives(blobs.select(F.col("path").alias("archive")).distinct(), n)
+    return [r["archive"] for r in chosen.collect()]
 
 
 def consolidate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
