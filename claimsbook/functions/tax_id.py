@@ -7,8 +7,6 @@ leading zeros lost, so every mode starts from the digits alone.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,13 +44,13 @@ def strict_tax_id(c: Column) -> Column:
     return F.when(F.length(d) >= TAX_ID_LENGTH, F.substring(d, 1, TAX_ID_LENGTH))
 
 
-def _digit_at(c: Column, pos: int) -> Column:
-    # ascii() of a known digit minus ascii('0'); avoids a cast per digit.
-    return F.ascii(F.substring(c, pos, 1)) - F.lit(48)
+def _weighted_sum(digit_values: Column, weights: tuple[int, ...]) -> Column:
+    padded = list(weights) + [0] * (TAX_ID_LENGTH - len(weights))
+    products = F.zip_with(digit_values, F.array(*[F.lit(w) for w in padded]), lambda d, w: d * w)
+    return F.aggregate(products, F.lit(0), lambda acc, x: acc + x)
 
 
-def _check_digit(c: Column, weights: tuple[int, ...]) -> Column:
-    s = reduce(lambda a, b: a + b, [_digit_at(c, i + 1) * w for i, w in enumerate(weights)])
+def _check_digit(s: Column) -> Column:
     # 0 when s % 11 < 2, else 11 - s % 11; both cases equal s * 10 % 11 % 10.
     return (s * 10) % 11 % 10
 
@@ -60,10 +58,14 @@ def _check_digit(c: Column, weights: tuple[int, ...]) -> Column:
 def is_valid_tax_id(c: Column) -> Column:
     """True for exactly 14 digits whose two check digits hold; never NULL.
 
-    Repeated digits are not rejected, so fourteen zeros are valid.
+    Repeated digits are not rejected, so fourteen zeros are valid. The id is
+    referenced only a few times: optimiser rewrites may inline the id's own
+    expression into every reference, and a digit-by-digit sum would then
+    repeat it per digit.
     """
     well_formed = F.coalesce(c.rlike(r"^[0-9]{14}$"), F.lit(False))
-    checks = (_check_digit(c, FIRST_CHECK_WEIGHTS) == _digit_at(c, 13)) & (
-        _check_digit(c, SECOND_CHECK_WEIGHTS) == _digit_at(c, 14)
+    values = F.transform(F.split(c, ""), lambda ch: F.ascii(ch) - F.lit(48))
+    checks = (_check_digit(_weighted_sum(values, FIRST_CHECK_WEIGHTS)) == F.element_at(values, 13)) & (
+        _check_digit(_weighted_sum(values, SECOND_CHECK_WEIGHTS)) == F.element_at(values, 14)
     )
     return F.when(well_formed, checks).otherwise(F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,14 +117,15 @@ def operator_detail(requests: DataFrame, operators: DataFrame, expenses: DataFra
 GRAM = 3
 
 
-def _grams(text, max_len: int):
+def _grams(text: Column, max_len: int) -> Column:
     """All distinct substrings of length 1..GRAM of ``text``, as an array column."""
     n = F.length(text)
     starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    per_len = [
-        F.transform(starts, lambda i, k=k: F.when(i + k - 1 <= n, F.substring(text, i, k)))
-        for k in range(1, GRAM + 1)
-    ]
+
+    def of_length(k: int) -> Column:
+        return F.transform(starts, lambda i: F.when(i + k - 1 <= n, text.substr(i, F.lit(k))))
+
+    per_len = [of_length(k) for k in range(1, max_len + 1)]
     return F.array_distinct(F.filter(F.flatten(F.array(*per_len)), lambda g: g.isNotNull()))
 
 
