@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import analytics, filings
+from claimsbook.plans.sqltext import CLEAN_EXPENSES_SQL, LOADED_EXPENSES_SQL
 from claimsbook.sources.tables import read_table
 
 
@@ -116,3 +117,73 @@ def normalize_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every filed amount parsed into money and whole forms."""
     return filings.parse_amounts(read_table(spark, tables_dir, "expense_filings"))
+
+
+# Reference SQL over the raw tables, stating what each query returns.
+
+_E = f"WITH e AS ({LOADED_EXPENSES_SQL})"
+_BOUNDS = "b AS (SELECT min(year * 10 + quarter) AS lo, max(year * 10 + quarter) AS hi FROM e)"
+
+ENDPOINT_TOTALS_SQL = f"""{_E}, {_BOUNDS},
+t AS (
+  SELECT tax_id, legal_name,
+         sum(CASE WHEN year * 10 + quarter = b.lo THEN amount ELSE 0 END) AS first_amount,
+         sum(CASE WHEN year * 10 + quarter = b.hi THEN amount ELSE 0 END) AS last_amount
+  FROM e, b WHERE year * 10 + quarter IN (b.lo, b.hi)
+  GROUP BY tax_id, legal_name
+)
+SELECT tax_id, legal_name, CAST(first_amount AS DECIMAL(18,2)) AS first_amount,
+       CAST(last_amount AS DECIMAL(18,2)) AS last_amount
+FROM t WHERE first_amount > 0 AND last_amount > 0"""
+
+GROWTH_TOP5_SQL = f"""WITH t AS ({ENDPOINT_TOTALS_SQL}),
+g AS (SELECT *, CAST(round(100 * (last_amount - first_amount) / first_amount, 2) AS DECIMAL(18,2)) AS growth_pct FROM t)
+SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC, tax_id ASC, legal_name ASC NULLS LAST) AS INTEGER) AS rank,
+       tax_id, legal_name, first_amount, last_amount, growth_pct
+FROM g ORDER BY growth_pct DESC, tax_id ASC, legal_name ASC NULLS LAST LIMIT 5"""
+
+PERIOD_BOUNDS_SQL = f"""{_E}, {_BOUNDS}
+SELECT CAST(lo // 10 AS SMALLINT) AS first_year, CAST(lo % 10 AS SMALLINT) AS first_quarter,
+       CAST(hi // 10 AS SMALLINT) AS last_year, CAST(hi % 10 AS SMALLINT) AS last_quarter FROM b"""
+
+ENDPOINT_ROWS_SQL = f"""{_E}, {_BOUNDS}
+SELECT e.* FROM e, b WHERE year * 10 + quarter IN (b.lo, b.hi)"""
+
+FLAG_ABOVE_MEAN_SQL = f"""{_E},
+p AS (SELECT year, quarter, count(*) AS n, sum(amount) AS total FROM e GROUP BY year, quarter)
+SELECT e.tax_id, e.year, e.quarter, e.legal_name, e.amount, e.amount * p.n > p.total AS above
+FROM e JOIN p USING (year, quarter)"""
+
+ABOVE_MEAN_COUNT_SQL = f"""WITH f AS ({FLAG_ABOVE_MEAN_SQL})
+SELECT CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS operators
+FROM (SELECT tax_id, legal_name, count(*) FILTER (WHERE above) AS n FROM f GROUP BY tax_id, legal_name) g"""
+
+PERIOD_MEANS_SQL = f"""{_E}
+SELECT year, quarter, CAST(count(*) AS BIGINT) AS rows, CAST(sum(amount) AS DECIMAL(38,2)) AS total,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS mean
+FROM e GROUP BY year, quarter"""
+
+OPERATOR_TOTALS_SQL = f"""{_E}
+SELECT tax_id, max(legal_name COLLATE "binary") AS legal_name, CAST(sum(amount) AS DECIMAL(38,2)) AS total
+FROM e GROUP BY tax_id"""
+
+OPERATOR_COUNT_SQL = f"""{_E}
+SELECT CAST(count(DISTINCT tax_id) AS BIGINT) AS operators FROM e"""
+
+QUARTER_CHANGES_SQL = f"""{_E}
+SELECT c.tax_id, c.year, c.quarter, c.amount, p.amount AS prev_amount,
+       CASE WHEN p.amount <> 0 THEN CAST(round(100 * (c.amount - p.amount) / p.amount, 2) AS DECIMAL(18,2)) END
+         AS change_pct
+FROM e c LEFT JOIN e p ON p.tax_id = c.tax_id AND p.year * 4 + p.quarter + 1 = c.year * 4 + c.quarter"""
+
+NAME_CHANGES_SQL = f"""{_E}
+SELECT tax_id, CAST(count(DISTINCT legal_name) AS BIGINT) AS names,
+       arg_min(legal_name, year * 10 + quarter) AS first_name, arg_max(legal_name, year * 10 + quarter) AS last_name
+FROM e WHERE legal_name IS NOT NULL GROUP BY tax_id HAVING count(DISTINCT legal_name) > 1"""
+
+DUPLICATE_FILINGS_SQL = f"""WITH c AS ({CLEAN_EXPENSES_SQL})
+SELECT tax_id, year, quarter, CAST(count(*) AS BIGINT) AS filings, CAST(count(DISTINCT amount) AS BIGINT) AS amounts,
+       arg_min(amount, src_line) AS kept_amount, min(amount) AS min_amount, max(amount) AS max_amount
+FROM c GROUP BY tax_id, year, quarter HAVING count(*) > 1"""
+
+CLEAN_EXPENSES_QUERY_SQL = CLEAN_EXPENSES_SQL

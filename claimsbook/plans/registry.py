@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsbook.functions.tax_id import is_valid_tax_id, pad_tax_id
 from claimsbook.operators import identity, registry
+from claimsbook.plans.sqltext import clean, pad_id, strict_id, strip, valid_id
 from claimsbook.sources.tables import read_table
 
 
@@ -47,3 +48,40 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_components(
         read_table(spark, tables_dir, "registry_rows"), read_table(spark, tables_dir, "registry_updates")
     )
+
+
+# Reference SQL over the raw tables, stating what each query returns.
+
+REGISTRY_SCAN_SQL = f"""SELECT src_line, {clean('registro_ans')} AS reg_id, {clean('cnpj')} AS tax_id,
+       {clean('razao_social')} AS legal_name, {clean('modalidade')} AS category, {clean('uf')} AS state,
+       {clean('data_registro_ans')} AS registered_on
+FROM registry_rows"""
+
+REGISTRY_FIRST_SQL = f"""SELECT src_line, reg_id, tax_id, legal_name, category, state, registered_on FROM (
+  SELECT *, row_number() OVER (PARTITION BY reg_id ORDER BY src_line) AS rn FROM ({REGISTRY_SCAN_SQL}) s
+  WHERE reg_id IS NOT NULL
+) r WHERE rn = 1"""
+
+CLEAN_TEXT_SQL = f"""SELECT src_line, {clean("replace(" + strip('registro_ans') + ", '\"', '')", 20)} AS reg_id,
+       {clean('razao_social', 500)} AS legal_name, {clean('modalidade', 200)} AS category, {clean('uf', 2)} AS state
+FROM registry_rows"""
+
+CLEAN_REGISTRY_SQL = f"""SELECT reg_id, tax_id, legal_name, category, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY tax_id ORDER BY src_line DESC) AS rn FROM (
+    SELECT src_line, {clean('registro_ans')} AS reg_id, {strict_id('cnpj')} AS tax_id,
+           {clean('razao_social', 500)} AS legal_name, {clean('modalidade', 200)} AS category,
+           {clean('uf', 2)} AS state
+    FROM registry_rows
+  ) c WHERE tax_id IS NOT NULL AND reg_id IS NOT NULL
+) r WHERE rn = 1"""
+
+VALIDATE_TAX_IDS_SQL = f"""SELECT src_line, {pad_id('cnpj')} AS tax_id, {valid_id(pad_id('cnpj'))} AS valid FROM registry_rows"""
+
+REGISTRY_CONFLICTS_SQL = f"""WITH s AS (
+  SELECT reg_id, {strict_id('tax_id')} AS tax_id FROM ({REGISTRY_SCAN_SQL}) x
+), k AS (SELECT * FROM s WHERE reg_id IS NOT NULL AND tax_id IS NOT NULL)
+SELECT 'reg_id' AS kind, reg_id AS value, CAST(count(DISTINCT tax_id) AS BIGINT) AS variants,
+       CAST(count(*) AS BIGINT) AS lines FROM k GROUP BY reg_id HAVING count(DISTINCT tax_id) > 1
+UNION ALL
+SELECT 'tax_id', tax_id, CAST(count(DISTINCT reg_id) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM k GROUP BY tax_id HAVING count(DISTINCT reg_id) > 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import analytics, registry, requests
 from claimsbook.plans.expenses import expenses
+from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, pad_id
 from claimsbook.sources.tables import read_table
 
 
@@ -48,3 +49,20 @@ def request_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operators drawing a large share of lookups, from a one-pass sketch."""
     return requests.request_heavy_hitters(_log(spark, tables_dir))
+
+
+# Reference SQL over the raw tables, stating what each query returns.
+
+OPERATOR_HISTORY_SQL = f"""WITH e AS ({LOADED_EXPENSES_SQL}),
+h AS (SELECT tax_id, year, quarter, amount,
+             CAST(row_number() OVER (PARTITION BY tax_id ORDER BY year, quarter) AS INTEGER) AS seq FROM e),
+r AS (SELECT request_id, {pad_id('cnpj')} AS asked FROM api_requests WHERE endpoint = 'expenses')
+SELECT r.request_id, h.seq, h.year, h.quarter, h.amount FROM r JOIN h ON h.tax_id = r.asked"""
+
+REQUEST_LOOKUP_TOP_SQL = f"""WITH e AS ({LOADED_EXPENSES_SQL}),
+r AS (SELECT {pad_id('cnpj')} AS tax_id FROM api_requests WHERE endpoint IN ('detail', 'expenses')),
+c AS (SELECT tax_id, CAST(count(*) AS BIGINT) AS requests FROM r WHERE tax_id IS NOT NULL GROUP BY tax_id),
+t AS (SELECT * FROM c ORDER BY requests DESC, tax_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, tax_id) AS INTEGER) AS rank, tax_id, requests,
+       tax_id IN (SELECT tax_id FROM e) AS known
+FROM t"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import analytics, filings, registry
+from claimsbook.plans.sqltext import ENRICHED_SQL, LOADED_SUMMARY_SQL, SUMMARY_SQL, VALIDATED_SQL, number
 from claimsbook.sources.tables import read_table
 
 
@@ -82,3 +83,41 @@ def global_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard record: totals, top operators and per-state totals."""
     return analytics.dashboard_stats(loaded_summary(spark, tables_dir), 5)
+
+
+# Reference SQL over the raw tables, stating what each query returns.
+
+VALIDATE_ROWS_SQL = f"""SELECT src_line, tax_id, valid_tax_id, valid_amount, valid_name, kept FROM ({VALIDATED_SQL}) v"""
+
+REJECTION_COUNTS_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE kept) AS BIGINT) AS rows_kept,
+       CAST(count(*) FILTER (WHERE NOT valid_tax_id) AS BIGINT) AS invalid_tax_id
+FROM ({VALIDATED_SQL}) v"""
+
+ENRICH_REGISTRY_SQL = f"""SELECT src_line, tax_id, reg_id, category, state FROM ({ENRICHED_SQL}) e"""
+
+SUMMARIZE_EXPENSES_SQL = SUMMARY_SQL
+
+CLEAN_SUMMARY_SQL = LOADED_SUMMARY_SQL
+
+STATE_TOTALS_SQL = f"""WITH s AS ({LOADED_SUMMARY_SQL}),
+g AS (SELECT state, CAST(sum(total) AS DECIMAL(38,2)) AS total, CAST(count(*) AS BIGINT) AS operators
+      FROM s WHERE state IS NOT NULL AND trim(state) <> '' GROUP BY state)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, state ASC) AS INTEGER) AS rank, state, total, operators FROM g"""
+
+STATE_TOP5_SQL = f"""SELECT rank, state, total, CAST(round(total / operators, 2) AS DECIMAL(18,2)) AS mean_per_operator
+FROM ({STATE_TOTALS_SQL}) t WHERE rank <= 5"""
+
+OPERATOR_TOP5_SQL = f"""WITH s AS ({LOADED_SUMMARY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total DESC, legal_name ASC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank,
+       legal_name, state, total
+FROM s ORDER BY total DESC, legal_name ASC NULLS LAST, state ASC NULLS LAST LIMIT 5"""
+
+GLOBAL_STATS_SQL = f"""WITH s AS ({LOADED_SUMMARY_SQL})
+SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(38,2)) AS total,
+       CAST(coalesce(round(sum(total) / count(total), 2), 0) AS DECIMAL(18,2)) AS mean FROM s"""
+
+STATE_CATEGORY_TOTALS_SQL = f"""WITH e AS ({ENRICHED_SQL})
+SELECT state, category, CAST(round(sum({number("valor_despesas")}), 2) AS DECIMAL(38,2)) AS total,
+       CAST(count(*) AS BIGINT) AS filings, CAST(count(DISTINCT tax_id) AS BIGINT) AS operators
+FROM e GROUP BY state, category"""
