@@ -62,7 +62,9 @@ def date_text_period(data: Column) -> tuple[Column, Column]:
     p1 = F.try_element_at(parts, F.lit(2))
     ok = (F.size(parts) == 3) & p0.rlike(_SIGNED_INT) & p1.rlike(_SIGNED_INT)
     year = strip_ws(p0).try_cast("int")
-    month = strip_ws(p1).try_cast("int")
+    # A wide type keeps absurdly long months from overflowing; any month
+    # outside 1-9 still means quarter 4.
+    month = strip_ws(p1).try_cast("decimal(38,0)")
     ok = F.coalesce(ok & year.isNotNull() & month.isNotNull() & year.between(MIN_YEAR, MAX_YEAR), F.lit(False))
     quarter = (
         F.when(month.between(1, 3), 1).when(month.between(4, 6), 2).when(month.between(7, 9), 3).otherwise(4)

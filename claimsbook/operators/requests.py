@@ -143,25 +143,30 @@ def search_operators(requests: DataFrame, totals: DataFrame) -> DataFrame:
     )
     reqs = reqs.select("request_id", F.lower("term").alias("t"), F.coalesce(digits(F.col("term")), F.lit("")).alias("d"))
     cand = totals.select("tax_id", F.lower(F.col("legal_name")).alias("name"))
-    name_keys = cand.select("tax_id", "name", F.explode(_grams(F.col("name"), GRAM)).alias("gram")).withColumn(
-        "kind", F.lit("name")
-    )
-    id_keys = cand.select("tax_id", "name", F.explode(_grams(F.col("tax_id"), GRAM)).alias("gram")).withColumn(
-        "kind", F.lit("id")
-    )
-    all_keys = cand.select("tax_id", "name", F.lit("").alias("gram"), F.lit("all").alias("kind"))
-    keys = name_keys.unionByName(id_keys).unionByName(all_keys)
 
-    by_name = reqs.filter(F.length("t") > 0).select(
-        "request_id", "t", "d", F.substring("t", 1, GRAM).alias("gram"), F.lit("name").alias("kind")
-    )
-    by_id = reqs.filter(F.length("d") > 0).select(
-        "request_id", "t", "d", F.substring("d", 1, GRAM).alias("gram"), F.lit("id").alias("kind")
+    def tagged(kind: str, grams: Column) -> Column:
+        return F.transform(grams, lambda g: F.struct(F.lit(kind).alias("kind"), g.alias("gram")))
+
+    # One pass over the operators emits every (kind, gram) key of each one.
+    key_list = F.concat(
+        F.coalesce(tagged("name", _grams(F.col("name"), GRAM)), F.array()),
+        tagged("id", _grams(F.col("tax_id"), GRAM)),
+        F.array(F.struct(F.lit("all").alias("kind"), F.lit("").alias("gram"))),
     )
-    blank = reqs.filter(F.length("t") == 0).select(
-        "request_id", "t", "d", F.lit("").alias("gram"), F.lit("all").alias("kind")
+    keys = cand.select("tax_id", "name", F.inline(key_list))
+    # Each request probes with its term's leading gram, its digits' leading
+    # gram, or, when blank, the key every operator holds.
+    probe_list = F.filter(
+        F.array(
+            F.struct(F.lit("name").alias("kind"), F.substring("t", 1, GRAM).alias("gram")),
+            F.struct(F.lit("id").alias("kind"), F.substring("d", 1, GRAM).alias("gram")),
+            F.struct(F.lit("all").alias("kind"), F.lit("").alias("gram")),
+        ),
+        lambda p: F.when(p["kind"] == "name", F.length("t") > 0)
+        .when(p["kind"] == "id", F.length("d") > 0)
+        .otherwise(F.length("t") == 0),
     )
-    probes = by_name.unionByName(by_id).unionByName(blank)
+    probes = reqs.select("request_id", "t", "d", F.inline(probe_list))
     joined = probes.join(keys, ["kind", "gram"], "inner")
     hit = (
         (F.col("kind") == "all")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import analytics, filings, registry
 from claimsbook.plans.sqltext import ENRICHED_SQL, LOADED_SUMMARY_SQL, SUMMARY_SQL, VALIDATED_SQL, number
+from claimsbook.session import checkpoint_dir
 from claimsbook.sources.tables import read_table
 
 
@@ -81,8 +82,13 @@ def global_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One dashboard record: totals, top operators and per-state totals."""
-    return analytics.dashboard_stats(loaded_summary(spark, tables_dir), 5)
+    """One dashboard record: totals, top operators and per-state totals.
+
+    The summary feeds three reductions, so it is materialised once in the
+    shared checkpoint folder rather than recomputed from the filings.
+    """
+    checkpoint_dir(spark)
+    return analytics.dashboard_stats(loaded_summary(spark, tables_dir).checkpoint(eager=True), 5)
 
 
 # Reference SQL over the raw tables, stating what each query returns.

@@ -1,8 +1,8 @@
 """Semicolon CSV export of the published tables, with a gzip copy.
 
 Lines are rendered by Spark expressions: fields joined by ';', NULL as an
-empty field, and a value holding ';', '"' or a line break enclosed in
-double quotes with inner quotes doubled. The export is sorted by Spark's
+empty field, and a value holding ';' or '"' enclosed in double quotes with
+inner quotes doubled. The export is sorted by Spark's
 range-partitioned sort and written as text part files in that order.
 """
 
@@ -18,9 +18,9 @@ SUMMARY_HEADER = ("RazaoSocial", "UF", "ValorTotal", "MediaPorTrimestre", "Desvi
 
 
 def csv_field(c: Column) -> Column:
-    """One CSV field: quoted when it holds ';', '"' or a line break; NULL as empty."""
+    """One CSV field: quoted when it holds ';' or '"', inner quotes doubled; NULL as empty."""
     s = c.cast("string")
-    needs = s.rlike('[;"\r\n]')
+    needs = s.rlike('[;"]')
     quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(needs, quoted).otherwise(s), F.lit(""))
 
