@@ -11,6 +11,7 @@ from claimsbook.functions.tax_id import truncate_tax_id
 from claimsbook.functions.text import clean_reg_id, clean_text, strip_ws
 from claimsbook.operators import ledger, registry
 from claimsbook.operators.firstrow import first_per_key
+from claimsbook.session import checkpoint_dir
 from claimsbook.sources import archives, index_pages
 from claimsbook.sources.tables import read_table
 
@@ -57,19 +58,11 @@ def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _generic_rows(records: DataFrame, lay: DataFrame, width: int) -> DataFrame:
-    cols = archives.resolve_columns(lay, width)
-    pos = (
-        cols.groupBy("path", "member")
-        .pivot("canonical", ["tax_id", "amount", "legal_name"])
-        .agg(F.first("position"))
-        .filter(F.col("tax_id").isNotNull() & F.col("amount").isNotNull())
-        .withColumnsRenamed({"tax_id": "p_tax", "amount": "p_amount", "legal_name": "p_name"})
-        .join(lay.select("path", "member", "delimiter"), ["path", "member"])
-    )
+    pos = archives.generic_positions(lay, width).filter((F.col("p_tax") > 0) & (F.col("p_amount") > 0))
     rows = records.filter(F.col("record_no") >= 1).join(pos, ["path", "member"], "inner")
     f = archives.split_fields(F.col("line"), F.col("delimiter"), width)
     rows = rows.withColumn("_f", f)
-    name = F.when(F.col("p_name").isNotNull(), F.element_at(F.col("_f"), F.col("p_name")))
+    name = F.when(F.col("p_name") > 0, F.element_at(F.col("_f"), F.col("p_name")))
     return rows.select(
         "path",
         "member",
@@ -82,11 +75,20 @@ def _generic_rows(records: DataFrame, lay: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _expanded(blobs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Records of readable archives, expanded once and kept in the shared checkpoint folder,
+    with each member's layout taken from its header record and the widest header."""
+    checkpoint_dir(blobs.sparkSession)
+    records = archives.archive_records(blobs).filter(F.col("error").isNull()).checkpoint(eager=True)
+    headers = records.filter(F.col("record_no") == 0).select("path", "member", F.col("line").alias("header"))
+    lay = archives.detect_layout(headers).checkpoint(eager=True)
+    return records, lay, archives.header_width(lay)
+
+
 def generic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generic expense members read into tax id, name, amount and period rows."""
-    blobs = _blobs(spark, tables_dir)
-    lay = archives.detect_layout(archives.archive_members(blobs)).cache()
-    return _generic_rows(archives.archive_records(blobs), lay, archives.header_width(lay))
+    records, lay, width = _expanded(_blobs(spark, tables_dir))
+    return _generic_rows(records, lay, width)
 
 
 def _ledger_rows(records: DataFrame, lay: DataFrame, width: int) -> DataFrame:
@@ -122,10 +124,7 @@ def consolidate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = newest_archive_paths(blobs, NEWEST_PERIODS)
     if not paths:
         raise ValueError("no quarterly archive found among the landed archives")
-    blobs = blobs.filter(F.col("path").isin(paths))
-    records = archives.archive_records(blobs).filter(F.col("error").isNull())
-    lay = archives.detect_layout(archives.archive_members(blobs)).cache()
-    width = archives.header_width(lay)
+    records, lay, width = _expanded(blobs.filter(F.col("path").isin(paths)))
 
     def order(kind: int):
         return F.struct(

@@ -236,6 +236,21 @@ def resolve_columns(layouts: DataFrame, width: int) -> DataFrame:
     return out
 
 
+def generic_positions(layouts: DataFrame, width: int) -> DataFrame:
+    """Positions of the tax-id, amount and name columns of each generic member (0 when absent)."""
+    generic = layouts.filter(F.col("layout") == "generic").withColumn(
+        "_h", split_fields(F.coalesce(F.col("header"), F.lit("")), F.col("delimiter"), width)
+    )
+    return generic.select(
+        "path",
+        "member",
+        "delimiter",
+        _first_match(F.col("_h"), GENERIC_RULES["tax_id"]).alias("p_tax"),
+        _first_match(F.col("_h"), GENERIC_RULES["amount"]).alias("p_amount"),
+        _first_match(F.col("_h"), GENERIC_RULES["legal_name"]).alias("p_name"),
+    )
+
+
 def ledger_positions(layouts: DataFrame, width: int) -> DataFrame:
     """Positions of the ledger columns in each ledger member, matched by trimmed upper-case name."""
     led = layouts.filter(F.col("layout") == "ledger").withColumn(
