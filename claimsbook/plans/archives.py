@@ -32,6 +32,11 @@ def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.archive_records(_blobs(spark, tables_dir))
 
 
+def archive_errors(blobs: DataFrame) -> DataFrame:
+    """One row per archive that cannot be opened, with the reason."""
+    return archives.archive_records(blobs).filter(F.col("error").isNotNull()).select("path", "error")
+
+
 def decode_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The encoding chosen for each landed text member."""
     return archives.archive_members(_blobs(spark, tables_dir)).select("path", "member", "encoding", "bom")
