@@ -38,16 +38,20 @@ def local_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster the setting names a shared file system and is used as is.
-    Only when nothing is set, as in an ad-hoc local session, a fresh local
-    folder is created and registered for this session.
+    On a cluster the setting must name a shared file system; it is used as
+    is and never replaced. Only a local session without the setting, as in
+    development, gets a fresh local folder of its own.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    d = sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         d = tempfile.mkdtemp(prefix="claimsbook-ckpt-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(d)
+    sc.setCheckpointDir(d)
     return sc.getCheckpointDir() or d
 
 

@@ -61,9 +61,6 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 # -- ledger records -----------------------------------------------------------------
 
-QUARANTINE_SCHEMA = "archive string, member string, line_no bigint, reason string"
-
-
 def ledger_merge(spark: SparkSession, table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     """Append typed, new ledger records; quarantine unreadable balances and blank registrations."""
 
