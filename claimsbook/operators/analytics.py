@@ -22,8 +22,13 @@ TOTAL = "decimal(38,2)"
 
 
 def _round_pct(num: Column, den: Column) -> Column:
-    """100 * num / den rounded half up to two places; NULL when den is 0 or NULL."""
-    return F.round(F.try_divide(num * F.lit(100), den), 2).try_cast(MONEY)
+    """100 * num / den rounded half up to two places; NULL when den is 0 or NULL.
+
+    Narrow operand types leave many fraction digits in the quotient, so the
+    final rounding is not preceded by a coarser one.
+    """
+    hundred = F.lit(100).cast("decimal(3,0)")
+    return F.round(F.try_divide(num.try_cast("decimal(20,2)") * hundred, den.try_cast("decimal(20,2)")), 2).try_cast(MONEY)
 
 
 def _ranked(df: DataFrame, order: list[Column], n: int | None) -> DataFrame:
@@ -125,7 +130,7 @@ def state_totals(summary: DataFrame) -> DataFrame:
 def state_top(summary: DataFrame, n: int = RANKING_SIZE) -> DataFrame:
     """The ``n`` states with the largest total and their mean per summary row."""
     t = state_totals(summary).filter(F.col("rank") <= n)
-    mean = F.round(F.try_divide(F.col("total"), F.col("operators")), 2).try_cast(MONEY)
+    mean = F.round(F.try_divide(F.col("total").try_cast("decimal(28,2)"), F.col("operators")), 2).try_cast(MONEY)
     return t.select("rank", "state", "total", mean.alias("mean_per_operator"))
 
 
@@ -258,3 +263,38 @@ def expense_forecast(expenses: DataFrame, season_weight: float = 0.5) -> DataFra
         F.col("_last").cast(MONEY).alias("last_amount"),
         F.round(blended, 2).try_cast(MONEY).alias("forecast"),
     )
+
+
+def operator_share_by_state(expenses: DataFrame, operators: DataFrame) -> DataFrame:
+    """Each operator's share of its state's claims expense per quarter, with its rank in the state.
+
+    The state comes from the operator table by tax id; operators without a
+    registered state form a NULL-state group. State totals are an aggregate
+    joined back; the rank window spans the operators of one state and
+    quarter, which is bounded by the number of operators, not by the data.
+    """
+    rows = expenses.join(operators.select("tax_id", "state"), "tax_id", "left")
+    totals = rows.groupBy(
+        F.col("state").alias("_state"), F.col("year").alias("_year"), F.col("quarter").alias("_quarter")
+    ).agg(F.sum("amount").cast(TOTAL).alias("state_total"))
+    cond = (
+        F.col("state").eqNullSafe(F.col("_state"))
+        & (F.col("year") == F.col("_year"))
+        & (F.col("quarter") == F.col("_quarter"))
+    )
+    joined = rows.join(totals, cond, "inner")
+    # Narrow operand types keep enough fraction digits in the quotient that
+    # rounding to four places is not a second rounding.
+    share = F.round(F.try_divide(F.col("amount") * F.lit(100), F.col("state_total").try_cast("decimal(28,2)")), 4)
+    w = Window.partitionBy("state", "year", "quarter").orderBy(F.desc("amount"), F.asc("tax_id"))
+    return joined.select(
+        "state",
+        "year",
+        "quarter",
+        "tax_id",
+        "legal_name",
+        "amount",
+        "state_total",
+        share.cast("decimal(9,4)").alias("share_pct"),
+        F.rank().over(w).cast("int").alias("rank_in_state"),
+    )

@@ -198,3 +198,30 @@ def claims_line_gaps(scan: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFram
     return grouped.filter(F.col("claims_lines") != 1).select(
         "archive", "member", "reg_id", "year", "quarter", "lines", "claims_lines"
     )
+
+
+def filing_delays(ledger_rows: DataFrame) -> DataFrame:
+    """When each ledger member landed relative to the end of the quarter it reports.
+
+    One row per (archive, member): the period named by the archive, the
+    earliest landing time, whole days after the quarter's last day, distinct
+    records, and whether the member is a restatement. Members of archives
+    whose name stands for no quarter keep NULL period and delay.
+    """
+    per_member = ledger_rows.groupBy("archive", "member").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count_distinct("line_no").alias("records"),
+    )
+    year = archive_year(F.col("archive"))
+    quarter = archive_quarter(F.col("archive"))
+    quarter_end = F.date_sub(F.make_date(year + F.floor(quarter / 4), (quarter % 4) * 3 + 1, F.lit(1)), 1)
+    return per_member.select(
+        "archive",
+        "member",
+        year.alias("year"),
+        quarter.alias("quarter"),
+        "landed_at",
+        F.datediff(F.to_date("landed_at"), quarter_end).alias("days_after_quarter"),
+        "records",
+        F.lower(F.col("member")).contains("_retif_").alias("restatement"),
+    )

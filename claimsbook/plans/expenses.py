@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import analytics, filings
+from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
 from claimsbook.plans.sqltext import CLEAN_EXPENSES_SQL, LOADED_EXPENSES_SQL
 from claimsbook.sources.tables import read_table
 
@@ -84,6 +85,14 @@ def expense_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.expense_forecast(expenses(spark, tables_dir))
 
 
+def operator_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each operator's share of its state's claims expense per quarter."""
+    from claimsbook.operators import registry
+
+    ops = registry.clean_registry(read_table(spark, tables_dir, "registry_rows"))
+    return analytics.operator_share_by_state(expenses(spark, tables_dir), ops)
+
+
 def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operator totals rendered as report text."""
     from pyspark.sql import functions as F
@@ -187,3 +196,14 @@ SELECT tax_id, year, quarter, CAST(count(*) AS BIGINT) AS filings, CAST(count(DI
 FROM c GROUP BY tax_id, year, quarter HAVING count(*) > 1"""
 
 CLEAN_EXPENSES_QUERY_SQL = CLEAN_EXPENSES_SQL
+
+OPERATOR_SHARE_BY_STATE_SQL = f"""{_E},
+o AS ({CLEAN_REGISTRY_SQL}),
+r AS (SELECT e.*, o.state FROM e LEFT JOIN o ON e.tax_id = o.tax_id),
+t AS (SELECT state, year, quarter, CAST(sum(amount) AS DECIMAL(38,2)) AS state_total FROM r GROUP BY state, year, quarter)
+SELECT r.state, r.year, r.quarter, r.tax_id, r.legal_name, r.amount, t.state_total,
+       CASE WHEN t.state_total <> 0
+            THEN CAST(round(CAST(r.amount AS DECIMAL(38,2)) * 100 / t.state_total, 4) AS DECIMAL(9,4)) END AS share_pct,
+       CAST(rank() OVER (PARTITION BY r.state, r.year, r.quarter ORDER BY r.amount DESC, r.tax_id) AS INTEGER)
+         AS rank_in_state
+FROM r JOIN t ON r.state IS NOT DISTINCT FROM t.state AND r.year = t.year AND r.quarter = t.quarter"""
