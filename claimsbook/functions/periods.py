@@ -70,3 +70,13 @@ def date_text_period(data: Column) -> tuple[Column, Column]:
         F.when(month.between(1, 3), 1).when(month.between(4, 6), 2).when(month.between(7, 9), 3).otherwise(4)
     )
     return F.when(ok, year).otherwise(0), F.when(ok, quarter).otherwise(0)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

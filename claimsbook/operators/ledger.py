@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsbook.functions.numbers import parse_money
-from claimsbook.functions.periods import archive_quarter, archive_year, base_name
+from claimsbook.functions.periods import archive_quarter, archive_year, base_name, utc_date
 from claimsbook.functions.text import clean_reg_id, strip_ws
 from claimsbook.operators.firstrow import first_per_key
 
@@ -221,7 +221,7 @@ def filing_delays(ledger_rows: DataFrame) -> DataFrame:
         year.alias("year"),
         quarter.alias("quarter"),
         "landed_at",
-        F.datediff(F.to_date("landed_at"), quarter_end).alias("days_after_quarter"),
+        F.datediff(utc_date(F.col("landed_at")), quarter_end).alias("days_after_quarter"),
         "records",
         F.lower(F.col("member")).contains("_retif_").alias("restatement"),
     )

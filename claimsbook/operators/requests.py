@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimsbook.functions.periods import utc_date
 from claimsbook.functions.tax_id import digits, pad_tax_id
 from claimsbook.functions.text import strip_ws
 from claimsbook.operators.ranking import running_max_before, with_positions
@@ -204,7 +205,7 @@ def request_daily_usage(requests: DataFrame) -> DataFrame:
     late = F.col("_prior").isNotNull() & (
         F.unix_micros("requested_at") < F.unix_micros("_prior") - F.lit(LATE_AFTER_SECONDS * 1_000_000)
     )
-    day = F.to_date(F.col("requested_at"))
+    day = utc_date(F.col("requested_at"))
     return with_prior.groupBy(day.alias("day"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("asked").alias("asked"),
