@@ -32,11 +32,6 @@ def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.archive_records(_blobs(spark, tables_dir))
 
 
-def archive_errors(blobs: DataFrame) -> DataFrame:
-    """One row per archive that cannot be opened, with the reason."""
-    return archives.archive_records(blobs).filter(F.col("error").isNotNull()).select("path", "error")
-
-
 def decode_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The encoding chosen for each landed text member."""
     return archives.archive_members(_blobs(spark, tables_dir)).select("path", "member", "encoding", "bom")
@@ -80,19 +75,22 @@ def _generic_rows(records: DataFrame, lay: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _expanded(blobs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Records of readable archives, expanded once and kept in the shared checkpoint folder,
-    with each member's layout taken from its header record and the widest header."""
+def _expanded(blobs: DataFrame) -> tuple[DataFrame, DataFrame, int, DataFrame]:
+    """Records of the archives, expanded once and kept in the shared checkpoint folder: the records of
+    readable archives, each member's layout from its header record, the widest header, and one
+    error row per corrupt archive."""
     checkpoint_dir(blobs.sparkSession)
-    records = archives.archive_records(blobs).filter(F.col("error").isNull()).checkpoint(eager=True)
+    expanded = archives.archive_records(blobs).checkpoint(eager=True)
+    records = expanded.filter(F.col("error").isNull())
+    errors = expanded.filter(F.col("error").isNotNull()).select("path", "error")
     headers = records.filter(F.col("record_no") == 0).select("path", "member", F.col("line").alias("header"))
     lay = archives.detect_layout(headers).checkpoint(eager=True)
-    return records, lay, archives.header_width(lay)
+    return records, lay, archives.header_width(lay), errors
 
 
 def generic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generic expense members read into tax id, name, amount and period rows."""
-    records, lay, width = _expanded(_blobs(spark, tables_dir))
+    records, lay, width, _ = _expanded(_blobs(spark, tables_dir))
     return _generic_rows(records, lay, width)
 
 
@@ -118,7 +116,7 @@ def newest_archive_paths(blobs: DataFrame, n: int = NEWEST_PERIODS) -> list[str]
     return [r["archive"] for r in chosen.collect()]
 
 
-def consolidate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consolidate_archives_with_errors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Claims-expense rows per operator and quarter straight from the landed archives.
 
     Ledger members join the registry by registration; generic members carry
@@ -129,7 +127,7 @@ def consolidate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = newest_archive_paths(blobs, NEWEST_PERIODS)
     if not paths:
         raise ValueError("no quarterly archive found among the landed archives")
-    records, lay, width = _expanded(blobs.filter(F.col("path").isin(paths)))
+    records, lay, width, errors = _expanded(blobs.filter(F.col("path").isin(paths)))
 
     def order(kind: int):
         return F.struct(
@@ -145,13 +143,19 @@ def consolidate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     gen = _generic_rows(records, lay, width).filter((F.col("amount") > 0) & F.col("tax_id").isNotNull())
     gen_rows = gen.withColumn("_order", order(1)).select("tax_id", "legal_name", "year", "quarter", "amount", "_order")
     first = first_per_key(led_rows.unionByName(gen_rows), ["tax_id", "year", "quarter"], ["_order"])
-    return first.select(
+    out = first.select(
         "tax_id",
         "legal_name",
         F.col("quarter").cast("smallint").alias("quarter"),
         F.col("year").cast("smallint").alias("year"),
         "amount",
     )
+    return out, errors
+
+
+def consolidate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims-expense rows per operator and quarter straight from the landed archives."""
+    return consolidate_archives_with_errors(spark, tables_dir)[0]
 
 
 def index_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from claimsbook.plans import archives as archive_plans
 from claimsbook.plans import ledger as ledger_plans
 from claimsbook.session import scratch_path
 from claimsbook.sinks import csv_export, warehouse
+from claimsbook.sources import archives
 from claimsbook.sources.tables import read_table
 
 PERIOD_PARTITIONS = ["year", "quarter"]
@@ -57,11 +58,17 @@ def publish_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_archive_consolidation(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Consolidate straight from the archives, store by period and record each corrupt archive."""
-    blobs = read_table(spark, tables_dir, "archive_blobs")
-    errors = archive_plans.archive_errors(blobs)
+    """Consolidate straight from the archives, store by period and record each corrupt archive.
+
+    Every landed archive is checked by reading its directory only; archives
+    of the consolidated window that fail while their members are read are
+    recorded as well.
+    """
+    rows, window_errors = archive_plans.consolidate_archives_with_errors(spark, tables_dir)
+    landed_errors = archives.archive_errors(read_table(spark, tables_dir, "archive_blobs"))
+    errors = landed_errors.unionByName(window_errors).dropDuplicates(["path"])
     errors.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_corrupt_archives")
-    path = _write_expenses(archive_plans.consolidate_archives(spark, tables_dir), out_dir)
+    path = _write_expenses(rows, out_dir)
     return _stored_expenses(spark, path)
 
 

@@ -96,6 +96,22 @@ def _open(path: str, content: bytes):
         return None, f"{type(exc).__name__}: {exc}"
 
 
+ERROR_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("error", T.StringType())])
+
+
+def _health(batches):
+    rows: list[tuple] = []
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    z.infolist()
+            except Exception as exc:
+                # Only the archive's directory is read; members are not inflated.
+                rows.append((path, f"{type(exc).__name__}: {exc}"))
+    yield pd.DataFrame(rows, columns=ERROR_SCHEMA.fieldNames())
+
+
 def _records(batches):
     rows: list[tuple] = []
     for pdf in batches:
@@ -136,6 +152,12 @@ def archive_records(blobs: DataFrame) -> DataFrame:
     return blobs.select("path", "content").mapInPandas(_records, RECORD_SCHEMA)
 
 
+def archive_errors(blobs: DataFrame) -> DataFrame:
+    """One row per archive whose directory cannot be read, with the reason; members are not inflated."""
+    ship_to_executors(_health)
+    return blobs.select("path", "content").mapInPandas(_health, ERROR_SCHEMA)
+
+
 def archive_members(blobs: DataFrame) -> DataFrame:
     """One row per .csv/.txt member of each readable archive: encoding, BOM, header and leading text."""
     ship_to_executors(_members)
