@@ -13,8 +13,10 @@ or CRLF outside double quotes; record 0 is the header.
 
 from __future__ import annotations
 
+import codecs
 import io
 import zipfile
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -51,8 +53,11 @@ MEMBER_SCHEMA = T.StructType(
 )
 
 
+CHUNK_BYTES = 1 << 20
+
+
 def decode_member(raw: bytes) -> tuple[str, str, bool]:
-    """Text, encoding name and byte-order-mark flag of one member."""
+    """Text, encoding name and byte-order-mark flag of one member held in memory."""
     bom = raw.startswith(BOM)
     body = raw[len(BOM):] if bom else raw
     try:
@@ -61,39 +66,98 @@ def decode_member(raw: bytes) -> tuple[str, str, bool]:
         return body.decode("latin-1"), "ISO-8859-1", bom
 
 
-def split_records(text: str) -> list[str]:
-    """Records split at LF or CRLF outside double quotes; a final empty line is no record."""
-    pieces = text.split("\n")
-    out: list[str] = []
+def records_from_pieces(pieces: Iterator[str]) -> Iterator[str]:
+    """Join LF-separated pieces into records, keeping line breaks inside double quotes.
+
+    A CR before the break is dropped, so CRLF and LF both end a record; a
+    final empty line is no record.
+    """
     buf: str | None = None
     quotes = 0
+    pending: str | None = None
     for p in pieces:
         if buf is None:
             buf, quotes = p, p.count('"')
         else:
             buf, quotes = buf + "\n" + p, quotes + p.count('"')
         if quotes % 2 == 0:
-            out.append(buf[:-1] if buf.endswith("\r") else buf)
+            if pending is not None:
+                yield pending
+            pending = buf[:-1] if buf.endswith("\r") else buf
             buf = None
     if buf is not None:
-        out.append(buf[:-1] if buf.endswith("\r") else buf)
-    if out and out[-1] == "":
-        out.pop()
-    return out
+        if pending is not None:
+            yield pending
+        pending = buf[:-1] if buf.endswith("\r") else buf
+    if pending is not None and pending != "":
+        yield pending
+
+
+def split_records(text: str) -> list[str]:
+    """Records of a whole text, split at LF or CRLF outside double quotes."""
+    return list(records_from_pieces(iter(text.split("\n"))))
 
 
 def _text_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [i for i in archive.infolist() if not i.is_dir() and i.filename.lower().endswith(TEXT_SUFFIXES)]
 
 
-def _open(path: str, content: bytes):
-    """Members of a readable archive as (name, raw bytes), or the error text."""
+def _check_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, bool]:
+    """Read a member once, in bounded chunks: its encoding and BOM flag; a damaged member raises."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    valid = True
+    with archive.open(info) as f:
+        first = f.read(CHUNK_BYTES)
+        bom = first.startswith(BOM)
+        chunk = first[len(BOM):] if bom else first
+        while chunk:
+            if valid:
+                try:
+                    decoder.decode(chunk)
+                except UnicodeDecodeError:
+                    valid = False
+            chunk = f.read(CHUNK_BYTES)
+        if valid:
+            try:
+                decoder.decode(b"", final=True)
+            except UnicodeDecodeError:
+                valid = False
+    return ("UTF-8" if valid else "ISO-8859-1"), bom
+
+
+def _text_chunks(archive: zipfile.ZipFile, info: zipfile.ZipInfo, encoding: str, bom: bool) -> Iterator[str]:
+    decoder = codecs.getincrementaldecoder("utf-8" if encoding == "UTF-8" else "latin-1")()
+    with archive.open(info) as f:
+        if bom:
+            f.read(len(BOM))
+        for chunk in iter(lambda: f.read(CHUNK_BYTES), b""):
+            yield decoder.decode(chunk)
+        yield decoder.decode(b"", final=True)
+
+
+def _pieces(chunks: Iterator[str]) -> Iterator[str]:
+    rest = ""
+    for chunk in chunks:
+        parts = (rest + chunk).split("\n")
+        rest = parts.pop()
+        yield from parts
+    yield rest
+
+
+def _open(content: bytes):
+    """A readable archive with its checked text members, or the error text.
+
+    Every text member is read through once (checking its CRC and choosing
+    its encoding) before any record is emitted, so a damaged archive gives
+    one error row and no partial records.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            return [(i.filename, z.read(i)) for i in _text_members(z)], None
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = [(info, *_check_member(archive, info)) for info in _text_members(archive)]
+        return archive, members, None
     except Exception as exc:
         # A truncated or corrupt archive is reported as an error row, not raised.
-        return None, f"{type(exc).__name__}: {exc}"
+        return None, None, f"{type(exc).__name__}: {exc}"
 
 
 ERROR_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("error", T.StringType())])
@@ -116,33 +180,43 @@ def _records(batches):
     rows: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            members, error = _open(path, content)
+            archive, members, error = _open(content)
             if error is not None:
                 rows.append((path, None, None, None, error))
                 continue
-            for name, raw in members:
-                text, _, _ = decode_member(raw)
-                for no, line in enumerate(split_records(text)):
-                    rows.append((path, name, no, line, None))
+            for info, encoding, bom in members:
+                lines = records_from_pieces(_pieces(_text_chunks(archive, info, encoding, bom)))
+                for no, line in enumerate(lines):
+                    rows.append((path, info.filename, no, line, None))
                     if len(rows) >= BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
                         rows = []
+            archive.close()
     if rows:
         yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
 
 
+def _head(chunks: Iterator[str], size: int) -> str:
+    out = ""
+    for chunk in chunks:
+        out += chunk
+        if len(out) >= size:
+            break
+    return out[:size]
+
+
 def _members(batches):
     rows: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            members, error = _open(path, content)
+            archive, members, error = _open(content)
             if error is not None:
                 continue
-            for name, raw in members:
-                text, enc, bom = decode_member(raw)
-                recs = split_records(text[: HEAD_CHARS * 4]) if text else []
-                header = recs[0] if recs else None
-                rows.append((path, name, enc, bom, header, text[:HEAD_CHARS]))
+            for info, encoding, bom in members:
+                header = next(records_from_pieces(_pieces(_text_chunks(archive, info, encoding, bom))), None)
+                head = _head(_text_chunks(archive, info, encoding, bom), HEAD_CHARS)
+                rows.append((path, info.filename, encoding, bom, header, head))
+            archive.close()
     yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
 
 
