@@ -48,7 +48,7 @@ def run_consolidation(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     """Consolidate the newest ledgers, store them by period and publish the sorted CSV and its gzip copy."""
     path = _write_expenses(ledger_plans.consolidate_ledgers(spark, tables_dir), out_dir)
     stored = _stored_expenses(spark, path)
-    csv_export.export(csv_export.expense_lines(stored), f"{out_dir.rstrip('/')}/consolidado_despesas.csv")
+    csv_export.export(stored, csv_export.EXPENSES_CSV, f"{out_dir.rstrip('/')}/consolidado_despesas.csv")
     return stored
 
 
@@ -96,7 +96,7 @@ def run_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
         "rows_read bigint, rows_kept bigint, invalid_tax_id bigint",
     ).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_validation_counts")
     stored = spark.read.parquet(path)
-    csv_export.export(csv_export.summary_lines(stored), f"{out_dir.rstrip('/')}/despesas_agregadas.csv")
+    csv_export.export(stored, csv_export.SUMMARY_CSV, f"{out_dir.rstrip('/')}/despesas_agregadas.csv")
     return stored
 
 

@@ -104,9 +104,12 @@ def operator_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Publish the consolidated expenses and the summary as ';' CSV with gzip copies."""
-    lines = csv_export.expense_lines(consolidated(spark, tables_dir))
-    csv_export.export(lines, f"{out_dir.rstrip('/')}/consolidado_despesas.csv")
-    csv_export.export(csv_export.summary_lines(loaded_summary(spark, tables_dir)), f"{out_dir.rstrip('/')}/despesas_agregadas.csv")
+    rows = consolidated(spark, tables_dir)
+    csv_export.export(rows, csv_export.EXPENSES_CSV, f"{out_dir.rstrip('/')}/consolidado_despesas.csv")
+    csv_export.export(
+        loaded_summary(spark, tables_dir), csv_export.SUMMARY_CSV, f"{out_dir.rstrip('/')}/despesas_agregadas.csv"
+    )
+    lines = csv_export.expense_lines(rows)
     return lines
 
 
