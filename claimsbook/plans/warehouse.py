@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsbook.operators import audit, filings, registry
+from claimsbook.operators import audit, registry
 from claimsbook.plans.expenses import expenses
 from claimsbook.plans.ledger import consolidated
 from claimsbook.plans.summary import loaded_summary
@@ -116,22 +116,3 @@ def export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
 def export_published_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated expense file's lines, as published."""
     return export(spark, tables_dir, scratch_path(spark, "published"))
-
-
-def consolidate_to_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> int:
-    """Write the consolidated expenses partitioned by period; fails when nothing usable was found."""
-    from pyspark.sql import Observation
-
-    obs = Observation("consolidated")
-    df = consolidated(spark, tables_dir).observe(obs, F.count(F.lit(1)).alias("rows"))
-    warehouse.replace_table(df, warehouse.table_path(warehouse_dir, warehouse.EXPENSES), PERIOD_PARTITIONS)
-    n = int(obs.get["rows"])
-    if n == 0:
-        raise ValueError("no usable claims record found in the newest archives")
-    return n
-
-
-def summarize_to_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> DataFrame:
-    """Write the summary table and return the read, kept and invalid-tax-id counts."""
-    warehouse.replace_table(loaded_summary(spark, tables_dir), warehouse.table_path(warehouse_dir, warehouse.SUMMARY))
-    return filings.rejection_counts(filings.validate_rows(read_table(spark, tables_dir, "expense_filings")))
