@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps, ANSI SQL, adaptive execution
@@ -62,8 +64,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def ship_to_executors(fn) -> None:
     """Pickle the module defining ``fn`` by value, so Python workers need not have it installed."""
-    import sys
-
-    from pyspark import cloudpickle
-
     cloudpickle.register_pickle_by_value(sys.modules[fn.__module__])
