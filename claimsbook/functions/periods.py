@@ -16,6 +16,9 @@ MIN_YEAR = 2000
 MAX_YEAR = 2100
 # <1-4>T<yyyy>.zip with T and .zip in any letter case.
 QUARTER_ARCHIVE = r"(?i)^([1-4])T([0-9]{4})\.zip$"
+# The same name with the year limited to 2000-2100, so one match both checks
+# the name and extracts quarter (group 1) and year (group 2).
+_QUARTER_ARCHIVE_IN_RANGE = r"(?i)^([1-4])T(20[0-9][0-9]|2100)\.zip$"
 
 
 def base_name(path: Column) -> Column:
@@ -23,22 +26,14 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def _archive_year_raw(path: Column) -> Column:
-    # The name is exactly <q>T<yyyy>.zip, so the year sits at characters 3-6.
-    name = base_name(path)
-    return F.when(name.rlike(QUARTER_ARCHIVE), F.substring(name, 3, 4).try_cast("smallint"))
-
-
 def archive_year(path: Column) -> Column:
     """Year named by a quarterly archive path, NULL when the name does not qualify."""
-    y = _archive_year_raw(path)
-    return F.when(y.between(MIN_YEAR, MAX_YEAR), y)
+    return F.regexp_extract(base_name(path), _QUARTER_ARCHIVE_IN_RANGE, 2).try_cast("smallint")
 
 
 def archive_quarter(path: Column) -> Column:
     """Quarter named by a quarterly archive path, NULL when the name does not qualify."""
-    q = F.substring(base_name(path), 1, 1).try_cast("smallint")
-    return F.when(archive_year(path).isNotNull(), q)
+    return F.regexp_extract(base_name(path), _QUARTER_ARCHIVE_IN_RANGE, 1).try_cast("smallint")
 
 
 def period_key(year: Column, quarter: Column) -> Column:

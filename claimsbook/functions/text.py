@@ -37,8 +37,12 @@ def clean_text(c: Column, width: int | None = None) -> Column:
 
 
 def clean_reg_id(c: Column) -> Column:
-    """Registration as filed in ledgers: all whitespace and double quotes removed, blank as NULL."""
-    return blank_to_null(F.regexp_replace(c, r'(?U)[\s"]', ""))
+    """Registration as filed in ledgers: all whitespace and double quotes removed, blank as NULL.
+
+    ``translate`` deletes every listed character in one pass, without a
+    regular expression.
+    """
+    return blank_to_null(F.translate(c, '"' + WHITESPACE, ""))
 
 
 def has_text(c: Column) -> Column:

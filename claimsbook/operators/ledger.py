@@ -186,17 +186,34 @@ def restatement_changes(lines: DataFrame) -> DataFrame:
     )
 
 
-def claims_line_gaps(scan: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    """Filings (archive, member, reg_id) with no claims line or more than one."""
-    base = scan.filter(F.col("year").isNotNull() & F.col("reg_id").isNotNull())
-    grouped = base.groupBy("archive", "member", "reg_id").agg(
-        F.first("year").alias("year"),
-        F.first("quarter").alias("quarter"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("account") == F.lit(account)).alias("claims_lines"),
+def claims_line_gaps(ledger_rows: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
+    """Filings (archive, member, reg_id) with no claims line or more than one.
+
+    Rows are hash-partitioned once by filing; repeated records are removed
+    and lines counted inside those partitions, so only one shuffle of the
+    narrow (filing, record, account) columns is needed. A filing is at most
+    one member file, which bounds each group.
+    """
+    base = ledger_rows.select(
+        "archive",
+        "member",
+        "line_no",
+        clean_reg_id(F.col("reg_ans")).alias("reg_id"),
+        (strip_ws(F.col("cd_conta_contabil")) == F.lit(account)).cast("int").alias("_claims"),
+    ).filter(F.col("reg_id").isNotNull() & archive_year(F.col("archive")).isNotNull())
+    filing = ["archive", "member", "reg_id"]
+    records = base.repartition(*filing).groupBy(*filing, "line_no").agg(F.max("_claims").alias("_claims"))
+    grouped = records.groupBy(*filing).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_claims").cast("bigint").alias("claims_lines")
     )
     return grouped.filter(F.col("claims_lines") != 1).select(
-        "archive", "member", "reg_id", "year", "quarter", "lines", "claims_lines"
+        "archive",
+        "member",
+        "reg_id",
+        archive_year(F.col("archive")).alias("year"),
+        archive_quarter(F.col("archive")).alias("quarter"),
+        "lines",
+        "claims_lines",
     )
 
 

@@ -23,10 +23,17 @@ DEFAULT_CONF = {
 
 
 def local_session(
-    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "claimsbook", checkpoint: str | None = None
+    cores: int | str = "*",
+    shuffle_partitions: int = 8,
+    app: str = "claimsbook",
+    checkpoint: str | None = None,
+    memory: str = "8g",
 ) -> SparkSession:
-    """A local session for development and tests, with its own checkpoint folder when given."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    """A local session for development and tests, with its own checkpoint folder when given.
+
+    In local mode the driver's heap holds every task, so ``memory`` sizes it.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
