@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from claimsbook.functions.numbers import parse_money
 from claimsbook.operators import analytics, ledger
-from claimsbook.plans import archives, expenses
+from claimsbook.operators import registry as reg_ops
+from claimsbook.plans import archives, expenses, warehouse
+from claimsbook.plans import registry as reg_plans
 from claimsbook.sources.tables import read_table
 
 # Directory pages made up for the test.
@@ -135,3 +137,28 @@ def test_amount_parsing_in_claims_lines(spark):
     assert [r[0] for r in df.select(parse_money(F.col("v"), 0)).collect()] == [
         Decimal("0.00"), Decimal("0.00"), Decimal("12.50")
     ]
+
+
+def test_operator_versions_brute_force(spark, sf001):
+    initial = {r["tax_id"]: (r["reg_id"], r["legal_name"], r["category"], r["state"])
+               for r in reg_plans.clean_registry(spark, sf001).collect()}
+    ups = reg_ops.snapshot_candidates(read_table(spark, sf001, "registry_updates")).collect()
+    latest = {}
+    for r in ups:
+        key = (r["tax_id"], r["snapshot_at"])
+        if key not in latest or r["src_line"] > latest[key]["src_line"]:
+            latest[key] = r
+    want = set()
+    current = dict(initial)
+    opened = {t: [(None, v)] for t, v in initial.items()}
+    for (tax, at), r in sorted(latest.items(), key=lambda kv: (kv[0][0], kv[0][1])):
+        attrs = (r["reg_id"], r["legal_name"], r["category"], r["state"])
+        if current.get(tax, object()) != attrs:
+            opened.setdefault(tax, []).append((at, attrs))
+            current[tax] = attrs
+    for tax, versions in opened.items():
+        for i, (start, attrs) in enumerate(versions):
+            end = versions[i + 1][0] if i + 1 < len(versions) else None
+            want.add((tax, start, end, *attrs))
+    got = {tuple(r) for r in warehouse.operator_versions(spark, sf001).collect()}
+    assert got == want
