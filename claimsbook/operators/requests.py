@@ -218,7 +218,12 @@ SKETCH_COUNTERS = 2000
 
 
 def _misra_gries(batches, k: int):
-    """Per partition: exact counts reduced to a Misra-Gries summary of at most ``k`` counters."""
+    """Per partition: a Misra-Gries summary of at most ``k`` counters, merged batch by batch.
+
+    Each Arrow batch's exact counts are merged into the summary, which is cut
+    back to ``k`` counters by subtracting the (k+1)-th largest, so memory
+    stays bounded by ``k`` plus one batch whatever the partition holds.
+    """
     counts: dict[str, int] = {}
     n = 0
     for pdf in batches:
@@ -226,10 +231,9 @@ def _misra_gries(batches, k: int):
         n += int(vc.sum())
         for key, c in vc.items():
             counts[key] = counts.get(key, 0) + int(c)
-    if len(counts) > k:
-        vals = np.array(sorted(counts.values(), reverse=True))
-        cut = int(vals[k])
-        counts = {key: c - cut for key, c in counts.items() if c > cut}
+        if len(counts) > k:
+            cut = int(np.partition(np.fromiter(counts.values(), dtype="int64"), len(counts) - k - 1)[len(counts) - k - 1])
+            counts = {key: c - cut for key, c in counts.items() if c > cut}
     # A row with a NULL id carries the partition's row count even when empty.
     yield pd.DataFrame(
         {

@@ -235,3 +235,23 @@ def test_growth_single_period(spark, folder):
     assert all(r["growth_pct"] == 0 for r in g)
     empty = analytics.above_mean_count(analytics.flag_above_mean(e.limit(0))).collect()
     assert [r["operators"] for r in empty] == [0]
+
+
+def test_heavy_hitters_small_summary(spark):
+    import datetime as dt
+
+    # A request log made up for the test: one id asked 400 times, one 200 times, 400 ids once each.
+    ids = ["00000000000001"] * 400 + ["00000000000002"] * 200 + [f"{i:014d}" for i in range(1000, 1400)]
+    rows = [(i, dt.datetime(2025, 10, 1), "detail", t, None, None, None) for i, t in enumerate(ids)]
+    reqs = spark.createDataFrame(
+        rows, "request_id bigint, requested_at timestamp, endpoint string, cnpj string, term string, "
+        "page string, page_limit string",
+    ).repartition(4)
+    from claimsbook.operators import requests as req_ops
+
+    k = 20
+    got = {r["tax_id"]: r["requests_estimate"] for r in req_ops.request_heavy_hitters(reqs, k).collect()}
+    n = len(ids)
+    assert set(got) == {"00000000000001", "00000000000002"}
+    assert 400 - n / (k + 1) <= got["00000000000001"] <= 400
+    assert 200 - n / (k + 1) <= got["00000000000002"] <= 200
