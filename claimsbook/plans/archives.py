@@ -52,8 +52,13 @@ def detect_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical columns of generic expense members."""
-    lay = _layouts(spark, tables_dir).cache()
+    """Canonical columns of generic expense members.
+
+    The layouts feed both the header width and the resolution, so they are
+    materialised once in the shared checkpoint folder.
+    """
+    checkpoint_dir(spark)
+    lay = _layouts(spark, tables_dir).checkpoint(eager=True)
     return archives.resolve_columns(lay, archives.header_width(lay))
 
 
