@@ -11,6 +11,9 @@ from claimsbook.functions.tax_id import truncate_tax_id
 from claimsbook.functions.text import clean_reg_id, clean_text, strip_ws
 from claimsbook.operators import ledger, registry
 from claimsbook.operators.firstrow import first_per_key
+from claimsbook.plans.sqltext import archive_quarter as sql_quarter
+from claimsbook.plans.sqltext import archive_year as sql_year
+from claimsbook.plans.sqltext import strip
 from claimsbook.session import checkpoint_dir
 from claimsbook.sources import archives, index_pages
 from claimsbook.sources.tables import read_table
@@ -176,3 +179,32 @@ def period_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three newest quarterly archives of the manifest."""
     return index_pages.latest_periods(period_manifest(spark, tables_dir), NEWEST_PERIODS)
+
+
+# Reference SQL over the raw tables, stating what each query returns.
+
+LANDED_MANIFEST_SQL = f"""SELECT path, {sql_year('path')} AS year, {sql_quarter('path')} AS quarter, modified_at, length
+FROM archive_blobs WHERE {sql_year('path')} IS NOT NULL"""
+
+INDEX_LINKS_SQL = f"""WITH raw AS (
+  SELECT url, regexp_extract_all(html, '(?i)<a\\s+href\\s*=\\s*"([^"]*)"', 1) AS hrefs FROM index_pages
+), kept AS (
+  SELECT url, list_filter(list_transform(hrefs, lambda h: {strip('h')}),
+                          lambda h: h NOT IN ('../', '..', '/') AND NOT starts_with(h, '?')) AS links
+  FROM raw
+), flat AS (
+  SELECT url, unnest(links) AS href, unnest(generate_series(1, len(links))) AS position FROM kept
+)
+SELECT url, CAST(position AS INTEGER) AS position,
+       CASE WHEN contains(href, '://') THEN href
+            WHEN starts_with(href, '/') THEN regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)', 1) || href
+            ELSE (CASE WHEN ends_with(url, '/') THEN url ELSE url || '/' END) || href END AS link
+FROM flat"""
+
+PERIOD_MANIFEST_SQL = f"""SELECT url, {sql_year('url')} AS year, {sql_quarter('url')} AS quarter
+FROM (SELECT DISTINCT link AS url FROM ({INDEX_LINKS_SQL}) l) d
+WHERE {sql_year('url')} IS NOT NULL"""
+
+LATEST_PERIODS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY year DESC, quarter DESC, url) AS INTEGER) AS rank,
+       url, year, quarter
+FROM ({PERIOD_MANIFEST_SQL}) m ORDER BY year DESC, quarter DESC, url LIMIT 3"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import analytics, registry, requests
 from claimsbook.plans.expenses import expenses
-from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, pad_id
+from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
+from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, digits, pad_id, strip
 from claimsbook.sources.tables import read_table
 
 
@@ -66,3 +67,32 @@ t AS (SELECT * FROM c ORDER BY requests DESC, tax_id LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, tax_id) AS INTEGER) AS rank, tax_id, requests,
        tax_id IN (SELECT tax_id FROM e) AS known
 FROM t"""
+
+REQUEST_DAILY_USAGE_SQL = f"""WITH r AS (
+  SELECT request_id, requested_at, endpoint, {pad_id('cnpj')} AS asked,
+         max(requested_at) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM api_requests
+)
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, endpoint, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(DISTINCT asked) AS BIGINT) AS asked,
+       CAST(count(*) FILTER (WHERE prior IS NOT NULL AND requested_at < prior - INTERVAL 1 HOUR) AS BIGINT) AS late
+FROM r GROUP BY ALL"""
+
+OPERATOR_DETAIL_SQL = f"""WITH e AS ({LOADED_EXPENSES_SQL}),
+o AS ({CLEAN_REGISTRY_SQL}),
+n AS (SELECT tax_id, max(legal_name COLLATE "binary") AS legal_name FROM e GROUP BY tax_id),
+r AS (SELECT request_id, {pad_id('cnpj')} AS asked FROM api_requests WHERE endpoint = 'detail')
+SELECT r.request_id, r.asked AS tax_id,
+       o.reg_id,
+       CASE WHEN o.tax_id IS NOT NULL THEN o.legal_name ELSE n.legal_name END AS legal_name,
+       o.category, o.state,
+       CASE WHEN o.tax_id IS NOT NULL THEN 'operators' ELSE 'expenses' END AS source
+FROM r LEFT JOIN o ON o.tax_id = r.asked LEFT JOIN n ON n.tax_id = r.asked
+WHERE o.tax_id IS NOT NULL OR n.tax_id IS NOT NULL"""
+
+SEARCH_OPERATORS_SQL = f"""WITH e AS ({LOADED_EXPENSES_SQL}),
+t AS (SELECT tax_id, lower(max(legal_name COLLATE "binary")) AS name FROM e GROUP BY tax_id),
+r AS (SELECT request_id, lower(coalesce({strip('term')}, '')) AS term, coalesce({digits('term')}, '') AS d
+      FROM api_requests WHERE endpoint = 'search')
+SELECT DISTINCT r.request_id, t.tax_id FROM r, t
+WHERE r.term = '' OR contains(t.name, r.term) OR (r.d <> '' AND contains(t.tax_id, r.d))"""
