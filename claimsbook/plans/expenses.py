@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from claimsbook.functions.report import money_text, tax_id_text
 from claimsbook.operators import analytics, filings, registry
 from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
-from claimsbook.plans.sqltext import CLEAN_EXPENSES_SQL, LOADED_EXPENSES_SQL
+from claimsbook.plans.sqltext import (
+    CLEAN_EXPENSES_SQL,
+    LOADED_EXPENSES_SQL,
+    money,
+    pad_id,
+    strict_id,
+    strip,
+    truncate_id,
+    whole,
+)
 from claimsbook.sources.tables import read_table
 
 
@@ -203,3 +212,18 @@ SELECT r.state, r.year, r.quarter, r.tax_id, r.legal_name, r.amount, t.state_tot
        CAST(rank() OVER (PARTITION BY r.state, r.year, r.quarter ORDER BY r.amount DESC, r.tax_id) AS INTEGER)
          AS rank_in_state
 FROM r JOIN t ON r.state IS NOT DISTINCT FROM t.state AND r.year = t.year AND r.quarter = t.quarter"""
+
+NORMALIZE_TAX_IDS_SQL = f"""SELECT src_line, {truncate_id('cnpj')} AS truncate, {pad_id('cnpj')} AS pad,
+       {strict_id('cnpj')} AS strict
+FROM expense_filings"""
+
+PARSE_AMOUNTS_SQL = f"""SELECT src_line, {money('valor_despesas')} AS amount, {whole('valor_despesas')} AS whole
+FROM expense_filings"""
+
+PUBLISHED_SCAN_SQL = f"""SELECT src_line, cnpj AS tax_id, razao_social AS legal_name,
+       CASE WHEN regexp_full_match(trimestre, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST({strip('trimestre')} AS SMALLINT) END
+         AS quarter,
+       CASE WHEN regexp_full_match(ano, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST({strip('ano')} AS SMALLINT) END AS year,
+       CASE WHEN regexp_full_match({strip('valor_despesas')}, '[+-]?[0-9]+(\\.[0-9]{{1,2}})?')
+            THEN TRY_CAST({strip('valor_despesas')} AS DECIMAL(18,2)) END AS amount
+FROM expense_filings"""

@@ -96,3 +96,23 @@ r AS (SELECT request_id, lower(coalesce({strip('term')}, '')) AS term, coalesce(
       FROM api_requests WHERE endpoint = 'search')
 SELECT DISTINCT r.request_id, t.tax_id FROM r, t
 WHERE r.term = '' OR contains(t.name, r.term) OR (r.d <> '' AND contains(t.tax_id, r.d))"""
+
+OPERATOR_PAGE_SQL = f"""WITH e AS ({LOADED_EXPENSES_SQL}),
+t AS (SELECT tax_id, max(legal_name COLLATE "binary") AS legal_name, CAST(sum(amount) AS DECIMAL(38,2)) AS total
+      FROM e GROUP BY tax_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total DESC, tax_id) AS position FROM t),
+c AS (SELECT CAST(count(DISTINCT tax_id) AS BIGINT) AS operators FROM e),
+r AS (
+  SELECT request_id,
+         CASE WHEN page IS NULL THEN 1 WHEN regexp_full_match({strip('page')}, '[+-]?[0-9]+')
+              THEN TRY_CAST({strip('page')} AS INTEGER) END AS page,
+         CASE WHEN page_limit IS NULL THEN 10 WHEN regexp_full_match({strip('page_limit')}, '[+-]?[0-9]+')
+              THEN TRY_CAST({strip('page_limit')} AS INTEGER) END AS page_limit
+  FROM api_requests WHERE endpoint = 'operators'
+)
+SELECT r.request_id, CAST(ranked.position AS BIGINT) AS position, ranked.tax_id, ranked.legal_name, ranked.total,
+       c.operators, r.page, r.page_limit,
+       CAST(greatest(1, ceil(c.operators / r.page_limit)) AS BIGINT) AS pages
+FROM r, c, ranked
+WHERE r.page >= 1 AND r.page_limit BETWEEN 1 AND 100
+  AND ranked.position BETWEEN (CAST(r.page AS BIGINT) - 1) * r.page_limit + 1 AND CAST(r.page AS BIGINT) * r.page_limit"""
