@@ -85,3 +85,39 @@ SELECT 'reg_id' AS kind, reg_id AS value, CAST(count(DISTINCT tax_id) AS BIGINT)
 UNION ALL
 SELECT 'tax_id', tax_id, CAST(count(DISTINCT reg_id) AS BIGINT), CAST(count(*) AS BIGINT)
 FROM k GROUP BY tax_id HAVING count(DISTINCT reg_id) > 1"""
+
+_SNAPSHOT_CANDIDATES_SQL = f"""SELECT snapshot_at, src_line, {clean('registro_ans')} AS reg_id, {strict_id('cnpj')} AS tax_id,
+       {clean('razao_social', 500)} AS legal_name, {clean('modalidade', 200)} AS category, {clean('uf', 2)} AS state
+FROM registry_updates"""
+
+UPSERT_REGISTRY_SNAPSHOTS_SQL = f"""WITH stored AS ({CLEAN_REGISTRY_SQL}),
+u AS (SELECT * FROM ({_SNAPSHOT_CANDIDATES_SQL}) c WHERE tax_id IS NOT NULL AND reg_id IS NOT NULL),
+latest AS (
+  SELECT reg_id, tax_id, legal_name, category, state FROM (
+    SELECT *, row_number() OVER (PARTITION BY tax_id ORDER BY snapshot_at DESC, src_line DESC) AS rn FROM u
+  ) x WHERE rn = 1
+)
+SELECT * FROM stored WHERE tax_id NOT IN (SELECT tax_id FROM latest)
+UNION ALL SELECT * FROM latest"""
+
+OPERATOR_VERSIONS_SQL = f"""WITH stored AS ({CLEAN_REGISTRY_SQL}),
+u AS (SELECT * FROM ({_SNAPSHOT_CANDIDATES_SQL}) c WHERE tax_id IS NOT NULL AND reg_id IS NOT NULL),
+snap AS (
+  SELECT tax_id, snapshot_at AS valid_from, reg_id, legal_name, category, state FROM (
+    SELECT *, row_number() OVER (PARTITION BY tax_id, snapshot_at ORDER BY src_line DESC) AS rn FROM u
+  ) x WHERE rn = 1
+),
+allrows AS (
+  SELECT tax_id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, reg_id, legal_name, category, state FROM stored
+  UNION ALL SELECT * FROM snap
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1
+              OR reg_id IS DISTINCT FROM lag(reg_id) OVER w OR legal_name IS DISTINCT FROM lag(legal_name) OVER w
+              OR category IS DISTINCT FROM lag(category) OVER w OR state IS DISTINCT FROM lag(state) OVER w AS opens
+  FROM allrows WINDOW w AS (PARTITION BY tax_id ORDER BY valid_from ASC NULLS FIRST)
+)
+SELECT tax_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY tax_id ORDER BY valid_from ASC NULLS FIRST) AS valid_to,
+       reg_id, legal_name, category, state
+FROM marked WHERE opens"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsbook.operators import audit, registry
+from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
+from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, LOADED_SUMMARY_SQL
 from claimsbook.plans.expenses import expenses
 from claimsbook.plans.ledger import consolidated
 from claimsbook.plans.summary import loaded_summary
@@ -116,3 +118,12 @@ def export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
 def export_published_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated expense file's lines, as published."""
     return export(spark, tables_dir, scratch_path(spark, "published"))
+
+
+# Reference SQL over the raw tables, stating what each query returns.
+
+LOAD_WAREHOUSE_SQL = f"""SELECT 'operators' AS table_name, CAST(count(*) AS BIGINT) AS rows_loaded FROM ({CLEAN_REGISTRY_SQL}) o
+UNION ALL SELECT 'expenses', CAST(count(*) AS BIGINT) FROM ({LOADED_EXPENSES_SQL}) e
+UNION ALL SELECT 'summary', CAST(count(*) AS BIGINT) FROM ({LOADED_SUMMARY_SQL}) s"""
+
+APPEND_LOAD_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS rows_appended FROM ({LOADED_EXPENSES_SQL}) e"""
