@@ -227,3 +227,15 @@ PUBLISHED_SCAN_SQL = f"""SELECT src_line, cnpj AS tax_id, razao_social AS legal_
        CASE WHEN regexp_full_match({strip('valor_despesas')}, '[+-]?[0-9]+(\\.[0-9]{{1,2}})?')
             THEN TRY_CAST({strip('valor_despesas')} AS DECIMAL(18,2)) END AS amount
 FROM expense_filings"""
+
+FORMAT_REPORT_SQL = f"""WITH t AS ({OPERATOR_TOTALS_SQL})
+SELECT tax_id,
+       CASE WHEN tax_id IS NULL THEN ''
+            WHEN length(regexp_replace(tax_id, '[^0-9]', '', 'g')) >= 14
+            THEN regexp_replace(substr(regexp_replace(tax_id, '[^0-9]', '', 'g'), 1, 14),
+                                '^([0-9]{{2}})([0-9]{{3}})([0-9]{{3}})([0-9]{{4}})([0-9]{{2}})$', '\\1.\\2.\\3/\\4-\\5')
+            ELSE regexp_replace(tax_id, '[^0-9]', '', 'g') END AS tax_id_text,
+       CASE WHEN total IS NULL THEN '-'
+            ELSE (CASE WHEN total < 0 THEN '-' ELSE '' END) || 'R$' || chr(160)
+                 || translate(format('{{:,.2f}}', abs(total)), ',.', '.,') END AS total_text
+FROM t"""

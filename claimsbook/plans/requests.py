@@ -116,3 +116,7 @@ SELECT r.request_id, CAST(ranked.position AS BIGINT) AS position, ranked.tax_id,
 FROM r, c, ranked
 WHERE r.page >= 1 AND r.page_limit BETWEEN 1 AND 100
   AND ranked.position BETWEEN (CAST(r.page AS BIGINT) - 1) * r.page_limit + 1 AND CAST(r.page AS BIGINT) * r.page_limit"""
+
+REQUEST_HOURLY_COUNTS_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS hour, endpoint,
+       CAST(count(*) AS BIGINT) AS requests
+FROM api_requests GROUP BY ALL"""
