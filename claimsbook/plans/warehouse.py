@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsbook.operators import audit, registry
 from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
-from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, LOADED_SUMMARY_SQL
+from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, LOADED_SUMMARY_SQL, clean, strict_id
 from claimsbook.plans.expenses import expenses
 from claimsbook.plans.ledger import consolidated
 from claimsbook.plans.summary import loaded_summary
@@ -127,3 +127,39 @@ UNION ALL SELECT 'expenses', CAST(count(*) AS BIGINT) FROM ({LOADED_EXPENSES_SQL
 UNION ALL SELECT 'summary', CAST(count(*) AS BIGINT) FROM ({LOADED_SUMMARY_SQL}) s"""
 
 APPEND_LOAD_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS rows_appended FROM ({LOADED_EXPENSES_SQL}) e"""
+
+_OPERATOR_CANDIDATES_SQL = f"""SELECT * FROM (
+  SELECT {clean('registro_ans')} AS reg_id, {strict_id('cnpj')} AS tax_id, {clean('razao_social', 500)} AS legal_name,
+         {clean('modalidade', 200)} AS category, {clean('uf', 2)} AS state
+  FROM registry_rows
+) c WHERE tax_id IS NOT NULL AND reg_id IS NOT NULL"""
+
+CONSTRAINT_AUDIT_SQL = f"""WITH o AS ({_OPERATOR_CANDIDATES_SQL}), e AS ({LOADED_EXPENSES_SQL}), s AS ({LOADED_SUMMARY_SQL}),
+oa AS (SELECT
+  count(*) FILTER (WHERE reg_id IS NULL) AS not_null_reg_id,
+  count(*) FILTER (WHERE tax_id IS NULL) AS not_null_tax_id,
+  count(*) FILTER (WHERE length(reg_id) > 20) AS width_reg_id,
+  count(*) FILTER (WHERE length(tax_id) > 14) AS width_tax_id,
+  count(*) FILTER (WHERE length(legal_name) > 500) AS width_legal_name,
+  count(*) FILTER (WHERE length(category) > 200) AS width_category,
+  count(*) FILTER (WHERE length(state) > 2) AS width_state,
+  count(*) - count(DISTINCT tax_id) AS unique_tax_id,
+  count(*) - count(DISTINCT reg_id) AS unique_reg_id FROM o),
+ea AS (SELECT
+  count(*) FILTER (WHERE tax_id IS NULL) AS not_null_tax_id,
+  count(*) FILTER (WHERE quarter IS NULL) AS not_null_quarter,
+  count(*) FILTER (WHERE year IS NULL) AS not_null_year,
+  count(*) FILTER (WHERE amount IS NULL) AS not_null_amount,
+  count(*) FILTER (WHERE amount < 0) AS non_negative_amount,
+  count(*) FILTER (WHERE quarter NOT BETWEEN 1 AND 4) AS quarter_range,
+  count(*) FILTER (WHERE year NOT BETWEEN 2000 AND 2100) AS year_range,
+  count(*) - count(DISTINCT (tax_id, year, quarter)) FILTER (
+    WHERE tax_id IS NOT NULL AND year IS NOT NULL AND quarter IS NOT NULL) AS unique_period FROM e),
+sa AS (SELECT
+  count(*) FILTER (WHERE legal_name IS NULL) AS not_null_legal_name,
+  count(*) FILTER (WHERE total IS NULL) AS not_null_total,
+  count(*) FILTER (WHERE total < 0) AS non_negative_total FROM s)
+SELECT 'operators' AS table_name, rule, CAST(violations AS BIGINT) AS violations
+FROM (UNPIVOT oa ON COLUMNS(*) INTO NAME rule VALUE violations) u1
+UNION ALL SELECT 'expenses', rule, CAST(violations AS BIGINT) FROM (UNPIVOT ea ON COLUMNS(*) INTO NAME rule VALUE violations) u2
+UNION ALL SELECT 'summary', rule, CAST(violations AS BIGINT) FROM (UNPIVOT sa ON COLUMNS(*) INTO NAME rule VALUE violations) u3"""
