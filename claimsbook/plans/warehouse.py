@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsbook.operators import audit, registry
+from claimsbook.plans.ledger import CONSOLIDATE_LEDGERS_SQL
 from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
 from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, LOADED_SUMMARY_SQL, clean, strict_id
 from claimsbook.plans.expenses import expenses
@@ -163,3 +164,18 @@ SELECT 'operators' AS table_name, rule, CAST(violations AS BIGINT) AS violations
 FROM (UNPIVOT oa ON COLUMNS(*) INTO NAME rule VALUE violations) u1
 UNION ALL SELECT 'expenses', rule, CAST(violations AS BIGINT) FROM (UNPIVOT ea ON COLUMNS(*) INTO NAME rule VALUE violations) u2
 UNION ALL SELECT 'summary', rule, CAST(violations AS BIGINT) FROM (UNPIVOT sa ON COLUMNS(*) INTO NAME rule VALUE violations) u3"""
+
+
+def _csv_field_sql(x: str) -> str:
+    v = f"CAST({x} AS VARCHAR)"
+    return f"""CASE WHEN {v} IS NULL THEN '' WHEN regexp_matches({v}, '[;"]')
+                 THEN '"' || replace({v}, '"', '""') || '"' ELSE {v} END"""
+
+
+EXPORT_PUBLISHED_FILES_SQL = f"""WITH c AS ({CONSOLIDATE_LEDGERS_SQL})
+SELECT CAST(1 AS BIGINT) AS line_no, 'CNPJ;RazaoSocial;Trimestre;Ano;ValorDespesas' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY year, quarter, tax_id) AS BIGINT),
+       {_csv_field_sql('tax_id')} || ';' || {_csv_field_sql('legal_name')} || ';' || {_csv_field_sql('quarter')} || ';'
+       || {_csv_field_sql('year')} || ';' || {_csv_field_sql('amount')}
+FROM c"""
