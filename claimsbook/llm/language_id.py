@@ -113,9 +113,7 @@ def learn_filters(
                 if lang not in held and len(held) >= 16:  # bounds the worker's memory
                     yield from flush()
                 n = held.setdefault(lang, np.zeros(1 << GRAM_BITS, np.int64))
-                np.add.at(n, grams(text), 1) if len(text) < 2000 else n.__iadd__(
-                    np.bincount(grams(text), minlength=len(n))
-                )
+                np.add.at(n, grams(text), 1)
         yield from flush()
 
     labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col))
@@ -133,31 +131,41 @@ def learn_filters(
 
 
 def identify_languages(
-    docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    filters: LanguageFilters,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep_columns: bool = False,
 ) -> DataFrame:
     """Language of every whole text: the id column, ``lang_pred`` and ``score``.
 
+    With ``keep_columns`` all columns of ``docs`` come before these two; any
+    that bear their names are replaced.
+
     ``score`` (0 to 1) is the share of the text's n-grams that the language
     contains. Null texts and texts without a letter give ``und`` and 0, as do
     filters that learned no language. Ties go to the language that sorts first.
-    Every input row gives one row; only the id and the text are read.
+    Every input row gives one row; without ``keep_columns`` only the id and the
+    text are read.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(filters)
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")] if keep_columns else [id_col]
+    rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias("text_read"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shipped.value.predict(t) for t in text_bytes(batch.column(1))]
+            found = [shipped.value.predict(t) for t in text_bytes(batch.column(len(kept)))]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    *batch.columns[:-1],
                     pa.array([lang for lang, _ in found], pa.string()),
                     pa.array([score for _, score in found], pa.float64()),
                 ],
-                names=[id_col, "lang_pred", "score"],
+                names=[*kept, "lang_pred", "score"],
             )
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return map_arrow(docs.select(id_col, text_col), run, f"`{id_col}` {kind}, lang_pred string, score double")
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    return map_arrow(rows, run, ", ".join([*kinds, "lang_pred string", "score double"]))
 
 
 def fold(id_col: str, folds: int) -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsbook.llm import exact_dedup, language_id, pseudonyms, source_mix, token_counts, token_files
+from claimsbook.llm import decontamination, exact_dedup, language_id, lm_scoring, near_dedup, pseudonyms, repeated_spans, source_mix, token_counts, token_files
 from claimsbook.session import scratch_path
 from claimsbook.sources.tables import read_table
 
@@ -57,3 +57,28 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     token_files.write_token_files(docs, path, tokenizer("word_bpe_49k.json"), end_id=1)
     return token_files.digest_token_files(spark, path)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 85 % or more, and which one of each stays."""
+    return near_dedup.group_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and where."""
+    return decontamination.find_passages(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document, learned from nine folds of ten; the tenth is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    fold = language_id.fold("doc_id", 10)
+    model, words = lm_scoring.learn_model(docs.where(fold != 0))
+    return lm_scoring.score_texts(docs, model, words).withColumn("held_out", fold == 0)
+
+
+def without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the byte strings of 400 or more that occur more than once."""
+    return repeated_spans.remove_repeats(read_table(spark, tables_dir, "documents"))
