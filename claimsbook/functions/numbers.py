@@ -27,7 +27,8 @@ PLAIN_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 def parse_number(c: Column) -> Column:
     """Trimmed text with comma read as decimal point, as a wide decimal; NULL when unparseable."""
     s = F.replace(strip_ws(c), F.lit(","), F.lit("."))
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(_WIDE))
+    # Decimals beyond the tenth are cut, not rounded, so they cannot carry over.
+    return F.when(s.rlike(PLAIN_NUMBER), F.regexp_replace(s, r"(\.[0-9]{10})[0-9]+$", "$1").try_cast(_WIDE))
 
 
 def to_money(n: Column) -> Column:

@@ -2,10 +2,7 @@
 
 Connected components of the bipartite graph whose nodes are registrations
 and strict tax ids and whose edges are registry lines holding both. The
-label of a component is its least tax id. Labels spread by minimum
-propagation, one join and aggregate per step, with the lineage cut by a
-checkpoint in the shared folder each step, until no label changes; the
-number of steps follows the graph's diameter, never the data size.
+label of a component is its least tax id.
 """
 
 from __future__ import annotations
@@ -15,9 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsbook.functions.tax_id import strict_tax_id
 from claimsbook.functions.text import clean_text
-from claimsbook.session import checkpoint_dir
-
-MAX_STEPS = 100
+from claimsbook.operators.components import connected_components
 
 
 def _nodes_and_edges(*sources: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,26 +32,13 @@ def _nodes_and_edges(*sources: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def identity_components(*sources: DataFrame) -> DataFrame:
     """One row per node: kind, value, component (least tax id reachable, NULL if none) and size."""
-    spark = sources[0].sparkSession
-    checkpoint_dir(spark)
     nodes, edges = _nodes_and_edges(*sources)
-    edges = edges.checkpoint(eager=True)
-    # Registration labels start as the least tax id they touch.
-    reg_label = edges.groupBy("reg").agg(F.min("tax").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_STEPS):
-        tax_label = (
-            edges.join(reg_label, "reg").groupBy("tax").agg(F.min("label").alias("label"))
-        )
-        new_reg = edges.join(tax_label, "tax").groupBy("reg").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new_reg.join(reg_label.withColumnRenamed("label", "old"), "reg").filter(
-            F.col("label") != F.col("old")
-        )
-        reg_label = new_reg
-        if changed.isEmpty():
-            break
-    tax_label = edges.join(reg_label, "reg").groupBy("tax").agg(F.min("label").alias("label"))
-    labels = reg_label.select(F.lit("reg_id").alias("kind"), F.col("reg").alias("value"), "label").unionByName(
-        tax_label.select(F.lit("tax_id").alias("kind"), F.col("tax").alias("value"), "label")
+    # Tax ids sort before registrations, so the least node of a cluster is its least tax id.
+    links = edges.select(F.concat(F.lit("a"), "tax").alias("a"), F.concat(F.lit("b"), "reg").alias("b"))
+    labels = connected_components(links).select(
+        F.when(F.col("node").startswith("a"), "tax_id").otherwise("reg_id").alias("kind"),
+        F.substr("node", F.lit(2)).alias("value"),
+        F.substr("component", F.lit(2)).alias("label"),
     )
     labelled = nodes.join(labels, ["kind", "value"], "left").withColumn(
         "component", F.when(F.col("kind") == "tax_id", F.coalesce(F.col("label"), F.col("value"))).otherwise(F.col("label"))

@@ -155,15 +155,15 @@ def unmatched_registrations(lines: DataFrame, registry_rows: DataFrame) -> DataF
 def restatement_changes(lines: DataFrame) -> DataFrame:
     """Claims lines of one (reg_id, year, quarter) coming from at least two members.
 
-    Per member the line with the least record number counts. The first member
+    Per member the line with the least record number counts (ties by archive). The first member
     landed earliest and the last latest (ties by member name); the lag is
     whole days between them.
     """
     base = lines.filter(F.col("year").isNotNull() & F.col("reg_id").isNotNull())
     per_member = first_per_key(
-        base.select("reg_id", "year", "quarter", "member", "line_no", "landed_at", "amount"),
+        base.select("reg_id", "year", "quarter", "archive", "member", "line_no", "landed_at", "amount"),
         ["reg_id", "year", "quarter", "member"],
-        ["line_no"],
+        ["line_no", "archive"],
     )
     earliest = F.struct(F.unix_micros("landed_at"), F.col("member"))
     latest = F.struct(-F.unix_micros("landed_at"), F.col("member"))
@@ -189,10 +189,9 @@ def restatement_changes(lines: DataFrame) -> DataFrame:
 def claims_line_gaps(ledger_rows: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     """Filings (archive, member, reg_id) with no claims line or more than one.
 
-    Rows are hash-partitioned once by filing; repeated records are removed
-    and lines counted inside those partitions, so only one shuffle of the
-    narrow (filing, record, account) columns is needed. A filing is at most
-    one member file, which bounds each group.
+    Repeated records are copies, so a distinct over the narrow columns removes
+    them; lines are then counted with partial sums, so the records of a filing
+    that holds much of the ledger never meet in one task.
     """
     base = ledger_rows.select(
         "archive",
@@ -202,8 +201,7 @@ def claims_line_gaps(ledger_rows: DataFrame, account: str = CLAIMS_ACCOUNT) -> D
         (strip_ws(F.col("cd_conta_contabil")) == F.lit(account)).cast("int").alias("_claims"),
     ).filter(F.col("reg_id").isNotNull() & archive_year(F.col("archive")).isNotNull())
     filing = ["archive", "member", "reg_id"]
-    records = base.repartition(*filing).groupBy(*filing, "line_no").agg(F.max("_claims").alias("_claims"))
-    grouped = records.groupBy(*filing).agg(
+    grouped = base.distinct().groupBy(*filing).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("_claims").cast("bigint").alias("claims_lines")
     )
     return grouped.filter(F.col("claims_lines") != 1).select(
