@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimsbook.sources.tables import stored_table
+
 OPERATORS = "operators"
 EXPENSES = "expenses"
 SUMMARY = "summary"
@@ -40,15 +42,29 @@ def write_version(df: DataFrame, root: str) -> str:
 
 
 def switch_version(spark: SparkSession, root: str, version_path: str) -> None:
-    """Make ``version_path`` the current version of the table at ``root``."""
-    pointer = spark.createDataFrame([(version_path,)], "path string")
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_current")
+    """Make ``version_path`` the current version of the table at ``root``.
+
+    A numbered entry is added and none is changed: until the new entry is
+    complete, readers keep seeing the version before.
+    """
+    entries = stored_table(spark, f"{root.rstrip('/')}/_versions")
+    last = entries.agg(F.max("number")).first()[0] if entries is not None else None
+    entry = spark.createDataFrame([((last or 0) + 1, version_path)], "number bigint, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_versions")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the current version, or None when none was published."""
-    try:
-        rows = spark.read.parquet(f"{root.rstrip('/')}/_current").collect()
-    except Exception:
-        return None
-    return rows[0]["path"] if rows else None
+    entries = stored_table(spark, f"{root.rstrip('/')}/_versions")
+    return entries.agg(F.max_by("path", "number")).first()[0] if entries is not None else None
+
+
+def publish_version(df: DataFrame, root: str) -> None:
+    """Write ``df`` beside the versions before and make it the current one once it is complete."""
+    switch_version(df.sparkSession, root, write_version(df, root))
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of the table at ``root``, or None when none was published."""
+    path = current_version(spark, root)
+    return None if path is None else spark.read.parquet(path)

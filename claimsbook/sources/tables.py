@@ -6,6 +6,7 @@ tables folder. All business values are strings exactly as read from files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = (
@@ -26,3 +27,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table written at ``path``, or None while nothing has been written there.
+
+    Any other failure to read it is raised, so that it is never taken for an
+    empty table and written over.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

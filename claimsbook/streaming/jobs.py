@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from claimsbook.functions.text import clean_reg_id
 from claimsbook.operators import ledger, registry
 from claimsbook.operators.firstrow import first_per_key
+from claimsbook.sinks.warehouse import publish_version, read_current
 from claimsbook.sources import archives
+from claimsbook.sources.tables import stored_table, table_path
 
 LEDGER_KEY = ["archive", "member", "line_no"]
 PERIOD = ["year", "quarter"]
@@ -26,11 +28,15 @@ PERIOD = ["year", "quarter"]
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The landed table ``name`` as a file stream (new files become new micro-batches)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    # A stream reads folders: the table's own, or the one that holds its single file.
+    if all(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, merge: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -46,14 +52,6 @@ def run_until_caught_up(stream: DataFrame, merge: Callable[[DataFrame, int], Non
         raise q.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage to the target table before overwriting it."""
     return df.checkpoint(eager=True)
@@ -64,30 +62,30 @@ def _materialise(df: DataFrame) -> DataFrame:
 def ledger_merge(spark: SparkSession, table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     """Append typed, new ledger records; quarantine unreadable balances and blank registrations."""
 
+    def without_stored(rows: DataFrame, path: str, periods: list | None = None) -> DataFrame:
+        stored = stored_table(spark, path)
+        if stored is None:
+            return rows
+        for_periods = F.lit(periods is None)
+        for y, q in periods or ():
+            for_periods |= F.col("year").eqNullSafe(F.lit(y)) & F.col("quarter").eqNullSafe(F.lit(q))
+        return rows.join(stored.filter(for_periods).select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         typed = ledger.ledger_scan(batch)
-        raw_closing = batch.select(*LEDGER_KEY, "vl_saldo_final", "reg_ans").dropDuplicates(LEDGER_KEY)
-        if _exists(spark, table):
-            periods = [tuple(r) for r in typed.select(*PERIOD).distinct().collect()]
-            stored = spark.read.parquet(table)
-            keys = stored.select(*LEDGER_KEY)
-            if periods:
-                cond = None
-                for y, q in periods:
-                    c = (F.col("year").eqNullSafe(F.lit(y))) & (F.col("quarter").eqNullSafe(F.lit(q)))
-                    cond = c if cond is None else cond | c
-                keys = stored.filter(cond).select(*LEDGER_KEY)
-            typed = typed.join(keys, LEDGER_KEY, "left_anti")
-        typed = typed.cache()
-        typed.write.mode("append").partitionBy(*PERIOD).parquet(table)
-        bad = typed.join(raw_closing, LEDGER_KEY, "inner").select(
+        # Both outputs come from the batch and leave out what they hold already,
+        # so a batch replayed after either write completes the other.
+        raw = batch.select(*LEDGER_KEY, "reg_ans").dropDuplicates(LEDGER_KEY)
+        bad = typed.join(raw, LEDGER_KEY).select(
             *LEDGER_KEY,
             F.when(F.col("closing").isNull(), "unreadable closing balance")
             .when(clean_reg_id(F.col("reg_ans")).isNull(), "blank registration")
             .alias("reason"),
-        ).filter(F.col("reason").isNotNull())
-        bad.write.mode("append").parquet(quarantine)
-        typed.unpersist()
+        )
+        without_stored(bad.filter(F.col("reason").isNotNull()), quarantine).write.mode("append").parquet(quarantine)
+        periods = [tuple(r) for r in typed.select(*PERIOD).distinct().collect()]
+        new = without_stored(typed, table, periods)
+        new.repartition(*PERIOD, F.pmod(F.xxhash64("line_no"), F.lit(8))).write.mode("append").partitionBy(*PERIOD).parquet(table)
 
     return merge
 
@@ -115,9 +113,9 @@ def archive_merge(spark: SparkSession, table: str) -> Callable[[DataFrame, int],
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = batch.select("path", "content")
-        if _exists(spark, table):
-            done = spark.read.parquet(table).select("path").distinct()
-            new = new.join(done, "path", "left_anti")
+        done = stored_table(spark, table)
+        if done is not None:
+            new = new.join(done.select("path").distinct(), "path", "left_anti")
         recs = archives.archive_records(new.dropDuplicates(["path"]))
         recs.withColumn("archive", F.col("path")).write.mode("append").partitionBy("archive").parquet(table)
 
@@ -140,10 +138,10 @@ def request_count_merge(spark: SparkSession, table: str) -> Callable[[DataFrame,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upd = batch.select(F.col("window.start").alias("hour"), "endpoint", F.col("count").alias("requests"))
-        if _exists(spark, table):
-            stored = spark.read.parquet(table)
+        stored = read_current(spark, table)
+        if stored is not None:
             upd = stored.join(upd.select("hour", "endpoint"), ["hour", "endpoint"], "left_anti").unionByName(upd)
-        _materialise(upd).write.mode("overwrite").parquet(table)
+        publish_version(upd, table)
 
     return merge
 
@@ -165,7 +163,7 @@ def count_requests(spark: SparkSession, stream: DataFrame, table: str, checkpoin
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.parquet(table)
+    return read_current(spark, table)
 
 
 # -- expenses upsert ----------------------------------------------------------------
@@ -188,9 +186,10 @@ def expenses_merge(spark: SparkSession, table: str, identity: DataFrame) -> Call
             "tax_id", "legal_name", "year", "quarter", "amount", "_order"
         )
         rows = first_per_key(rows, ["tax_id", "year", "quarter"], ["_order"])
-        if _exists(spark, table):
+        stored = stored_table(spark, table)
+        if stored is not None:
             touched = rows.select("year", "quarter").distinct()
-            stored = spark.read.parquet(table).join(touched, ["year", "quarter"], "left_semi")
+            stored = stored.join(touched, ["year", "quarter"], "left_semi")
             rows = first_per_key(stored.select(*rows.columns).unionByName(rows), ["tax_id", "year", "quarter"], ["_order"])
         out = _materialise(rows.select("tax_id", "legal_name", "amount", "_order", "year", "quarter"))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(table)
@@ -220,22 +219,22 @@ def registry_merge(spark: SparkSession, table: str) -> Callable[[DataFrame, int]
     def merge(batch: DataFrame, batch_id: int) -> None:
         cand = registry.snapshot_candidates(batch)
         latest = registry.last_per_key(cand, ["tax_id"], ["snapshot_at", "src_line"])
-        stored = spark.read.parquet(table)
+        stored = read_current(spark, table)
         merged = registry.last_per_key(
             stored.unionByName(latest.select(*stored.columns)), ["tax_id"], ["snapshot_at", "src_line"]
         )
-        _materialise(merged).write.mode("overwrite").parquet(table)
+        publish_version(merged, table)
 
     return merge
 
 
 def upsert_registry(spark: SparkSession, stream: DataFrame, operators: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Apply snapshot rows to the operator table as they arrive; returns the table."""
-    if not _exists(spark, table):
+    if read_current(spark, table) is None:
         initial = operators.select(
             F.lit(None).cast("timestamp").alias("snapshot_at"), F.lit(None).cast("bigint").alias("src_line"),
             *registry.OPERATOR_COLUMNS,
         )
-        initial.write.mode("overwrite").parquet(table)
+        publish_version(initial, table)
     run_until_caught_up(stream, registry_merge(spark, table), checkpoint)
-    return spark.read.parquet(table).select(*registry.OPERATOR_COLUMNS)
+    return read_current(spark, table).select(*registry.OPERATOR_COLUMNS)
