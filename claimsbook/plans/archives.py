@@ -42,7 +42,7 @@ def decode_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members that look like expense files."""
-    return archives.classify_files(archives.archive_members(_blobs(spark, tables_dir)))
+    return archives.classify_files(archives.archive_members(_blobs(spark, tables_dir), spreadsheets=True))
 
 
 def _layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _generic_rows(records: DataFrame, lay: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _expanded(blobs: DataFrame) -> tuple[DataFrame, DataFrame, int, DataFrame]:
+def _expanded(blobs: DataFrame, head_chars: int | None = archives.LAYOUT_HEAD) -> tuple[DataFrame, DataFrame, int, DataFrame]:
     """Records of the archives, expanded once and kept in the shared checkpoint folder: the records of
     readable archives, each member's layout from its header record, the widest header, and one
     error row per corrupt archive."""
@@ -92,7 +92,7 @@ def _expanded(blobs: DataFrame) -> tuple[DataFrame, DataFrame, int, DataFrame]:
     records = expanded.filter(F.col("error").isNull())
     errors = expanded.filter(F.col("error").isNotNull()).select("path", "error")
     headers = records.filter(F.col("record_no") == 0).select("path", "member", F.col("line").alias("header"))
-    lay = archives.detect_layout(headers).checkpoint(eager=True)
+    lay = archives.detect_layout(headers, head_chars).checkpoint(eager=True)
     return records, lay, archives.header_width(lay), errors
 
 
@@ -135,7 +135,7 @@ def consolidate_archives_with_errors(spark: SparkSession, tables_dir: str) -> tu
     paths = newest_archive_paths(blobs, NEWEST_PERIODS)
     if not paths:
         raise ValueError("no quarterly archive found among the landed archives")
-    records, lay, width, errors = _expanded(blobs.filter(F.col("path").isin(paths)))
+    records, lay, width, errors = _expanded(blobs.filter(F.col("path").isin(paths)), head_chars=None)
 
     def order(kind: int):
         return F.struct(

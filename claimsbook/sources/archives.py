@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimsbook.functions.periods import archive_quarter, archive_year
+from claimsbook.functions.text import strip_ws
 from claimsbook.session import ship_to_executors
 
 BOM = b"\xef\xbb\xbf"
 TEXT_SUFFIXES = (".csv", ".txt")
+SPREADSHEET_SUFFIXES = (".xlsx", ".xls")
 BATCH_ROWS = 50_000
 HEAD_CHARS = 2_000
 
@@ -167,12 +169,11 @@ def _health(batches):
     rows: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    z.infolist()
-            except Exception as exc:
-                # Only the archive's directory is read; members are not inflated.
-                rows.append((path, f"{type(exc).__name__}: {exc}"))
+            archive, _, error = _open(content)
+            if error is not None:
+                rows.append((path, error))
+            else:
+                archive.close()
     yield pd.DataFrame(rows, columns=ERROR_SCHEMA.fieldNames())
 
 
@@ -216,6 +217,9 @@ def _members(batches):
                 header = next(records_from_pieces(_pieces(_text_chunks(archive, info, encoding, bom))), None)
                 head = _head(_text_chunks(archive, info, encoding, bom), HEAD_CHARS)
                 rows.append((path, info.filename, encoding, bom, header, head))
+            for info in archive.infolist():
+                if info.filename.lower().endswith(SPREADSHEET_SUFFIXES):
+                    rows.append((path, info.filename, None, None, None, None))
             archive.close()
     yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
 
@@ -227,15 +231,19 @@ def archive_records(blobs: DataFrame) -> DataFrame:
 
 
 def archive_errors(blobs: DataFrame) -> DataFrame:
-    """One row per archive whose directory cannot be read, with the reason; members are not inflated."""
+    """One row per archive that is damaged anywhere, with the reason; every text member is read through."""
     ship_to_executors(_health)
     return blobs.select("path", "content").mapInPandas(_health, ERROR_SCHEMA)
 
 
-def archive_members(blobs: DataFrame) -> DataFrame:
-    """One row per .csv/.txt member of each readable archive: encoding, BOM, header and leading text."""
+def archive_members(blobs: DataFrame, spreadsheets: bool = False) -> DataFrame:
+    """One row per .csv/.txt member of each readable archive: encoding, BOM, header and leading text.
+
+    With ``spreadsheets`` their members come too, by name alone.
+    """
     ship_to_executors(_members)
-    return blobs.select("path", "content").mapInPandas(_members, MEMBER_SCHEMA)
+    found = blobs.select("path", "content").mapInPandas(_members, MEMBER_SCHEMA)
+    return found if spreadsheets else found.filter(F.col("encoding").isNotNull())
 
 
 def landed_manifest(blobs: DataFrame) -> DataFrame:
@@ -254,9 +262,15 @@ LEDGER_REQUIRED = ("REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_FINAL")
 LAYOUT_HEAD = 500
 
 
-def detect_layout(members: DataFrame) -> DataFrame:
-    """Route each member to the ledger or the generic reader, with its delimiter."""
-    head = F.upper(F.substring(F.coalesce(F.col("header"), F.lit("")), 1, LAYOUT_HEAD))
+def detect_layout(members: DataFrame, head_chars: int | None = LAYOUT_HEAD) -> DataFrame:
+    """Route each member to the ledger or the generic reader, with its delimiter.
+
+    The names a ledger needs are looked for in the header's first ``head_chars``
+    characters, or in all of it when None.
+    """
+    head = F.upper(F.coalesce(F.col("header"), F.lit("")))
+    if head_chars is not None:
+        head = F.substring(head, 1, head_chars)
     is_ledger = F.lit(True)
     for name in LEDGER_REQUIRED:
         is_ledger = is_ledger & head.contains(name)
@@ -300,7 +314,7 @@ def header_width(layouts: DataFrame) -> int:
 def _first_match(headers: Column, needles: tuple[str, ...]) -> Column:
     """1-based position of the first header containing any needle (lower case), 0 if none."""
     def test(h):
-        low = F.lower(F.trim(h))
+        low = F.lower(strip_ws(h))
         hit = F.lit(False)
         for n in needles:
             hit = hit | F.coalesce(low.contains(n), F.lit(False))
@@ -322,7 +336,7 @@ def resolve_columns(layouts: DataFrame, width: int) -> DataFrame:
                 "path",
                 "member",
                 F.lit(canonical).alias("canonical"),
-                F.trim(F.element_at(F.col("_h"), F.when(pos > 0, pos).otherwise(1))).alias("header"),
+                strip_ws(F.element_at(F.col("_h"), F.when(pos > 0, pos).otherwise(1))).alias("header"),
                 pos.cast("int").alias("position"),
             ).filter(F.col("position") > 0)
         )
@@ -350,7 +364,7 @@ def generic_positions(layouts: DataFrame, width: int) -> DataFrame:
 def ledger_positions(layouts: DataFrame, width: int) -> DataFrame:
     """Positions of the ledger columns in each ledger member, matched by trimmed upper-case name."""
     led = layouts.filter(F.col("layout") == "ledger").withColumn(
-        "_h", F.transform(split_fields(F.col("header"), F.lit(";"), width), lambda h: F.upper(F.trim(h)))
+        "_h", F.transform(split_fields(F.col("header"), F.lit(";"), width), lambda h: F.upper(strip_ws(h)))
     )
     cols = {"reg_ans": "REG_ANS", "cd_conta_contabil": "CD_CONTA_CONTABIL", "vl_saldo_final": "VL_SALDO_FINAL"}
     return led.select(
@@ -359,18 +373,20 @@ def ledger_positions(layouts: DataFrame, width: int) -> DataFrame:
 
 
 def classify_files(members: DataFrame) -> DataFrame:
-    """Members that look like expense files by name or leading text, with a per-folder fallback."""
-    name = F.lower(F.col("member"))
-    head = F.lower(F.coalesce(F.col("head"), F.lit("")))
-    words = ("despesa", "evento", "sinistro")
+    """Members that look like expense files by file name or header, with a fallback per archive.
+
+    Folder names do not count, and spreadsheets are judged by name alone. Where
+    an archive has no such member, text members whose header holds a tax id and
+    an amount column are taken.
+    """
+    name = F.lower(F.substring_index("member", "/", -1))
+    head = F.lower(F.coalesce(F.regexp_extract("head", r"\A[^\r\n]*", 0), F.lit("")))
     direct = F.lit(False)
-    for w in words:
+    for w in ("despesa", "evento", "sinistro"):
         direct = direct | name.contains(w) | head.contains(w)
     head15 = F.substring(head, 1, 1500)
     fallback = head15.contains("cnpj") & (head15.contains("valor") | head15.contains("despesa"))
-    folder = F.concat_ws("/", F.col("path"), F.regexp_extract(F.col("member"), r"^(.*)/[^/]*$", 1))
-    flagged = members.select("path", "member", direct.alias("_direct"), fallback.alias("_fallback"), folder.alias("_folder"))
-    folder_hits = flagged.groupBy("_folder").agg(F.max(F.col("_direct").cast("int")).alias("_any"))
-    joined = flagged.join(folder_hits, "_folder", "inner")
+    flagged = members.select("path", "member", direct.alias("_direct"), fallback.alias("_fallback"))
+    hits = flagged.groupBy("path").agg(F.max(F.col("_direct").cast("int")).alias("_any"))
     keep = F.col("_direct") | ((F.col("_any") == 0) & F.col("_fallback"))
-    return joined.filter(keep).select("path", "member").distinct()
+    return flagged.join(hits, "path").filter(keep).select("path", "member").distinct()

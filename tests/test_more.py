@@ -59,7 +59,7 @@ def _zip(members):
     return buf.getvalue()
 
 
-def test_classify_files_with_folder_fallback(spark, scratch):
+def test_classify_files_with_archive_fallback(spark, scratch):
     # Archive members made up for the test.
     a = _zip({
         "dir1/Despesas_2024.csv": b"x;y\n",
@@ -69,11 +69,12 @@ def test_classify_files_with_folder_fallback(spark, scratch):
         "dir3/eventos.txt": b"a\n",
         "dir4/plain.csv": "header sem nada\nSINISTRO na linha\n".encode("utf-8"),
     })
-    spark.createDataFrame([("/l/2024/1T2024.zip", dt.datetime(2024, 5, 1), len(a), a)],
+    b = _zip({"Despesas/data.csv": b"cnpj;valor\n1;2\n", "misc.txt": b"nothing here\n"})
+    spark.createDataFrame([(f"/l/2024/{q}T2024.zip", dt.datetime(2024, 5, 1), len(z), z) for q, z in ((1, a), (2, b))],
                           "path string, modified_at timestamp, length bigint, content binary").write.parquet(
         os.path.join(scratch, "archive_blobs.parquet"))
     got = sorted(r["member"] for r in archives.classify_files(spark, scratch).collect())
-    assert got == ["dir1/Despesas_2024.csv", "dir2/data.csv", "dir3/eventos.txt", "dir4/plain.csv"]
+    assert got == ["Despesas/data.csv", "dir1/Despesas_2024.csv", "dir3/eventos.txt"]
 
 
 def test_restatement_changes_brute_force(spark, sf001):
