@@ -4,12 +4,13 @@ A document is its set of distinct word shingles. MinHash samples of the set are
 cut into bands, and documents that share a band are candidates. The samples are
 also folded into a parity bitmap, an odd sketch: the population count of two
 sketches' XOR estimates a high similarity closely, so only close candidates
-are compared on their full sets. Links then join documents into components.
+form families. Within a family all pairs are compared on their full sets, and
+the links found join documents into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -107,94 +108,130 @@ def signatures(docs: DataFrame, words_per_shingle: int) -> DataFrame:
     return map_arrow(docs.select("id", "text"), run, "id long, n_shingles long, digest binary, bands binary, sketch binary")
 
 
-def candidates(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different sets that share a band and whose sketches are close: ``a`` < ``b``, each pair once."""
-    spark = signed.sparkSession
-    keys = signed.select(
-        "id", F.posexplode(F.split(F.regexp_replace(F.hex("bands"), "(.{8})(?=.)", "$1 "), " ")).alias("band", "value")
-    ).select("id", "band", F.xxhash64("band", "value").alias("bucket"))
-    path = scratch_path(spark, "bands")
-    keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").write.parquet(path)
-    shared = keys.join(spark.read.parquet(path), "bucket")
-
-    # A bucket of several blocks is compared for every pair of blocks.
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal members of groups to tasks that compare all pairs of a group: ``id``, ``group`` -> also ``block``, ``task``.
+
+    Groups of one are dropped. A group of several blocks has a task for every
+    pair of blocks, so no task meets a large group as a whole.
+    """
+    spark = members.sparkSession
+    path = scratch_path(spark, "groups")
+    members.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1").write.parquet(path)
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (
-        shared.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    return (
+        members.join(spark.read.parquet(path), "group")
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            "id",
-            "band",
-            "block",
-            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-        )
+        .withColumn("task", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")))
+        .drop("members", "other")
     )
-    rows = dealt.join(signed.select("id", "n_shingles", "bands", "sketch"), "id")
+
+
+def spanning_links(ids: np.ndarray, block: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect what all links of a task connect, at most one fewer than there are members.
+
+    ``linked(i, j)`` tells which of the members j are linked with i. In a task
+    of two blocks only pairs across them count, as each block has a task too.
+    """
+    label, found = np.arange(len(ids)), []
+    across = block.min() != block.max()
+    for i in range(len(ids) - 1):
+        j = np.arange(i + 1, len(ids))
+        j = j[(label[j] != label[i]) & ~(across & (block[j] == block[i]))]
+        j = j[linked(i, j)] if len(j) else j
+        for k in j[np.unique(label[j], return_index=True)[1]]:
+            found.append((int(ids[i]), int(ids[k])))
+            label[label == label[k]] = label[i]
+    return found
+
+
+def link_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found)
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def candidates(signed: DataFrame, threshold: float) -> DataFrame:
+    """Links between sets that share a band and whose sketches are close.
+
+    Not every such pair is returned, but enough to connect all of them.
+    """
+    value = F.split(F.regexp_replace(F.hex("bands"), "(.{8})(?=.)", "$1 "), " ")
+    keys = signed.select("id", F.posexplode(value).alias("band", "value"))
+    dealt = in_blocks(keys.select("id", "band", F.xxhash64("band", "value").alias("group")))
+    rows = dealt.drop("group").join(signed.select("id", "n_shingles", "bands", "sketch"), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
-        columns = ["id", "band", "block", "n_shingles", "bands", "sketch"]
-        for r in sorted_runs(batches, "task", columns):
-            n = len(r["id"])
-            if n < 2:
-                continue
+        for r in sorted_runs(batches, "task", ["id", "band", "block", "n_shingles", "bands", "sketch"]):
+            n, size = len(r["id"]), r["n_shingles"]
             sketch = np.frombuffer(b"".join(r["sketch"]), np.uint64).reshape(n, -1)
             bands = np.frombuffer(b"".join(r["bands"]), np.uint32).reshape(n, -1)
-            size, block = r["n_shingles"], r["block"]
-            # In a task of one block all pairs count, else those across the two.
-            across = block.min() != block.max()
-            for i in range(n - 1):
-                j = np.arange(i + 1, n)
-                if across:
-                    j = j[block[j] != block[i]]
-                low, high = np.minimum(size[i], size[j]), np.maximum(size[i], size[j])
-                j = j[low >= threshold * high - 1e-9]
-                differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1)
-                j = j[estimated_similarity(differ) >= threshold - MARGIN]
-                # A pair shares several bands; it is reported in the first.
-                j = j[(bands[i] == bands[j]).argmax(axis=1) == r["band"][i]]
-                if len(j):
-                    pair = np.stack([np.full(len(j), r["id"][i]), r["id"][j]])
-                    found.append(np.sort(pair, axis=0))
-            if sum(f.shape[1] for f in found) > 100_000:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-                found.clear()
-        if found:
-            a, b = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    grouped = rows.repartition("task").sortWithinPartitions("task")
-    return map_arrow(grouped, run, "a long, b long")
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """Pairs whose full sets share at least ``percent`` per cent of their union."""
-    spark = docs.sparkSession
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+
+            def close(i: int, j: np.ndarray) -> np.ndarray:
+                near = np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j]) - 1e-9
+                near &= estimated_similarity(np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1)) >= threshold - MARGIN
+                # A pair that shares several bands counts in the first.
+                return near & ((bands[i] == bands[j]).argmax(axis=1) == r["band"][i])
+
+            found = spanning_links(r["id"], r["block"], close)
+            if found:
+                yield link_batch(found)
+
+    return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each pair of sets shares."""
+    names, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    # Elements of one set only are shared by no pair.
+    place = np.cumsum(times > 1) - 1
+    several = times[code] > 1
+    owner, code = owner[several], place[code[several]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared = np.zeros((len(sets), len(sets)), np.float64)
+    width = 8192
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+        own = slice(*np.searchsorted(code, (low, low + width)))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[own], code[own] - low] = 1
+        shared += held @ held.T
+    return shared
+
+
+def confirmed(families: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Links between members of a family whose full sets share at least ``percent`` per cent of their union.
+
+    All pairs of a family are compared; links are returned as far as they
+    connect more than the others do.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingle_set(t, words_per_shingle).tobytes() for t in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
 
+    spark = docs.sparkSession
     path = scratch_path(spark, "shingles")
-    map_arrow(docs.join(ids, "id", "left_semi").select("id", "text"), sets, "id long, shingles binary").write.parquet(path)
-    stored = spark.read.parquet(path)
+    texts = docs.join(families.select("id"), "id", "left_semi").select("id", "text")
+    map_arrow(texts, sets, "id long, shingles binary").write.parquet(path)
+    rows = in_blocks(families).drop("group").join(spark.read.parquet(path), "id")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                same.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
-
-    both = pairs.join(stored.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        stored.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
-    )
-    return map_arrow(both.select("a", "b", "x", "y"), compare, "a long, b long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in sorted_runs(batches, "task", ["id", "block", "shingles"]):
+            if len(r["id"]) < 2:
+                continue
+            members = [np.frombuffer(x, np.uint64) for x in r["shingles"]]
+            size, shared = np.array([len(m) for m in members]), shared_counts(members)
+
+            def alike(i: int, j: np.ndarray) -> np.ndarray:
+                return 100 * shared[i, j] >= percent * (size[i] + size[j] - shared[i, j])
+
+            found = spanning_links(r["id"], r["block"], alike)
+            if found:
+                yield link_batch(found)
+
+    return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
 
 
 def group_near_copies(
@@ -231,10 +268,12 @@ def group_near_copies(
     classes = spark.read.parquet(path)
 
     firsts = signed.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
-    path = scratch_path(spark, "pairs")
-    candidates(firsts, percent / 100).write.parquet(path)
-    links = confirmed(spark.read.parquet(path), docs, words_per_shingle, percent)
-    found = connected_components(links)
+    # Candidates fall into families, and each family is compared in full: sets
+    # travel once for their family instead of once for every candidate pair.
+    path = scratch_path(spark, "families")
+    families = connected_components(candidates(firsts, percent / 100))
+    families.select(F.col("node").alias("id"), F.col("component").alias("group")).write.parquet(path)
+    found = connected_components(confirmed(spark.read.parquet(path), docs, words_per_shingle, percent))
 
     component = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.explode("slots").alias("slot"), F.coalesce("component", "first_id").alias("component")
