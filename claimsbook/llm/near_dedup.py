@@ -179,8 +179,8 @@ def candidates(signed: DataFrame, threshold: float) -> DataFrame:
     return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many elements each pair of sets shares."""
+def shared_counts(sets: list[np.ndarray], split: int = 0) -> np.ndarray:
+    """How many elements each pair of sets shares; with ``split``, each of the first ``split`` sets with each other one."""
     names, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     # Elements of one set only are shared by no pair.
@@ -195,7 +195,10 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
         own = slice(*np.searchsorted(code, (low, low + width)))
         held = np.zeros((len(sets), width), np.float32)
         held[owner[own], code[own] - low] = 1
-        shared += held @ held.T
+        if split:
+            shared[:split, split:] += held[:split] @ held[split:].T
+        else:
+            shared += held @ held.T
     return shared
 
 
@@ -221,8 +224,12 @@ def confirmed(families: DataFrame, docs: DataFrame, words_per_shingle: int, perc
         for r in sorted_runs(batches, "task", ["id", "block", "shingles"]):
             if len(r["id"]) < 2:
                 continue
+            # In order of blocks, a task of two compares the first with the second.
+            order = np.argsort(r["block"], kind="stable")
+            r = {c: v[order] for c, v in r.items()}
             members = [np.frombuffer(x, np.uint64) for x in r["shingles"]]
-            size, shared = np.array([len(m) for m in members]), shared_counts(members)
+            split = int(np.count_nonzero(r["block"] == r["block"][0])) % len(members)
+            size, shared = np.array([len(m) for m in members]), shared_counts(members, split)
 
             def alike(i: int, j: np.ndarray) -> np.ndarray:
                 return 100 * shared[i, j] >= percent * (size[i] + size[j] - shared[i, j])
