@@ -29,6 +29,7 @@ ODD = np.uint64(0xD6E8FEB86659FD93)
 ODD_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 BYTE_NAMES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 SPLITTERS_PER_PART = 20
+PART_SUFFIXES = 5000  # suffixes merged in one task, a few megabytes of text
 
 
 def mix(names: np.ndarray) -> np.ndarray:
@@ -305,7 +306,7 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
     # Splitters come from the keys with the least hashed names: a fixed random
     # sample of bounded size. A splitter is cut to a suffix's first half, so
     # that suffixes which share it stay together, unless they fill whole parts.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = -(-keys.count() // PART_SUFFIXES)
     sample = sorted(r.key for r in keys.select("key", F.xxhash64("block").alias("draw")).orderBy("draw").limit(parts * SPLITTERS_PER_PART).collect())
     chosen = [bytes(sample[i * len(sample) // parts]) for i in range(1, parts)] if sample else []
     splitters = [s if i and chosen[i - 1][:half] == s[:half] else s[:half] for i, s in enumerate(chosen)]

@@ -60,15 +60,13 @@ def test_equals_all_windows(spark):
         assert result(remove_repeats(docs, 40)) == brute_force(rows, 40)
 
 
-def test_more_parts_than_kinds(spark):
-    """With many parts, suffixes with equal beginnings are matched across parts."""
+def test_small_parts(spark, monkeypatch):
+    """Suffixes with equal beginnings that fill several parts are matched across them."""
+    from claimsbook.llm import repeated_spans
+
+    monkeypatch.setattr(repeated_spans, "PART_SUFFIXES", 15)
     rows = corpus(3)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "40")
-    try:
-        assert result(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40)) == brute_force(rows, 40)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert result(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40)) == brute_force(rows, 40)
 
 
 def test_whole_table(spark, sf001):
