@@ -28,7 +28,7 @@ GRAM = 16  # bytes whose hash decides whether a position is picked
 ODD = np.uint64(0xD6E8FEB86659FD93)
 ODD_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 BYTE_NAMES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
-SPLITTERS_PER_PART = 20
+SPLITTERS_PER_PART = 8
 PART_SUFFIXES = 5000  # suffixes merged in one task, a few megabytes of text
 
 
@@ -303,11 +303,13 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
     map_arrow(texts.where("wanted IS NOT NULL").select("text", "wanted"), cut, columns).write.parquet(path)
     keys = spark.read.parquet(path)
 
-    # Splitters come from the keys with the least hashed names: a fixed random
-    # sample of bounded size. A splitter is cut to a suffix's first half, so
-    # that suffixes which share it stay together, unless they fill whole parts.
+    # Splitters come from keys drawn by a hash: a fixed random sample, of which
+    # only a few for each part reach the driver. A splitter is cut to a suffix's
+    # first half, so that suffixes which share it stay together, unless they
+    # fill whole parts.
     parts = -(-keys.count() // PART_SUFFIXES)
-    sample = sorted(r.key for r in keys.select("key", F.xxhash64("block").alias("draw")).orderBy("draw").limit(parts * SPLITTERS_PER_PART).collect())
+    drawn = F.pmod(F.xxhash64("block"), F.lit(max(1, PART_SUFFIXES // SPLITTERS_PER_PART))) == 0
+    sample = sorted(r.key for r in keys.where(drawn).select("key").collect())
     chosen = [bytes(sample[i * len(sample) // parts]) for i in range(1, parts)] if sample else []
     splitters = [s if i and chosen[i - 1][:half] == s[:half] else s[:half] for i, s in enumerate(chosen)]
     splitters = sorted(set(splitters))
