@@ -29,6 +29,7 @@ STEP = 2**0.5  # ratio of neighbouring count levels
 PROBES = 4
 BITS_PER_ENTRY = 12
 DISCOUNT = 0.75
+TEXTS_AT_ONCE = 500
 END = b" "  # stands for the end of a text; no word holds a space
 
 
@@ -104,10 +105,11 @@ class PairModel:
         low = np.maximum(self.least, np.ceil(self.least * STEP ** (levels - 1.0) - 1e-9))
         return np.sqrt(low * np.maximum(low, np.ceil(self.least * STEP**levels - 1e-9) - 1)) - DISCOUNT
 
-    def score(self, names: np.ndarray) -> tuple[int, float, float, np.ndarray]:
-        """Frequent words in a text, their log10 word and model probabilities, and the names of all others.
+    def score(self, names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For texts laid end to end: frequent words in each, their log10 word and model probabilities,
+        and which words are frequent.
 
-        The second sum includes the back-off weights of the other words.
+        The model's sums include the back-off weights of the other words.
         """
         at = np.searchsorted(self.words, names)
         held = self.words[np.minimum(at, len(self.words) - 1)] == names if len(self.words) else np.zeros(len(names), bool)
@@ -121,7 +123,8 @@ class PairModel:
         levels = self.levels(before[both] << 32 | at[both])
         both, levels = both[levels > 0], levels[levels > 0]
         model[both] = np.log10(self.estimate(levels) * self.scale[before[both]] / self.counts[before[both]])
-        return int(held.sum()), float(base.sum()), float(model.sum()), names[~held]
+        known, base, model = (np.add.reduceat(x, starts) for x in (held.astype(np.int64), base, model))
+        return known, base, model, held
 
 
 def learn_model(docs: DataFrame, text_col: str = "text") -> tuple[PairModel, DataFrame]:
@@ -192,21 +195,19 @@ def score_texts(
     shipped = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = [word_names(t) for t in text_bytes(batch.column(1))]
-            known, base, score, rare = zip(*map(shipped.value.score, names))
-            offsets = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(n) for n in names], pa.int64()),
-                    pa.array(known, pa.int64()),
-                    pa.array(base),
-                    pa.array(score),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare))),
-                ],
-                names=[id_col, "n_tokens", "known", "base", "pairs", "rare"],
-            )
+        for whole in batches:
+            # Texts are looked up together, a bounded number at a time.
+            for low in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(low, TEXTS_AT_ONCE)
+                each = [word_names(t) for t in text_bytes(batch.column(1))]
+                sizes, names = np.array([len(n) for n in each]), np.concatenate(each)
+                known, base, score, held = shipped.value.score(names, np.cumsum(sizes) - sizes)
+                offsets = np.concatenate([[0], np.cumsum(sizes - known)]).astype(np.int32)
+                rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(names[~held]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(sizes), pa.array(known), pa.array(base), pa.array(score), rare],
+                    names=[id_col, "n_tokens", "known", "base", "pairs", "rare"],
+                )
 
     kind = docs.schema[id_col].dataType.simpleString()
     path = scratch_path(spark, "scores")
