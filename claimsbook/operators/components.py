@@ -18,9 +18,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     the longest chain. Each step is stored in the shared checkpoint folder.
     """
     spark = links.sparkSession
-    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
-    nodes = ends.select(F.col("a").alias("node")).union(ends.select("b"))
-
     def store(frame: DataFrame) -> DataFrame:
         path = scratch_path(spark, "links")
         frame.write.parquet(path)
@@ -34,7 +31,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     def state(frame: DataFrame) -> tuple:
         return tuple(frame.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
-    nodes = store(nodes.distinct())
+    # Stored, as it is read several times and may be costly to find.
+    ends = store(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL"))
+    nodes = store(ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct())
     now = store(ends.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while before != (before := state(now)):
