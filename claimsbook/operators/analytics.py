@@ -228,40 +228,94 @@ def dashboard_stats(summary: DataFrame, n: int = RANKING_SIZE) -> DataFrame:
     return global_stats(summary).select("total", "mean", top.alias("top_operators"), states.alias("states"))
 
 
-def expense_forecast(expenses: DataFrame, season_weight: float = 0.5) -> DataFrame:
-    """Next-quarter forecast per operator from its quarterly history.
+def expense_forecast(expenses: DataFrame, quarters: int = 2) -> DataFrame:
+    """Forecast each operator's next quarter as the mean of its last ``quarters`` filed amounts.
 
-    A damped trend: the last amount plus the mean quarter-over-quarter change
-    of its history, blended with the same quarter a year before when present.
-    Each operator's history is aggregated in one grouped pass, never
-    collected, so the job scales with the number of operators.
+    The mean of two evens out single high or low filings and still follows a
+    trend. The next quarter is the one after the operator's own last filing,
+    also for operators that have stopped filing. An operator's history is at
+    most one row per quarter.
     """
-    idx = F.col("year").cast("int") * 4 + F.col("quarter").cast("int") - 1
-    rows = expenses.select("tax_id", idx.alias("_idx"), F.col("amount").cast("double").alias("_a"))
-    g = rows.groupBy("tax_id").agg(
-        F.count(F.lit(1)).alias("history"),
-        F.max("_idx").alias("_last_idx"),
-        F.min("_idx").alias("_first_idx"),
-        F.max_by("_a", "_idx").alias("_last"),
-        F.min_by("_a", "_idx").alias("_first"),
-        F.avg("_a").alias("_mean"),
-    )
-    year_ago = rows.select("tax_id", (F.col("_idx") + 3).alias("_last_idx"), F.col("_a").alias("_season"))
-    g = g.join(year_ago, ["tax_id", "_last_idx"], "left")
-    span = F.col("_last_idx") - F.col("_first_idx")
-    slope = F.when(span > 0, (F.col("_last") - F.col("_first")) / span).otherwise(F.lit(0.0))
-    trend = F.greatest(F.col("_last") + slope, F.lit(0.0))
-    blended = F.when(
-        F.col("_season").isNotNull(), trend * (1 - season_weight) + F.col("_season") * season_weight
-    ).otherwise(trend)
-    nxt = F.col("_last_idx") + 1
+    k = F.col("year").cast("int") * 4 + F.col("quarter").cast("int") - 1
+    history = F.reverse(F.array_sort(F.collect_list(F.struct(k.alias("k"), "amount"))))
+    g = expenses.groupBy("tax_id").agg(F.count(F.lit(1)).alias("history"), history.alias("filed"))
+    recent = F.transform(F.slice("filed", 1, quarters), lambda x: x["amount"].cast("double"))
+    mean = F.aggregate(recent, F.lit(0.0), lambda a, x: a + x) / F.size(recent)
+    nxt = F.col("filed")[0]["k"] + 1
     return g.select(
         "tax_id",
-        (F.floor(nxt / 4)).cast("smallint").alias("year"),
+        F.floor(nxt / 4).cast("smallint").alias("year"),
         (nxt % 4 + 1).cast("smallint").alias("quarter"),
         "history",
-        F.col("_last").cast(MONEY).alias("last_amount"),
-        F.round(blended, 2).try_cast(MONEY).alias("forecast"),
+        F.col("filed")[0]["amount"].alias("last_amount"),
+        F.round(mean, 2).try_cast(MONEY).alias("forecast"),
+    )
+
+
+def expense_forecast_accuracy(expenses: DataFrame, operators: DataFrame) -> DataFrame:
+    """Mean percentage error of the forecast for each operator's last quarter, per category.
+
+    The last quarter is held out and forecast from the operator's earlier
+    ones; ``baseline_mape`` is the error of repeating the latest earlier
+    amount. Operators with one quarter, or nothing filed in the last, are not
+    scored. Operators without a registered category are a group of their own.
+    """
+    k = period_key(F.col("year"), F.col("quarter"))
+    held = expenses.groupBy("tax_id").agg(F.max(k).alias("held"), F.max_by("amount", k).cast("double").alias("actual"))
+    earlier = expenses.join(held.select("tax_id", "held"), "tax_id").where(k < F.col("held")).select(*expenses.columns)
+    scored = expense_forecast(earlier).join(held.where("actual > 0"), "tax_id")
+
+    def error(guess: str) -> Column:
+        return 100 * F.abs(F.col(guess).cast("double") - F.col("actual")) / F.col("actual")
+
+    return (
+        scored.join(operators.select("tax_id", "category"), "tax_id", "left")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("operators"),
+            F.avg(error("forecast")).alias("mape"),
+            F.avg(error("last_amount")).alias("baseline_mape"),
+        )
+    )
+
+
+def reconcile(ledger: DataFrame, published: DataFrame) -> DataFrame:
+    """Amounts of the ledgers and of the published expenses side by side, per operator and quarter."""
+    key = ["tax_id", "year", "quarter"]
+    both = ledger.select(*key, F.col("amount").alias("ledger_amount")).join(
+        published.select(*key, F.col("amount").alias("published_amount")), key, "full"
+    )
+    status = (
+        F.when(F.col("published_amount").isNull(), "ledger_only")
+        .when(F.col("ledger_amount").isNull(), "published_only")
+        .when(F.col("ledger_amount") == F.col("published_amount"), "equal")
+        .otherwise("different")
+    )
+    return both.select(*key, "ledger_amount", "published_amount", status.alias("status"))
+
+
+def claims_ratio(claims: DataFrame, premiums: DataFrame, categories: DataFrame) -> DataFrame:
+    """Claims as a share of premiums per operator and quarter, beside its category's share.
+
+    Operators lacking either amount in a quarter are left out, also of the
+    category's sums.
+    """
+    key = ["tax_id", "year", "quarter"]
+    both = claims.select(*key, F.col("amount").alias("claims")).join(
+        premiums.select(*key, F.col("amount").alias("premiums")), key
+    )
+    peers = Window.partitionBy("category", "year", "quarter")
+
+    def share(part: Column, whole: Column) -> Column:
+        return part.cast("double") / whole.cast("double")
+
+    return both.join(categories.select("tax_id", "category"), "tax_id", "left").select(
+        *key,
+        "category",
+        "claims",
+        "premiums",
+        share(F.col("claims"), F.col("premiums")).alias("ratio"),
+        share(F.sum("claims").over(peers), F.sum("premiums").over(peers)).alias("category_ratio"),
     )
 
 

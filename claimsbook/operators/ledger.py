@@ -17,6 +17,7 @@ from claimsbook.functions.text import clean_reg_id, strip_ws
 from claimsbook.operators.firstrow import first_per_key
 
 CLAIMS_ACCOUNT = "41"
+PREMIUMS_ACCOUNT = "31"
 NEWEST_PERIODS = 3
 EXPENSE_COLUMNS = ("tax_id", "legal_name", "quarter", "year", "amount")
 RECORD_KEY = ("archive", "member", "line_no")
@@ -52,7 +53,8 @@ def ledger_scan(ledger_rows: DataFrame) -> DataFrame:
         parse_money(F.col("vl_saldo_inicial")).alias("opening"),
         parse_money(F.col("vl_saldo_final")).alias("closing"),
     )
-    return typed.dropDuplicates(list(RECORD_KEY))
+    # Over all columns, this is a hash aggregate; by the key alone, it would sort.
+    return typed.distinct()
 
 
 def claims_lines(ledger_rows: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:

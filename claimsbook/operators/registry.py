@@ -176,3 +176,36 @@ def shared_registrations(operators: DataFrame) -> DataFrame:
         .agg(F.count_distinct("tax_id").alias("tax_ids"))
         .filter(F.col("tax_ids") > 1)
     )
+
+
+def registry_churn(snapshots: DataFrame) -> DataFrame:
+    """Registrations added, removed or changed from one registry snapshot to the next.
+
+    Every snapshot is a complete registry; a registration's first line in it
+    counts. Snapshots are few, so their order is a small table.
+    """
+    record = F.struct(
+        pad_tax_id(F.col("cnpj")).alias("tax_id"),
+        clean_text(F.col("razao_social")).alias("legal_name"),
+        clean_text(F.col("modalidade")).alias("category"),
+        clean_text(F.col("uf")).alias("state"),
+    )
+    lines = snapshots.select("snapshot_at", "src_line", clean_text(F.col("registro_ans")).alias("reg_id"), record.alias("record"))
+    held = first_per_key(lines.where("reg_id IS NOT NULL"), ["snapshot_at", "reg_id"], ["src_line"]).drop("src_line")
+    in_order = Window.orderBy("snapshot_at")
+    times = snapshots.select("snapshot_at").distinct().select(
+        "snapshot_at", F.lag("snapshot_at").over(in_order).alias("before"), F.lead("snapshot_at").over(in_order).alias("after")
+    )
+    timed = held.join(times, "snapshot_at")
+    later = timed.where("before IS NOT NULL").select("snapshot_at", "reg_id", F.col("record").alias("new"))
+    earlier = timed.where("after IS NOT NULL").select(F.col("after").alias("snapshot_at"), "reg_id", F.col("record").alias("old"))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    )
+    return (
+        later.join(earlier, ["snapshot_at", "reg_id"], "full")
+        .select("snapshot_at", "reg_id", change.alias("change"))
+        .where("change IS NOT NULL")
+    )

@@ -96,6 +96,12 @@ def expense_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.expense_forecast(expenses(spark, tables_dir))
 
 
+def expense_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the forecast on each operator's held-out last quarter, per category."""
+    ops = registry.clean_registry(read_table(spark, tables_dir, "registry_rows"))
+    return analytics.expense_forecast_accuracy(expenses(spark, tables_dir), ops)
+
+
 def operator_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each operator's share of its state's claims expense per quarter."""
     ops = registry.clean_registry(read_table(spark, tables_dir, "registry_rows"))
@@ -202,6 +208,19 @@ FROM c GROUP BY tax_id, year, quarter HAVING count(*) > 1"""
 
 CLEAN_EXPENSES_QUERY_SQL = CLEAN_EXPENSES_SQL
 
+EXPENSE_FORECAST_ACCURACY_SQL = f"""{_E},
+r AS (SELECT *, row_number() OVER (PARTITION BY tax_id ORDER BY year DESC, quarter DESC) AS age FROM e),
+h AS (
+  SELECT tax_id, CAST(max(amount) FILTER (WHERE age = 1) AS DOUBLE) AS actual,
+         CAST(max(amount) FILTER (WHERE age = 2) AS DOUBLE) AS latest,
+         round(avg(CAST(amount AS DOUBLE)) FILTER (WHERE age IN (2, 3)), 2) AS forecast
+  FROM r GROUP BY tax_id
+)
+SELECT o.category, CAST(count(*) AS BIGINT) AS operators, avg(100 * abs(forecast - actual) / actual) AS mape,
+       avg(100 * abs(latest - actual) / actual) AS baseline_mape
+FROM h LEFT JOIN ({CLEAN_REGISTRY_SQL}) o ON h.tax_id = o.tax_id
+WHERE actual > 0 AND latest IS NOT NULL GROUP BY o.category"""
+
 OPERATOR_SHARE_BY_STATE_SQL = f"""{_E},
 o AS ({CLEAN_REGISTRY_SQL}),
 r AS (SELECT e.*, o.state FROM e LEFT JOIN o ON e.tax_id = o.tax_id),

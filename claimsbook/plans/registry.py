@@ -50,8 +50,29 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def registry_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations added, removed and changed between consecutive registry snapshots."""
+    return registry.registry_churn(read_table(spark, tables_dir, "registry_snapshots"))
+
+
 # Reference SQL over the raw tables, stating what each query returns.
 
+REGISTRY_CHURN_SQL = f"""WITH t AS (
+  SELECT snapshot_at, lag(snapshot_at) OVER (ORDER BY snapshot_at) AS before
+  FROM (SELECT DISTINCT snapshot_at FROM registry_snapshots) d
+), r AS (
+  SELECT snapshot_at, src_line, {clean('registro_ans')} AS reg_id,
+         concat_ws('|', coalesce({pad_id('cnpj')}, '-'), coalesce({clean('razao_social')}, chr(1)),
+                   coalesce({clean('modalidade')}, chr(1)), coalesce({clean('uf')}, chr(1))) AS record
+  FROM registry_snapshots
+), f AS (
+  SELECT snapshot_at, reg_id, arg_min(record, src_line) AS record FROM r WHERE reg_id IS NOT NULL GROUP BY ALL
+), n AS (SELECT f.*, t.before FROM f JOIN t USING (snapshot_at) WHERE t.before IS NOT NULL),
+o AS (SELECT t.snapshot_at, f.reg_id, f.record FROM f JOIN t ON f.snapshot_at = t.before)
+SELECT snapshot_at, reg_id,
+       CASE WHEN o.record IS NULL THEN 'added' WHEN n.record IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM n FULL JOIN o USING (snapshot_at, reg_id) WHERE n.record IS DISTINCT FROM o.record"""
+
 REGISTRY_SCAN_SQL = f"""SELECT src_line, {clean('registro_ans')} AS reg_id, {clean('cnpj')} AS tax_id,
        {clean('razao_social')} AS legal_name, {clean('modalidade')} AS category, {clean('uf')} AS state,
        {clean('data_registro_ans')} AS registered_on

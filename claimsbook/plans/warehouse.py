@@ -107,7 +107,10 @@ def operator_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Publish the consolidated expenses and the summary as ';' CSV with gzip copies."""
-    rows = consolidated(spark, tables_dir)
+    # Stored once: the CSV, its gzip copy and the returned lines all read it.
+    path = scratch_path(spark, "consolidated")
+    consolidated(spark, tables_dir).write.parquet(path)
+    rows = spark.read.parquet(path)
     csv_export.export(rows, csv_export.EXPENSES_CSV, f"{out_dir.rstrip('/')}/consolidado_despesas.csv")
     csv_export.export(
         loaded_summary(spark, tables_dir), csv_export.SUMMARY_CSV, f"{out_dir.rstrip('/')}/despesas_agregadas.csv"

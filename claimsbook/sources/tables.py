@@ -13,6 +13,7 @@ RAW_TABLES = (
     "ledger_rows",
     "registry_rows",
     "registry_updates",
+    "registry_snapshots",
     "expense_filings",
     "archive_blobs",
     "api_requests",

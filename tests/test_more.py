@@ -104,7 +104,7 @@ def test_restatement_changes_brute_force(spark, sf001):
     assert got == want and got
 
 
-def test_forecast_follows_trend_and_season(spark):
+def test_forecast_is_mean_of_last_two_quarters(spark):
     # Quarterly histories made up for the test: a flat one, a straight line and a single quarter.
     rows = [("A", 2024, q, Decimal("100.00")) for q in (1, 2, 3, 4)]
     rows += [("B", 2024, q, Decimal(100 * q)) for q in (1, 2, 3, 4)]
@@ -115,22 +115,13 @@ def test_forecast_follows_trend_and_season(spark):
     )
     got = {r["tax_id"]: (r["year"], r["quarter"], r["forecast"]) for r in analytics.expense_forecast(e).collect()}
     assert got["A"] == (2025, 1, Decimal("100.00"))
-    # Trend 500 blended half and half with the same quarter a year before (100).
-    assert got["B"] == (2025, 1, Decimal("300.00"))
+    assert got["B"] == (2025, 1, Decimal("350.00"))
     assert got["C"] == (2025, 2, Decimal("50.00"))
 
 
-def test_forecast_held_out_quarter(spark, sf001):
-    e = expenses.expenses(spark, sf001)
-    k = F.col("year") * 4 + F.col("quarter")
-    last = e.groupBy("tax_id").agg(F.max(k).alias("_k"))
-    held = e.join(last, "tax_id").filter(k == F.col("_k")).select("tax_id", F.col("amount").alias("actual"))
-    history = e.join(last, "tax_id").filter(k < F.col("_k")).drop("_k")
-    fc = analytics.expense_forecast(history).join(held, "tax_id")
-    errors = [abs(float(r["forecast"]) - float(r["actual"])) / float(r["actual"])
-              for r in fc.collect() if r["actual"] and r["actual"] > 0]
-    errors.sort()
-    assert errors and errors[len(errors) // 2] < 1.0
+def test_forecast_beats_repeating_the_last_amount(spark, sf001):
+    rows = expenses.expense_forecast_accuracy(spark, sf001).collect()
+    assert sum(r["operators"] * r["mape"] for r in rows) < sum(r["operators"] * r["baseline_mape"] for r in rows)
 
 
 def test_amount_parsing_in_claims_lines(spark):
