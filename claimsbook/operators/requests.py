@@ -3,9 +3,9 @@
 The request log holds listing, detail, history, statistics and search
 requests. Each endpoint becomes one join of the requests against the
 published tables, so a day of traffic is answered by a few shuffles rather
-than one query per request. One tax id draws a large share of lookups; the
-joins are many-to-one onto per-operator tables, and adaptive execution
-splits the hot partition.
+than one query per request. One tax id draws a large share of lookups, and
+many searches ask for the same term, so requests are spread over a fixed
+number of parts, each of which meets its own copy of the rows they ask for.
 """
 
 from __future__ import annotations
@@ -39,6 +39,17 @@ def asked_tax_id(requests: DataFrame) -> DataFrame:
     return requests.withColumn("asked", pad_tax_id(F.col("cnpj")))
 
 
+# Parts that the requests for one operator or term are spread over.
+PARTS = 16
+
+
+def _answered(requests: DataFrame, answers: DataFrame, key: list[str]) -> DataFrame:
+    """Join requests to the rows they ask for, with the requests of one key spread over several tasks."""
+    part = F.pmod(F.xxhash64("request_id"), F.lit(PARTS)).cast("int")
+    copies = answers.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return requests.withColumn("_part", part).join(copies, [*key, "_part"], "inner").drop("_part")
+
+
 def _paging_value(c, default: int):
     s = strip_ws(c)
     return F.when(c.isNull(), F.lit(default)).when(s.rlike(_INTEGER), s.try_cast("int"))
@@ -86,7 +97,7 @@ def operator_history(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     reqs = asked_tax_id(_requests(requests, "expenses")).filter(F.col("asked").isNotNull())
     seq = F.row_number().over(Window.partitionBy("tax_id").orderBy("year", "quarter")).cast("int")
     hist = expenses.select("tax_id", "year", "quarter", "amount").withColumn("seq", seq)
-    joined = reqs.select("request_id", F.col("asked").alias("tax_id")).join(hist, "tax_id", "inner")
+    joined = _answered(reqs.select("request_id", F.col("asked").alias("tax_id")), hist, ["tax_id"])
     return joined.select("request_id", "seq", "year", "quarter", "amount")
 
 
@@ -110,7 +121,7 @@ def operator_detail(requests: DataFrame, operators: DataFrame, expenses: DataFra
     )
     cand = first_per_key(reg.unionByName(exp), ["tax_id"], ["_pri"]).drop("_pri")
     reqs = asked_tax_id(_requests(requests, "detail")).filter(F.col("asked").isNotNull())
-    joined = reqs.select("request_id", F.col("asked").alias("tax_id")).join(cand, "tax_id", "inner")
+    joined = _answered(reqs.select("request_id", F.col("asked").alias("tax_id")), cand, ["tax_id"])
     return joined.select("request_id", "tax_id", "reg_id", "legal_name", "category", "state", "source")
 
 
@@ -133,10 +144,11 @@ def search_operators(requests: DataFrame, totals: DataFrame) -> DataFrame:
     """Each search request with the operators whose name or tax id matches its term.
 
     A candidate matches when its lower-cased name contains the lower-cased
-    term, or the term has digits and the tax id contains them. Instead of
-    testing every request against every operator, both sides are keyed by
-    short grams: a request looks up the operators holding its term's leading
-    gram and only those are tested. A blank term matches every operator.
+    term, or the term has digits and the tax id contains them. Every distinct
+    term is matched once. Instead of testing it against every operator, both
+    sides are keyed by short grams: a term looks up the operators holding its
+    leading gram and only those are tested. A blank term matches every
+    operator, part by part.
     """
     reqs = _requests(requests, "search").select(
         "request_id", F.coalesce(strip_ws(F.col("term")), F.lit("")).alias("term")
@@ -148,32 +160,30 @@ def search_operators(requests: DataFrame, totals: DataFrame) -> DataFrame:
         return F.transform(grams, lambda g: F.struct(F.lit(kind).alias("kind"), g.alias("gram")))
 
     # One pass over the operators emits every (kind, gram) key of each one.
+    part = F.pmod(F.xxhash64("tax_id"), F.lit(PARTS)).cast("string")
     key_list = F.concat(
         F.coalesce(tagged("name", _grams(F.col("name"), GRAM)), F.array()),
         tagged("id", _grams(F.col("tax_id"), GRAM)),
-        F.array(F.struct(F.lit("all").alias("kind"), F.lit("").alias("gram"))),
+        tagged("all", F.array(part)),
     )
     keys = cand.select("tax_id", "name", F.inline(key_list))
-    # Each request probes with its term's leading gram, its digits' leading
-    # gram, or, when blank, the key every operator holds.
-    probe_list = F.filter(
-        F.array(
-            F.struct(F.lit("name").alias("kind"), F.substring("t", 1, GRAM).alias("gram")),
-            F.struct(F.lit("id").alias("kind"), F.substring("d", 1, GRAM).alias("gram")),
-            F.struct(F.lit("all").alias("kind"), F.lit("").alias("gram")),
-        ),
-        lambda p: F.when(p["kind"] == "name", F.length("t") > 0)
-        .when(p["kind"] == "id", F.length("d") > 0)
-        .otherwise(F.length("t") == 0),
+    # Each term probes with its leading gram, its digits' leading gram, or,
+    # when blank, the keys of all parts.
+    all_parts = F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<string>")
+    probe_list = F.concat(
+        tagged("name", F.filter(F.array(F.substring("t", 1, GRAM)), lambda g: F.length(g) > 0)),
+        tagged("id", F.filter(F.array(F.substring("d", 1, GRAM)), lambda g: F.length(g) > 0)),
+        tagged("all", F.filter(all_parts, lambda g: F.length("t") == 0)),
     )
-    probes = reqs.select("request_id", "t", "d", F.inline(probe_list))
+    probes = reqs.select("t", "d").distinct().select("t", "d", F.inline(probe_list))
     joined = probes.join(keys, ["kind", "gram"], "inner")
     hit = (
         (F.col("kind") == "all")
         | ((F.col("kind") == "name") & F.coalesce(F.col("name").contains(F.col("t")), F.lit(False)))
         | ((F.col("kind") == "id") & F.col("tax_id").contains(F.col("d")))
     )
-    return joined.filter(hit).select("request_id", "tax_id").distinct()
+    matches = joined.filter(hit).select("t", "d", "tax_id").distinct()
+    return _answered(reqs, matches, ["t", "d"]).select("request_id", "tax_id").distinct()
 
 
 def request_lookup_top(requests: DataFrame, expenses: DataFrame, n: int = 10) -> DataFrame:

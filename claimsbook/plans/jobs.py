@@ -34,13 +34,15 @@ def _stored_expenses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_expenses(df: DataFrame, out_dir: str) -> str:
-    """Write expenses partitioned by period; fails when nothing usable was found."""
-    obs = Observation("expenses")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    path = warehouse.table_path(out_dir, warehouse.EXPENSES)
-    warehouse.replace_table(counted, path, PERIOD_PARTITIONS)
-    if int(obs.get["rows"]) == 0:
+    """Write expenses partitioned by period; fails, leaving the table as it was, when nothing usable was found."""
+    spark = df.sparkSession
+    staged = scratch_path(spark, "expenses")
+    df.write.parquet(staged)
+    found = spark.read.parquet(staged)
+    if found.isEmpty():
         raise ValueError("no usable claims record found in the newest archives")
+    path = warehouse.table_path(out_dir, warehouse.EXPENSES)
+    warehouse.replace_table(found, path, PERIOD_PARTITIONS)
     return path
 
 

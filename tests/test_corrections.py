@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsbook.functions.numbers import parse_money, parse_whole
+from claimsbook.operators import requests
 from claimsbook.operators.identity import identity_components
 from claimsbook.plans import archives, streams
+from claimsbook.plans import jobs as stage_jobs
 from claimsbook.streaming import jobs
 
 
@@ -86,3 +88,36 @@ def test_replayed_ledger_batch_completes_the_other_output(spark, data_root, scra
     jobs.ledger_merge(spark, f"{scratch}/new", f"{scratch}/a_bad")(batch, 0)
     for path, n in (("a", rows), ("new", rows), ("a_bad", bad), ("new_bad", bad)):
         assert spark.read.parquet(f"{scratch}/{path}").count() == n
+
+
+def test_requests_for_one_operator_meet_in_several_tasks(spark):
+    """Half of a made-up log asks for one operator; its rows are joined in more than one task."""
+    asked = [(k, "detail", "1" if k % 2 else str(k)) for k in range(2000)]
+    log = spark.createDataFrame(asked, "request_id long, endpoint string, cnpj string")
+    operators = spark.createDataFrame(
+        [(f"{k:014}", str(k), f"operator {k}", "c", "SP") for k in range(2000)],
+        "tax_id string, reg_id string, legal_name string, category string, state string",
+    )
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        got = requests.operator_detail(log, operators, operators.select("tax_id", "legal_name"))
+        rows = got.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r["request_id"], r["tax_id"]) for r in rows) == [(k, f"{int(t):014}") for k, _, t in asked]
+    hot = [r["task"] for r in rows if r["tax_id"] == f"{1:014}"]
+    assert len(hot) == 1000 and max(map(hot.count, set(hot))) < 600
+
+
+def test_failed_consolidation_keeps_the_stored_table(spark, scratch):
+    rows = spark.createDataFrame(
+        [("1", "a", 1, 2025, 1.0)], "tax_id string, legal_name string, quarter smallint, year smallint, amount double"
+    )
+    path = stage_jobs._write_expenses(rows, scratch)
+    with pytest.raises(ValueError, match="no usable claims record"):
+        stage_jobs._write_expenses(rows.where("false"), scratch)
+    assert spark.read.parquet(path).count() == 1
