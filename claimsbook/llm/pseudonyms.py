@@ -22,8 +22,18 @@ ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-FOUND = "|".join((EMAIL, CREDENTIAL, ACCESS_KEY, PHONE, ADDRESS, DATE, CARD))
+# Neighbouring groups of digits, up to the next value of another kind. Cards are looked for among them.
+NUMBERS = (
+    r"(?<![\w-])(?=\d(?:[ -]?\d){12})\d++(?!\w|-(?!\d))"
+    rf"(?:[ -](?!{PHONE}|{ADDRESS}|{DATE})\d++(?!\w|-(?!\d)))*+"
+)
+FOUND = "|".join((EMAIL, CREDENTIAL, ACCESS_KEY, PHONE, ADDRESS, DATE, NUMBERS))
+# How cards are written: unbroken, or in the groups printed on them with one repeated separator.
+CARD = (
+    r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}"
+    r"|\d{4}([ -])(?:\d{6}\3\d{4,5}|\d{5}\3\d{6}|\d{4}\3\d{5}|\d{3}\3\d{3}\3\d{3})|\d{6}[ -]\d{13})$"
+)
+MOST_GROUPS = 5
 
 # Dates are permuted within one 400-year cycle of the calendar: 146,097 days,
 # which are 233 * 627.
@@ -96,6 +106,48 @@ def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def is_card(text: Column) -> Column:
+    """Whether 13 to 19 digits, however grouped, have a right check digit."""
+    digits = digits_of(text)
+    return F.length(digits).between(13, 19) & (F.pmod(luhn_sum(digits, 1), F.lit(10)) == 0)
+
+
+def part(text: Column, personal: bool) -> Column:
+    return F.struct(text.alias("text"), F.lit(personal).alias("personal"))
+
+
+def split_cards(numbers: Column) -> Column:
+    """Cut neighbouring groups of digits into cards, which are ``personal``, and what lies between them.
+
+    A number before or after a card is not part of it. Groups that hold no card
+    as cards are written are one card if their digits are valid together.
+    """
+    groups = F.regexp_extract_all(numbers, F.lit(r"\d+[ -]?"), F.lit(0))
+
+    def joined(i: Column, n: Column) -> Column:
+        return F.array_join(F.slice(groups, i + 1, n), "")
+
+    def groups_of_card(_: Column, i: Column) -> Column:
+        """How many groups the longest card from group ``i`` on has; 0 without one."""
+        sizes = F.sequence(F.least(F.lit(MOST_GROUPS), F.size(groups) - i), F.lit(1), F.lit(-1))
+        texts = F.transform(sizes, lambda n: F.struct(n.alias("n"), F.regexp_replace(joined(i, n), "[ -]$", "").alias("text")))
+        fits = F.filter(texts, lambda t: F.when(t["text"].rlike(CARD), is_card(t["text"])).otherwise(False))
+        return F.struct(i.alias("i"), F.coalesce(F.get(fits, F.lit(0))["n"], F.lit(0)).alias("n"))
+
+    def add(done: Column, at: Column) -> Column:
+        text = joined(at["i"], F.greatest(at["n"], F.lit(1)))
+        card = F.array(part(F.regexp_extract(text, r"^(.*\d)", 1), True), part(F.regexp_extract(text, "[ -]?$", 0), False))
+        parts = F.concat(done["parts"], F.when(at["n"] > 0, card).otherwise(F.array(part(text, False))))
+        return F.when(at["i"] < done["next"], done).otherwise(
+            F.struct(parts.alias("parts"), (at["i"] + F.greatest(at["n"], F.lit(1))).alias("next"))
+        )
+
+    none = F.struct(F.filter(F.array(part(F.lit(""), False)), lambda p: F.lit(False)).alias("parts"), F.lit(0).alias("next"))
+    parts = F.aggregate(F.transform(groups, groups_of_card), none, add, lambda s: s["parts"])
+    whole = ~F.exists(parts, lambda p: p["personal"]) & is_card(numbers)
+    return F.when(whole, F.array(part(numbers, True))).otherwise(parts)
+
+
 def move_card(card: Column, key: str) -> Column:
     """Permute all digits but the first, and set the last one so that the number stays valid."""
     head, body = F.substring(card, 1, 1), card.substr(F.lit(2), F.length(card) - 2)
@@ -141,10 +193,7 @@ def pseudonym(value: Column, key: str) -> Column:
                 value.substr(F.lit(1), F.length(value) - 7), permute_characters(value.substr(F.length(value) - 6, F.lit(7)), key)
             ),
         ),
-        (
-            value.rlike(f"^{CARD}$"),
-            lambda: F.when(F.pmod(luhn_sum(digits_of(value), 1), F.lit(10)) == 0, move_card(value, key)).otherwise(value),
-        ),
+        (value.rlike(f"^{NUMBERS}$"), lambda: move_card(value, key)),
     ]
     out = F.when(rules[0][0], rules[0][1]())
     for test, move in rules[1:]:
@@ -164,11 +213,14 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     text = F.col(text_col)
     # Split and matches alternate, so zipping them rebuilds the text.
     found = F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)))
+    found = F.transform(found, lambda v: F.when(v.rlike(f"^{NUMBERS}$"), split_cards(v)).otherwise(F.array(part(v, True))))
     marked = docs.select(F.col(id_col), text.alias("text"), found.alias("found"))
-    new = F.transform("found", lambda v: pseudonym(v, key))
-    changed = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x))
+    new = F.transform(
+        "found", lambda v: F.transform(v, lambda p: F.when(p["personal"], pseudonym(p["text"], key)).otherwise(p["text"]))
+    )
+    changed = F.size(F.filter(F.zip_with(F.flatten("found"), F.flatten("new"), lambda a, b: a["text"] != b), lambda x: x))
     rebuilt = F.array_join(
-        F.zip_with(F.split("text", FOUND, -1), "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
+        F.zip_with(F.split("text", FOUND, -1), "new", lambda a, b: F.concat(a, F.coalesce(F.array_join(b, ""), F.lit("")))), ""
     )
     some = F.size("found") > 0
     return marked.select(id_col, "text", "found", F.when(some, new).alias("new")).select(
