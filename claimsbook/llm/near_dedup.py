@@ -10,6 +10,7 @@ the links found join documents into components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,9 +22,10 @@ from claimsbook.llm.workers import map_arrow, sorted_runs, text_bytes
 from claimsbook.operators.components import connected_components
 from claimsbook.session import scratch_path
 
-# 36 bands of 7 samples miss one link in a million at a similarity of 0.85.
-BANDS, ROWS = 36, 7
-SAMPLES = BANDS * ROWS
+# Bands miss at most about this share of the links right at the threshold.
+MISSED = 1e-6
+# Longer bands give fewer false candidates but take more samples; this bounds them.
+MOST_SAMPLES = 288
 SKETCH_BITS = 1024
 # The sketch's estimate varies by about 0.025; candidates this far below the
 # threshold are still compared in full.
@@ -31,8 +33,22 @@ MARGIN = 0.12
 # Members of one band bucket that are compared within one task; larger buckets
 # are compared block by block.
 BLOCK = 256
-# Fixed draws for the sampling functions.
-FACTOR, SHIFT = np.random.default_rng(7).integers(0, 1 << 32, (2, SAMPLES), np.uint32) | np.uint32(1)
+
+
+def banding(threshold: float) -> tuple[int, int]:
+    """Number of bands and samples in each, the longest bands that find links at ``threshold``."""
+    best = None
+    for rows in range(1, 9):
+        passed = 1 - min(threshold, 0.999) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log(passed))
+        if best is None or bands * rows <= MOST_SAMPLES:
+            best = bands, rows
+    return best
+
+
+def sampling(samples: int) -> np.ndarray:
+    """Fixed draws for the sampling functions: a factor and a shift for each."""
+    return np.random.default_rng(7).integers(0, 1 << 32, (2, samples), np.uint32) | np.uint32(1)
 
 
 def shingle_set(text: bytes, words_per_shingle: int) -> np.ndarray:
@@ -51,13 +67,14 @@ def shingle_set(text: bytes, words_per_shingle: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(31)))
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
+def min_hashes(shingles: np.ndarray, functions: np.ndarray) -> np.ndarray:
     """The least value of each of the sampling functions over the set."""
     low, high = shingles.astype(np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
+    factor, shift = functions
+    least = np.full(len(factor), 0xFFFFFFFF, np.uint32)
     for at in range(0, len(shingles), 256):
         # Two multiplied halves: one alone would tie the functions' orders together.
-        values = low[at : at + 256, None] * FACTOR + (high[at : at + 256, None] ^ SHIFT) * FACTOR[::-1]
+        values = low[at : at + 256, None] * factor + (high[at : at + 256, None] ^ shift) * factor[::-1]
         np.minimum(least, values.min(axis=0), out=least)
     return least
 
@@ -69,14 +86,16 @@ def odd_sketch(samples: np.ndarray) -> bytes:
     return np.packbits(flips & 1).tobytes()
 
 
-def estimated_similarity(different_bits: np.ndarray) -> np.ndarray:
-    """Jaccard similarity from the number of bits in which two odd sketches differ."""
+def estimated_similarity(different_bits: np.ndarray, samples: int) -> np.ndarray:
+    """Jaccard similarity from the number of bits in which two odd sketches of so many samples differ."""
     rest = np.maximum(1 - 2 * different_bits / SKETCH_BITS, 1e-9)
-    return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(rest)
+    return 1 + SKETCH_BITS / (4 * samples) * np.log(rest)
 
 
-def signatures(docs: DataFrame, words_per_shingle: int) -> DataFrame:
+def signatures(docs: DataFrame, words_per_shingle: int, threshold: float) -> DataFrame:
     """Per document: id, n_shingles, a digest of its set (null if empty), its bands and its odd sketch."""
+    bands, length = banding(threshold)
+    functions = sampling(bands * length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
@@ -88,18 +107,18 @@ def signatures(docs: DataFrame, words_per_shingle: int) -> DataFrame:
                 if not len(shingles):
                     rows.append((0, None, None, None))
                     continue
-                samples = min_hashes(shingles)
-                mixed = np.arange(BANDS, dtype=np.uint32)
-                for k in range(ROWS):
-                    mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA6B) + samples[k::ROWS]
+                samples = min_hashes(shingles, functions)
+                mixed = np.arange(bands, dtype=np.uint32)
+                for k in range(length):
+                    mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA6B) + samples[k::length]
                 rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()), mixed.tobytes(), odd_sketch(samples)))
-            sizes, digests, bands, sketches = zip(*rows)
+            sizes, digests, banded, sketches = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.array(bands, pa.binary()),
+                    pa.array(banded, pa.binary()),
                     pa.array(sketches, pa.binary()),
                 ],
                 names=["id", "n_shingles", "digest", "bands", "sketch"],
@@ -155,6 +174,7 @@ def candidates(signed: DataFrame, threshold: float) -> DataFrame:
 
     Not every such pair is returned, but enough to connect all of them.
     """
+    samples = math.prod(banding(threshold))
     value = F.split(F.regexp_replace(F.hex("bands"), "(.{8})(?=.)", "$1 "), " ")
     keys = signed.select("id", F.posexplode(value).alias("band", "value"))
     dealt = in_blocks(keys.select("id", "band", F.xxhash64("band", "value").alias("group")))
@@ -168,7 +188,7 @@ def candidates(signed: DataFrame, threshold: float) -> DataFrame:
 
             def close(i: int, j: np.ndarray) -> np.ndarray:
                 near = np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j]) - 1e-9
-                near &= estimated_similarity(np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1)) >= threshold - MARGIN
+                near &= estimated_similarity(np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1), samples) >= threshold - MARGIN
                 # A pair that shares several bands counts in the first.
                 return near & ((bands[i] == bands[j]).argmax(axis=1) == r["band"][i])
 
@@ -259,7 +279,7 @@ def group_near_copies(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     path = scratch_path(spark, "signatures")
-    signatures(docs, words_per_shingle).write.parquet(path)
+    signatures(docs, words_per_shingle, percent / 100).write.parquet(path)
     signed = spark.read.parquet(path)
 
     # Equal sets are one class, which its smallest id stands for. A class may

@@ -18,6 +18,8 @@ from claimsbook.sources.tables import read_table
 
 # A text with a smaller share of its n-grams in any known language is in none.
 LEAST_LANGUAGE_SCORE = 0.3
+# Texts that share at least this many per cent of their shingles are near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = near_dedup.group_near_copies(docs)
+    groups = near_dedup.group_near_copies(docs, NEAR_COPY_PERCENT)
     return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

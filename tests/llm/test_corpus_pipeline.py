@@ -16,7 +16,7 @@ def test_stages_on_whole_table(spark, sf001, scratch):
         if k < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
     assert sizes[0] >= 0.97 * before
-    assert group_near_copies(spark.read.parquet(f"{scratch}/1")).where("NOT kept").count() == 0
+    assert group_near_copies(spark.read.parquet(f"{scratch}/1"), 80).where("NOT kept").count() == 0
     items = [normalised(r.text) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()]
     texts = [normalised(r.text) for r in spark.read.parquet(f"{scratch}/2").collect()]
     assert not any(i in t for t in texts for i in items)
@@ -26,6 +26,14 @@ def test_stages_on_whole_table(spark, sf001, scratch):
     assert [r.doc_id for r in docs.orderBy("start").collect()] == mixed
 
 
+def test_near_copies_at_four_fifths_go(spark, sf001):
+    words = [f"w{k}" for k in range(200)]
+    # Each changed word changes five shingles: 4 leave 176 of 216 in common, and 6 leave 166 of 226.
+    texts = [" ".join(f"{prefix}{w}" if k % 30 == 9 and k < 30 * n else w for k, w in enumerate(words)) for n, prefix in ((0, ""), (4, "x"), (6, "y"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, docs, sf001).collect()) == [0, 2]
+
+
 def test_odd_rows_through_all_stages(spark, sf001):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "the one and only text here " * 9, "en", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from claimsbook.llm.near_dedup import group_near_copies
+from claimsbook.llm.near_dedup import banding, group_near_copies
 
 
 def brute_force(rows):
@@ -64,5 +64,12 @@ def test_buckets_of_several_blocks(spark, monkeypatch):
     assert got == {i: c for i, (_, c, _) in brute_force(rows).items()}
 
 
+def test_bands_find_links_at_the_threshold():
+    assert banding(0.85) == (36, 7)
+    for percent in range(30, 100):
+        bands, rows = banding(percent / 100)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1e-6
+
+
 def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
