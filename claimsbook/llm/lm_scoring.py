@@ -3,11 +3,12 @@
 Counts of word pairs are quantised on a logarithmic scale, and a pair of level
 n is put into the filter n times, once per level. A count is read back by
 asking for level 1, 2, ... until the answer is no. The filter goes to every
-worker; pairs that it does not hold back off to smoothed word frequencies.
+worker. A pair's probability is its discounted share of the first word's
+occurrences, and what the discount leaves over goes to smoothed word frequencies.
 
 Only words and pairs above a fixed share of all tokens are sent to workers, so
 what is sent is bounded by that share, however large the corpus. The exact
-counts of all other words stay in a table and are joined to the texts.
+counts of all other words and pairs stay in tables and are joined to the texts.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from claimsbook.session import scratch_path
 # At most this many words and pairs can reach their share of all tokens.
 MOST_WORDS, MOST_PAIRS = 2_000_000, 8_000_000
 STEP = 2**0.5  # ratio of neighbouring count levels
-PROBES = 4
-BITS_PER_ENTRY = 12
+PROBES = 6
+BITS_PER_ENTRY = 24
 DISCOUNT = 0.75
 TEXTS_AT_ONCE = 500
+WORD, PAIR = -1.0, 0.0  # kinds of names to look up
 END = b" "  # stands for the end of a text; no word holds a space
 
 
@@ -40,6 +42,14 @@ def word_names(text: bytes) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_64_digest, [*text.lower().split(), END])), "<i8")
 
 
+def pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Names of pairs of word names, all below 0."""
+    mixed = first.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + second.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ (mixed >> np.uint64(31))) | np.uint64(1 << 63)).astype(np.int64)
+
+
 def counted(names: Iterator[np.ndarray], column: str) -> Iterator[pa.RecordBatch]:
     """Distinct names with their counts, flushed in parts of bounded size."""
 
@@ -66,7 +76,7 @@ class PairModel:
     counts: np.ndarray
     tokens: int
     distinct: int
-    scale: np.ndarray  # of the pairs' estimates after each word
+    successors: np.ndarray  # how many different words follow each word
     backoff: np.ndarray  # log10 weight of word frequencies after each word
     bits: np.ndarray
     least: float  # smallest pair count held
@@ -105,33 +115,46 @@ class PairModel:
         low = np.maximum(self.least, np.ceil(self.least * STEP ** (levels - 1.0) - 1e-9))
         return np.sqrt(low * np.maximum(low, np.ceil(self.least * STEP**levels - 1e-9) - 1)) - DISCOUNT
 
-    def score(self, names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For texts laid end to end: frequent words in each, their log10 word and model probabilities,
-        and which words are frequent.
+    def score(self, names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For texts laid end to end: frequent words in each, and their log10 word and model probabilities.
 
-        The model's sums include the back-off weights of the other words.
+        Then what is left to look up: the text, the name and the kind of each
+        word and pair that is not held. The kind is WORD, PAIR, or for pairs of
+        frequent words the count that the word frequency is worth.
         """
         at = np.searchsorted(self.words, names)
         held = self.words[np.minimum(at, len(self.words) - 1)] == names if len(self.words) else np.zeros(len(names), bool)
         base = np.zeros(len(names))
         base[held] = self.frequency(self.counts[at[held]])
-        before = np.concatenate([at[-1:], at[:-1]])  # a text starts where another has ended
-        after_held = np.concatenate([held[-1:], held[:-1]])
+        last = np.append(starts[1:], len(names)) - 1
+        previous = np.arange(len(names)) - 1
+        previous[starts] = last  # a text starts where it ends
         model = base.copy()
-        model[after_held] += self.backoff[before[after_held]]
-        both = np.flatnonzero(held & after_held)
-        levels = self.levels(before[both] << 32 | at[both])
-        both, levels = both[levels > 0], levels[levels > 0]
-        model[both] = np.log10(self.estimate(levels) * self.scale[before[both]] / self.counts[before[both]])
+        model[held] += self.backoff[at[held]]
+        both = np.flatnonzero(held & held[previous])
+        first, second = at[previous[both]], at[both]
+        worth = DISCOUNT * self.successors[first] * 10 ** base[both]
+        pairs = first << 32 | second
+        levels = self.levels(pairs)
+        found = levels > 0
+        model[both[found]] += np.log10(1 + self.estimate(levels[found]) / worth[found])
+        # A filter of all pairs of frequent words leaves none of them to look up.
+        rest = ~found & (self.least > 1)
+        words, mixed = np.flatnonzero(~held), np.flatnonzero(~(held & held[previous]))
+        text = np.repeat(np.arange(len(starts)), last - starts + 1)[np.concatenate([words, mixed, both[rest]])]
+        name = np.concatenate([names[words], pair_names(names[previous[mixed]], names[mixed]), pairs[rest]])
+        kind = np.concatenate([np.full(len(words), WORD), np.full(len(mixed), PAIR), worth[rest]])
         known, base, model = (np.add.reduceat(x, starts) for x in (held.astype(np.int64), base, model))
-        return known, base, model, held
+        return known, base, model, text, name, kind
 
 
 def learn_model(docs: DataFrame, text_col: str = "text") -> tuple[PairModel, DataFrame]:
-    """Count words and pairs over all of ``docs``: the model for the workers, and all words' exact counts.
+    """Count words and pairs over all of ``docs``: the model for the workers, and a table of all that it does not hold.
 
-    The second result has ``word`` (its 64-bit name) and ``n``. Null texts
-    count as empty: an end and no word.
+    The table has the 64-bit ``name`` of a word or pair, its count ``n``, and
+    ``gain``: the log10 weight of word frequencies after a word, or what a pair
+    adds to that of its second word (null for pairs of frequent words). Null
+    texts count as empty: an end and no word.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("text"))
@@ -144,48 +167,86 @@ def learn_model(docs: DataFrame, text_col: str = "text") -> tuple[PairModel, Dat
     table = spark.read.parquet(path)
     tokens, distinct = (int(x or 0) for x in table.agg(F.sum("n"), F.count(F.lit(1))).first())
 
-    frequent = table.where(F.col("n") >= max(1.0, tokens / MOST_WORDS)).toArrow()
+    often = F.col("n") >= max(1.0, tokens / MOST_WORDS)
+    frequent = table.where(often).toArrow()
     order = np.argsort(frequent["word"].to_numpy())
     names, counts = frequent["word"].to_numpy()[order], frequent["n"].to_numpy()[order]
     shipped = spark.sparkContext.broadcast(names)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def each() -> Iterator[np.ndarray]:
-            known = shipped.value
-            for batch in batches:
-                for text in text_bytes(batch.column(0)):
-                    found = word_names(text)
-                    at = np.searchsorted(known, found)
-                    held = known[np.minimum(at, len(known) - 1)] == found
-                    before, ok = np.concatenate([at[-1:], at[:-1]]), held & np.concatenate([held[-1:], held[:-1]])
-                    yield before[ok] << 32 | at[ok]
-
-        yield from counted(each(), "pair")
+        known = shipped.value if len(shipped.value) else np.zeros(1, np.int64)
+
+        def flush(held: list[np.ndarray]) -> pa.RecordBatch:
+            found = np.concatenate(held)
+            before = np.concatenate([np.concatenate([x[-1:], x[:-1]]) for x in held])
+            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            at_before = np.concatenate([np.concatenate([x[-1:], x[:-1]]) for x in np.split(at, np.cumsum([len(x) for x in held])[:-1])])
+            both = (known[at] == found) & (known[at_before] == before)
+            pair = np.where(both, at_before << 32 | at, pair_names(before, found))
+            pair, where, n = np.unique(pair, return_index=True, return_counts=True)
+            # Words are named by their place if they are frequent; pairs of such words tell both places.
+            first, second = (np.where(known[a] == w, a, w)[where] for a, w in ((at_before, before), (at, found)))
+            first, second = (pa.array(x, mask=both[where]) for x in (first, second))
+            return pa.RecordBatch.from_arrays([pa.array(pair), first, second, pa.array(n)], names=["name", "first", "second", "n"])
+
+        held, size = [], 0
+        for batch in batches:
+            for text in text_bytes(batch.column(0)):
+                held.append(word_names(text))
+                size += len(held[-1])
+                if size > 4_000_000:
+                    yield flush(held)
+                    held, size = [], 0
+        if held:
+            yield flush(held)
 
+    path = scratch_path(spark, "pairs")
+    found = map_arrow(texts, pairs, "name long, first long, second long, n long")
+    found.groupBy("name", "first", "second").agg(F.sum("n").alias("n")).write.parquet(path)
+    found = spark.read.parquet(path)
     least = max(1.0, float(np.ceil(tokens / MOST_PAIRS)))
-    found = map_arrow(texts, pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    kept = found.where(F.col("n") >= least).toArrow()
-    pair, n = kept["pair"].to_numpy(), kept["n"].to_numpy()
+    of_frequent = F.col("first").isNull()
+    kept = found.where(of_frequent & (F.col("n") >= least)).select("name", "n").toArrow()
+    pair, n = kept["name"].to_numpy(), kept["n"].to_numpy()
+
+    path = scratch_path(spark, "successors")
+    first = F.coalesce("first", F.shiftright("name", 32)).alias("place")
+    found.groupBy(first).agg(F.count(F.lit(1)).alias("successors")).write.parquet(path)
+    successors = spark.read.parquet(path)
+    followed = successors.where(F.col("place").between(0, len(names) - 1)).toArrow()
+    after = np.zeros(len(names))
+    after[followed["place"].to_numpy()] = followed["successors"].to_numpy()
 
     levels = np.floor(np.log(n / least) / np.log(STEP) + 1e-9).astype(np.int64) + 1
     size = max(1024, int(levels.sum()) * BITS_PER_ENTRY // 8)
-    model = PairModel(names, counts, tokens, distinct, counts * 0.0, counts * 0.0, np.zeros(size, np.uint8), least)
+    backoff = np.log10(DISCOUNT * after / np.maximum(counts, 1))
+    model = PairModel(names, counts, tokens, distinct, after, backoff, np.zeros(size, np.uint8), least)
     model.insert(pair, levels)
-    first, second = pair >> 32, pair & 0xFFFFFFFF
-    held = np.bincount(first, model.estimate(levels), len(names)) / np.maximum(counts, 1)
-    covered = np.bincount(first, 10 ** model.frequency(counts[second]), len(names))
-    # What the pairs after a word leave over goes to words outside those pairs.
-    model.scale = np.minimum(1.0, 0.98 / np.maximum(held, 1e-9))
-    model.backoff = np.log10((1 - held * model.scale) / np.maximum(1 - covered, 1e-6))
-    return model, table
+
+    rare = table.where(~often).join(successors, F.col("word") == F.col("place")).select("place", "n", "successors")
+    places = pa.table({"place": np.arange(len(names)), "n": counts.astype(np.int64), "successors": after.astype(np.int64)})
+    path = scratch_path(spark, "places")
+    rare.union(spark.createDataFrame(places, rare.schema)).write.parquet(path)
+    places = spark.read.parquet(path)
+    frequency = (F.col("n2") + 0.1) / F.lit(tokens + 0.1 * (distinct + 1))
+    gain = F.log10(1 + (F.col("n") - DISCOUNT) / (DISCOUNT * F.col("successors") * frequency))
+    mixed = (
+        found.where(~of_frequent)
+        .join(places.select(F.col("place").alias("first"), "successors"), "first")
+        .join(places.select(F.col("place").alias("second"), F.col("n").alias("n2")), "second")
+        .select("name", "n", gain.alias("gain"))
+    )
+    words_left = rare.select(F.col("place").alias("name"), "n", F.log10(DISCOUNT * F.col("successors") / F.col("n")).alias("gain"))
+    pairs_left = found.where(of_frequent & (F.col("n") < least)).select("name", "n", F.lit(None).cast("double").alias("gain"))
+    return model, words_left.union(mixed).union(pairs_left)
 
 
 def score_texts(
-    docs: DataFrame, model: PairModel, words: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: PairModel, table: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """log10 probability of every whole text.
 
-    ``model`` and ``words`` come from :func:`learn_model`. Returns per input row
+    ``model`` and ``table`` come from :func:`learn_model`. Returns per input row
     the id column, ``n_tokens`` (words and one end), ``n_known`` (tokens that
     training held), ``train_tokens``, ``base_score`` (by smoothed word
     frequencies alone) and ``score`` (by the pair model). Null texts count as
@@ -201,12 +262,13 @@ def score_texts(
                 batch = whole.slice(low, TEXTS_AT_ONCE)
                 each = [word_names(t) for t in text_bytes(batch.column(1))]
                 sizes, names = np.array([len(n) for n in each]), np.concatenate(each)
-                known, base, score, held = shipped.value.score(names, np.cumsum(sizes) - sizes)
-                offsets = np.concatenate([[0], np.cumsum(sizes - known)]).astype(np.int32)
-                rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(names[~held]))
+                known, base, score, text, name, kind = shipped.value.score(names, np.cumsum(sizes) - sizes)
+                order = np.argsort(text, kind="stable")
+                offsets = pa.array(np.searchsorted(text[order], np.arange(len(each) + 1)).astype(np.int32))
+                rest = [pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (name, kind.astype(np.float32))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes), pa.array(known), pa.array(base), pa.array(score), rare],
-                    names=[id_col, "n_tokens", "known", "base", "pairs", "rare"],
+                    [batch.column(0), pa.array(sizes), pa.array(known), pa.array(base), pa.array(score), *rest],
+                    names=[id_col, "n_tokens", "known", "base", "pairs", "name", "kind"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -215,7 +277,7 @@ def score_texts(
         map_arrow(
             docs.select(id_col, text_col),
             run,
-            f"`{id_col}` {kind}, n_tokens long, known long, base double, pairs double, rare array<long>",
+            f"`{id_col}` {kind}, n_tokens long, known long, base double, pairs double, name array<long>, kind array<float>",
         )
         .withColumn("row", F.monotonically_increasing_id())
         .write.parquet(path)
@@ -223,12 +285,18 @@ def score_texts(
     scored = spark.read.parquet(path)
 
     total = model.tokens + 0.1 * (model.distinct + 1)
-    count = F.coalesce("n", F.lit(0))
+    word, kind = F.col("kind") == WORD, F.col("kind")
+    frequency = F.when(word, F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))).otherwise(0.0)
+    gain = F.when(kind > 0, F.log10(1 + (F.col("n") - DISCOUNT) / kind)).otherwise(F.col("gain"))
     rest = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(words, "word", "left")
+        scored.select("row", F.inline(F.arrays_zip("name", "kind")))
+        .join(table, "name", "left")
         .groupBy("row")
-        .agg(F.sum(F.log10((count + 0.1) / F.lit(total))).alias("rest"), F.count("n").alias("rest_known"))
+        .agg(
+            F.sum(frequency).alias("rest"),
+            F.sum(frequency + F.coalesce(gain, F.lit(0.0))).alias("rest_score"),
+            F.count(F.when(word, F.col("n"))).alias("rest_known"),
+        )
     )
     return scored.join(rest, "row", "left").select(
         id_col,
@@ -236,5 +304,5 @@ def score_texts(
         (F.col("known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        (F.col("pairs") + F.coalesce("rest", F.lit(0.0))).alias("score"),
+        (F.col("pairs") + F.coalesce("rest_score", F.lit(0.0))).alias("score"),
     )

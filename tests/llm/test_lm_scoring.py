@@ -57,6 +57,33 @@ def test_pairs_help_on_regular_text(spark):
     assert got["sum(score)"] > 0.5 * got["sum(base_score)"]
 
 
+def test_all_pairs_count(spark, monkeypatch):
+    """Scores equal plain counting of all pairs, whichever of them are sent to the workers."""
+    from claimsbook.llm import lm_scoring
+
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(x)}" for x in draw.zipf(1.3, 80) % 3000) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    train = texts[:120]
+    once, pairs = Counter(), Counter()
+    for t in train:
+        w = words(t)
+        once.update(w)
+        pairs.update(zip(w[-1:] + w[:-1], w))
+    after, total = Counter(a for a, _ in pairs), sum(once.values()) + 0.1 * (len(once) + 1)
+
+    def probability(a, b):
+        share = (once[b] + 0.1) / total
+        return (max(pairs[a, b] - 0.75, 0) + 0.75 * after[a] * share) / once[a] if once[a] else share
+
+    want = {i: sum(math.log10(probability(a, b)) for a, b in zip(words(t)[-1:] + words(t)[:-1], words(t))) for i, t in enumerate(texts)}
+    for most_words, most_pairs in ((2_000_000, 8_000_000), (2_000_000, 3000), (1000, 3000), (10, 10)):
+        monkeypatch.setattr(lm_scoring, "MOST_WORDS", most_words)
+        monkeypatch.setattr(lm_scoring, "MOST_PAIRS", most_pairs)
+        got = {r.doc_id: r.score for r in score_texts(docs, *learn_model(docs.where("doc_id < 120"))).collect()}
+        assert got == pytest.approx(want, rel=0.02)
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n", "new words", "The the THE é É", "the " * 20_000]
     docs = spark.createDataFrame([(i, t, 1, "r") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int, rare string")
