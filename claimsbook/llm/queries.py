@@ -46,8 +46,8 @@ def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words the training mix takes of each document, by source weights of 1, 2 and 3."""
-    plan = source_mix.plan_mix(read_table(spark, tables_dir, "documents"))
+    """Words the training mix takes of each document, by source weights of 1, 2 and 3, in the order they are due."""
+    plan = source_mix.by_position(source_mix.plan_mix(read_table(spark, tables_dir, "documents")))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "position")
 
 

@@ -157,4 +157,9 @@ def training_order(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") ->
         .select(F.col(id_col).alias("mix_id"), due(share, F.col("ramp")).alias("mix_position"))
     )
     mixed = docs.join(passes, docs[id_col] == F.col("mix_id"))
-    return mixed.repartitionByRange("mix_position", "mix_id").sortWithinPartitions("mix_position", "mix_id").select(*docs.columns)
+    return by_position(mixed, "mix_position", "mix_id").select(*docs.columns)
+
+
+def by_position(rows: DataFrame, position_col: str = "position", id_col: str = "doc_id") -> DataFrame:
+    """Rows in the order of training, by a distributed range sort."""
+    return rows.repartitionByRange(position_col, id_col).sortWithinPartitions(position_col, id_col)

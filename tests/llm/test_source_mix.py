@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from claimsbook.llm.queries import document_mix
 from claimsbook.llm.source_mix import due, plan_mix, training_order
 
 
@@ -50,6 +51,11 @@ def test_whole_table(spark, sf001):
     assert sorted(plan) == sorted(plan_mix(docs.repartition(5)).collect())
 
 
+def test_documents_come_in_the_order_they_are_due(spark, sf001):
+    due_at = [(r.position, r.doc_id) for r in document_mix(spark, sf001).collect()]
+    assert due_at == sorted(due_at)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", "x"), (2, None, "x"), (3, "", None), (4, "d " * 500, "y"), (5, "e", None), (5, "e", None), (6, "f g", "z")]
     docs = spark.createDataFrame([(*r, 3, 0.1) for r in rows], "doc_id long, text string, source string, size int, target double")
