@@ -3,11 +3,12 @@
 Texts within k edits of each other share all but q * k of their q-grams, and
 the shared ones lie on neighbouring diagonals. Shared q-grams are counted in
 overlapping bands of diagonals; regions that reach the lemma's bound are
-aligned within the band.
+aligned within the band. Items too short for that are looked up word for word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ Q = 12
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # A block of items is sent to the workers at a time; this bounds its size.
 BLOCK_CHARS = 4_000_000
+# A word or a single other character.
+WORD = re.compile(r"\w+|[^\w\s]")
 
 
 def normalised(text: str) -> str:
@@ -76,28 +79,56 @@ def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, in
     return (int(cost[end]), int(start[end]), end) if cost[end] <= most else None
 
 
+class ShortItems:
+    """Items that must occur unchanged, between word boundaries."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.ids: dict[str, list[int]] = {}
+        self.sizes: dict[str, set[int]] = {}  # of the items that begin with a word
+        for i, text in items:
+            self.ids.setdefault(text, []).append(i)
+            self.sizes.setdefault(WORD.match(text).group() if WORD.match(text) else text[0], set()).add(len(text))
+
+    def search(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """Items found in a normalised text: (item id, start, end, 0), each item's first place once."""
+        seen = set()
+        for word in WORD.finditer(text) if self.ids else ():
+            start = word.start()
+            for size in sorted(self.sizes.get(word.group(), ())):
+                end, item = start + size, text[start : start + size]
+                if item not in self.ids or item in seen or re.match(r"\w\w", text[end - 1 : end + 1]):
+                    continue
+                seen.add(item)
+                for i in self.ids[item]:
+                    yield i, start, end, 0
+
+
 class Passages:
-    """The q-grams of a block of benchmark items, ready for lookup."""
+    """The q-grams of a block of benchmark items, ready for lookup; items below ``least_chars`` are found only unchanged."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float):
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, least_chars: int):
+        least_chars = max(least_chars, Q)
+        self.short = ShortItems([(i, t) for i, t in items if len(t) < least_chars])
+        items = [(i, t) for i, t in items if len(t) >= least_chars]
         self.ids = [i for i, _ in items]
         self.texts = [t for _, t in items]
         self.points = [code_points(t) for t in self.texts]
-        sizes = np.array([len(p) for p in self.points])
+        sizes = np.array([len(p) for p in self.points], np.int64)
         # The lemma needs a positive bound, which limits the edits of short items.
         self.edits = np.minimum((sizes * edit_share).astype(int), (sizes - Q) // Q)
         self.needed = sizes - Q + 1 - Q * self.edits
         names = [gram_names(p) for p in self.points]
-        grams = np.concatenate(names)
+        grams = np.concatenate([np.empty(0, np.uint64), *names])
         order = np.argsort(grams, kind="stable")
         self.grams = grams[order]
-        self.item = np.repeat(np.arange(len(items)), [len(n) for n in names])[order]
-        self.place = np.concatenate([np.arange(len(n)) for n in names])[order]
+        self.item = np.repeat(np.arange(len(items)), np.array([len(n) for n in names], np.int64))[order]
+        self.place = np.concatenate([np.empty(0, np.int64), *[np.arange(len(n)) for n in names]])[order]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.grams >> np.uint64(42)] = True
 
     def search(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """Items found in a normalised text: (item id, start, end, edits), each item's best region once."""
+        yield from self.short.search(text)
         points = code_points(text)
         names = gram_names(points)
         at = np.flatnonzero(self.maybe[names >> np.uint64(42)])
@@ -139,15 +170,15 @@ def blocks(benchmark: DataFrame, edit_share: float, least_chars: int, item_col:
     block, held = [], 0
     for item, text in benchmark.select(item_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
         text = normalised(text)
-        if len(text) < max(least_chars, Q):
+        if not text:
             continue
         if block and held + len(text) > BLOCK_CHARS:
-            yield Passages(block, edit_share)
+            yield Passages(block, edit_share, least_chars)
             block, held = [], 0
         block.append((item, text))
         held += len(text)
     if block:
-        yield Passages(block, edit_share)
+        yield Passages(block, edit_share, least_chars)
 
 
 def find_passages(
@@ -166,7 +197,7 @@ def find_passages(
     ``start`` and ``end`` (characters of the document's normalised text) and
     ``edits`` (at most ``edit_share`` of the item's length). Texts are compared
     in lower case with white space evened out. Items of fewer than
-    ``least_chars`` characters are too common to tell and are not searched;
+    ``least_chars`` characters are found only unchanged and as whole words;
     null texts hold and match nothing; equal items are each reported. Documents
     without a passage give no row. The benchmark is searched in blocks of
     bounded size, each in one pass over the documents.

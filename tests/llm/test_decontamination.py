@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from claimsbook.llm.decontamination import code_points, edits_within, find_passages, normalised
+from claimsbook.llm.decontamination import code_points, drop_contaminated, edits_within, find_passages, normalised
 
 
 def distance(a, b):
@@ -53,6 +53,16 @@ def test_finds_edited_passages(spark):
         assert distance(normalised(items[r.item_id][1]), part) == r.edits <= len(items[r.item_id][1]) * 0.05
 
 
+def test_short_items_match_whole_words(spark):
+    items = [(1, "Who wrote it?"), (2, "who wrote it?"), (3, "new\n town"), (4, "(a) b"), (5, "")]
+    texts = ["So: who  wrote IT? Nobody", "a new towns", "renew town", "new town", "x (a) b.", "(a) bc", "new towns, new town", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted(tuple(r) for r in find_passages(docs, benchmark).collect())
+    assert found == [(0, 1, 4, 17, 0), (0, 2, 4, 17, 0), (3, 3, 0, 8, 0), (4, 4, 2, 7, 0), (6, 3, 11, 19, 0)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [1, 2, 5, 7, 8]
+
+
 def test_blocks_and_whole_table(spark, sf001, monkeypatch):
     docs, items = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/benchmark.parquet")
     found = {(r.doc_id, r.item_id) for r in find_passages(docs, items).collect()}
