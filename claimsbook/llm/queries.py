@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsbook.llm import decontamination, exact_dedup, language_id, lm_scoring, near_dedup, pseudonyms, repeated_spans, source_mix, token_counts, token_files
+from claimsbook.llm import decontamination, exact_dedup, language_id, lm_scoring, merkle_manifest, near_dedup, pseudonyms, repeated_spans, source_mix, token_counts, token_files
 from claimsbook.session import scratch_path
 from claimsbook.sources.tables import read_table
 
@@ -82,3 +82,31 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the byte strings of 400 or more that occur more than once."""
     return repeated_spans.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, grouped by language, with every proof checked.
+
+    One document in seven is checked with a wrong length in place of its own,
+    which its proof must not verify.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    wrong = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = ["doc_id", "source", "lang", F.col("n_chars") + 1, "text"]
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        merkle_manifest.row_digest(fields).alias("leaf"),
+        F.when(wrong, merkle_manifest.row_digest(altered)).alias("altered"),
+    )
+    proven = merkle_manifest.prove_rows(leaves, ["doc_id"], "lang", "leaf")
+    folded = merkle_manifest.folded_root(F.coalesce("altered", "leaf"), F.col("proof"))
+    return proven.select(
+        "doc_id",
+        F.lower(F.hex("leaf")).alias("leaf"),
+        F.lower(F.hex("proof.subroot")).alias("subroot"),
+        F.lower(F.hex("proof.root")).alias("root"),
+        merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        F.lower(F.hex(folded)).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -10,9 +10,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
-def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow`` with the subpackage shipped by value, so that workers need not have it installed."""
+def ship_subpackage() -> None:
+    """Send the subpackage's functions to the workers by value, so that they need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules["claimsbook.llm"])
+
+
+def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` with the subpackage shipped by value."""
+    ship_subpackage()
     return df.mapInArrow(fn, schema)
 
 
