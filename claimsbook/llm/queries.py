@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsbook.llm import decontamination, exact_dedup, language_id, lm_scoring, merkle_manifest, near_dedup, pseudonyms, repeated_spans, source_mix, token_counts, token_files
+from claimsbook.llm import decontamination, exact_dedup, language_id, lm_scoring, merkle_manifest, near_dedup, pseudonyms, repeated_spans, simhash_dedup, source_mix, token_counts, token_files
 from claimsbook.session import scratch_path
 from claimsbook.sources.tables import read_table
 
@@ -110,3 +110,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
         F.lower(F.hex(folded)).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of those within three bits of each other."""
+    return simhash_dedup.group_by_fingerprint(read_table(spark, tables_dir, "documents"))
