@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsbook.llm import decontamination, exact_dedup, language_id, lm_scoring, merkle_manifest, near_dedup, pseudonyms, repeated_spans, simhash_dedup, source_mix, token_counts, token_files
+from claimsbook.llm import decontamination, exact_dedup, language_id, lexical_search, lm_scoring, merkle_manifest, near_dedup, pseudonyms, repeated_spans, simhash_dedup, source_mix, token_counts, token_files
 from claimsbook.session import scratch_path
 from claimsbook.sources.tables import read_table
 
@@ -115,3 +115,10 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of those within three bits of each other."""
     return simhash_dedup.group_by_fingerprint(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return lexical_search.rank_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
