@@ -8,6 +8,8 @@ date column is ignored. Claims expense is the closing balance of account
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,9 +91,11 @@ def attach_identity(lines: DataFrame, identity: DataFrame) -> DataFrame:
     return positive.join(identity, "reg_id", "inner")
 
 
-def consolidate(lines: DataFrame, identity: DataFrame) -> DataFrame:
+def consolidate(lines: DataFrame, identity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One claims-expense row per (tax_id, year, quarter): the first positive line in record order.
 
+    ``by`` names further columns to keep apart, such as the run that saw a line.
+
     Lines are first reduced to the earliest per (reg_id, year, quarter), a
     map-side combined aggregate that also collapses a registration holding
     a large share of all lines. Only those few rows meet the registry, and a
@@ -100,15 +104,16 @@ def consolidate(lines: DataFrame, identity: DataFrame) -> DataFrame:
     """
     positive = lines.filter(F.col("amount") > 0).withColumn("_order", record_order())
     per_reg = first_per_key(
-        positive.select("reg_id", "year", "quarter", "amount", "_order"), ["reg_id", "year", "quarter"], ["_order"]
+        positive.select(*by, "reg_id", "year", "quarter", "amount", "_order"), [*by, "reg_id", "year", "quarter"], ["_order"]
     )
     joined = per_reg.join(identity, "reg_id", "inner")
     first = first_per_key(
-        joined.select("tax_id", "year", "quarter", "legal_name", "amount", "_order"),
-        ["tax_id", "year", "quarter"],
+        joined.select(*by, "tax_id", "year", "quarter", "legal_name", "amount", "_order"),
+        [*by, "tax_id", "year", "quarter"],
         ["_order"],
     )
     return first.select(
+        *by,
         "tax_id",
         "legal_name",
         F.col("quarter").cast("smallint").alias("quarter"),
@@ -242,3 +247,32 @@ def filing_delays(ledger_rows: DataFrame) -> DataFrame:
         "records",
         F.lower(F.col("member")).contains("_retif_").alias("restatement"),
     )
+
+
+def account_rollup_gaps(scan: DataFrame) -> DataFrame:
+    """Accounts of typed ledger records whose balance is not the sum of their direct sub-accounts.
+
+    A filing is one (archive, member, reg_id); an account that repeats in it
+    counts once, with its first record. An account lies below the longest other
+    account of its filing that its code starts with. Every code looks for all
+    its shorter forms among the filing's accounts, so the join meets one code
+    at a time and never a whole filing.
+    """
+    filing = ["archive", "member", "reg_id"]
+    usable = scan.filter(
+        F.col("reg_id").isNotNull() & F.col("closing").isNotNull() & F.col("account").rlike("^[0-9]+$")
+    )
+    accounts = usable.groupBy(*filing, "account").agg(F.min_by("closing", "line_no").alias("closing"))
+    longer = accounts.filter(F.length("account") > 1)
+    sizes = F.sequence(F.lit(1), F.length("account") - 1)
+    shorter = longer.select("*", F.explode(sizes).alias("size")).withColumn("above", F.substr("account", F.lit(1), F.col("size")))
+    parents = accounts.select(*filing, F.col("account").alias("above"), F.col("closing").alias("balance"))
+    nearest = shorter.join(parents, [*filing, "above"]).groupBy(*filing, "account").agg(
+        F.max("size").alias("size"), F.max_by("balance", "size").alias("balance"), F.any_value("closing").alias("closing")
+    )
+    totals = nearest.groupBy(*filing, F.substr("account", F.lit(1), F.col("size")).alias("account")).agg(
+        F.any_value("balance").alias("balance"),
+        F.count(F.lit(1)).alias("children"),
+        F.sum("closing").cast("decimal(38,2)").alias("children_total"),
+    )
+    return totals.filter(F.col("balance") != F.col("children_total"))

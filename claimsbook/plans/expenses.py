@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsbook.functions.report import money_text, tax_id_text
-from claimsbook.operators import analytics, filings, registry
+from claimsbook.operators import analytics, asof, filings, registry
 from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
 from claimsbook.plans.sqltext import (
     CLEAN_EXPENSES_SQL,
     LOADED_EXPENSES_SQL,
+    clean,
     money,
     pad_id,
     strict_id,
@@ -56,6 +57,11 @@ def above_mean_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.above_mean_count(analytics.flag_above_mean(expenses(spark, tables_dir)), 2)
 
 
+def filings_as_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loaded expense with the registry record valid at its quarter's end."""
+    return asof.as_registered(expenses(spark, tables_dir), read_table(spark, tables_dir, "registry_snapshots"))
+
+
 def period_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, total and count of loaded expenses per quarter."""
     return analytics.period_means(expenses(spark, tables_dir))
@@ -258,3 +264,17 @@ SELECT tax_id,
             ELSE (CASE WHEN total < 0 THEN '-' ELSE '' END) || 'R$' || chr(160)
                  || translate(format('{{:,.2f}}', abs(total)), ',.', '.,') END AS total_text
 FROM t"""
+
+
+FILINGS_AS_REGISTERED_SQL = f"""WITH e AS (
+  SELECT *, (SELECT max(snapshot_at) FROM registry_snapshots
+             WHERE snapshot_at <= make_date(year + quarter // 4, quarter % 4 * 3 + 1, 1)) AS snapshot_at
+  FROM ({LOADED_EXPENSES_SQL}) l
+),
+r AS (
+  SELECT snapshot_at, {pad_id('cnpj')} AS tax_id, {clean('registro_ans')} AS reg_id, {clean('modalidade')} AS category,
+         {clean('uf')} AS state, row_number() OVER (PARTITION BY snapshot_at, {pad_id('cnpj')} ORDER BY src_line) AS place
+  FROM registry_snapshots
+)
+SELECT e.tax_id, year, quarter, amount, e.snapshot_at, r.tax_id IS NOT NULL AS registered, reg_id, category, state
+FROM e LEFT JOIN r ON e.snapshot_at = r.snapshot_at AND e.tax_id = r.tax_id AND r.place = 1"""

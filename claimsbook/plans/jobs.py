@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimsbook.operators import filings, registry
+from claimsbook.operators import backfill, filings, ledger, registry
 from claimsbook.plans import archives as archive_plans
 from claimsbook.plans import ledger as ledger_plans
 from claimsbook.session import scratch_path
@@ -59,6 +59,22 @@ def publish_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_consolidation(spark, tables_dir, scratch_path(spark, "consolidation"))
 
 
+def run_backfill(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Rebuild every quarterly publication from the records landed by then; stored by run."""
+    rows = read_table(spark, tables_dir, "ledger_rows")
+    windows = backfill.run_windows(rows.select("archive", "landed_at"))
+    ident = registry.identity_lookup(read_table(spark, tables_dir, "registry_rows"))
+    path = warehouse.table_path(out_dir, "publications")
+    warehouse.replace_table(backfill.backfill(ledger.claims_lines(rows), windows, ident), path, ["run"])
+    stored = spark.read.schema("tax_id string, legal_name string, quarter smallint, year smallint, amount decimal(18,2), run date").parquet(path)
+    return stored.select(backfill.run_time(F.col("run")).alias("run_at"), "tax_id", "legal_name", "quarter", "year", "amount")
+
+
+def publication_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quarterly publication would have held, using only the records landed by then."""
+    return run_backfill(spark, tables_dir, scratch_path(spark, "backfill"))
+
+
 def run_archive_consolidation(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Consolidate straight from the archives, store by period and record each corrupt archive.
 

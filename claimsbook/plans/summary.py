@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsbook.operators import analytics, filings, registry
-from claimsbook.plans.sqltext import ENRICHED_SQL, LOADED_SUMMARY_SQL, SUMMARY_SQL, VALIDATED_SQL, number
+from claimsbook.operators import analytics, filings, names, registry
+from claimsbook.plans.sqltext import ENRICHED_SQL, LOADED_SUMMARY_SQL, SUMMARY_SQL, VALIDATED_SQL, number, pad_id, valid_id
 from claimsbook.session import checkpoint_dir
 from claimsbook.sources.tables import read_table
 
@@ -46,6 +46,11 @@ def enrich_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched(spark, tables_dir).select("src_line", "tax_id", "reg_id", "category", "state")
 
 
+def recover_rejected_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A registry tax id, found by legal name, for filings rejected only for theirs."""
+    return names.recover_rejected(validated(spark, tables_dir), read_table(spark, tables_dir, "registry_rows"))
+
+
 def summarize_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated, enriched filings totalled per operator name and state."""
     return summary(spark, tables_dir)
@@ -127,3 +132,20 @@ STATE_CATEGORY_TOTALS_SQL = f"""WITH e AS ({ENRICHED_SQL})
 SELECT state, category, CAST(round(sum({number("valor_despesas")}), 2) AS DECIMAL(38,2)) AS total,
        CAST(count(*) AS BIGINT) AS filings, CAST(count(DISTINCT tax_id) AS BIGINT) AS operators
 FROM e GROUP BY state, category"""
+
+
+def _name_key_sql(name: str) -> str:
+    return f"NULLIF(regexp_replace(strip_accents(lower({name})), '[^\\p{{L}}\\p{{Nd}}]', '', 'g'), '')"
+
+
+RECOVER_REJECTED_FILINGS_SQL = f"""WITH f AS (
+  SELECT src_line, {_name_key_sql('razao_social')} AS k FROM ({VALIDATED_SQL}) v
+  WHERE NOT valid_tax_id AND valid_amount AND valid_name
+),
+r AS (
+  SELECT {_name_key_sql('razao_social')} AS k, {pad_id('cnpj')} AS tax_id FROM registry_rows
+  WHERE {valid_id(pad_id('cnpj'))}
+)
+SELECT src_line, count(DISTINCT tax_id) AS candidates,
+       CASE WHEN count(DISTINCT tax_id) = 1 THEN min(tax_id) END AS tax_id
+FROM f LEFT JOIN r ON f.k = r.k GROUP BY src_line"""
