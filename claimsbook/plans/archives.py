@@ -83,12 +83,17 @@ def _generic_rows(records: DataFrame, lay: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _expanded(blobs: DataFrame, head_chars: int | None = archives.LAYOUT_HEAD) -> tuple[DataFrame, DataFrame, int, DataFrame]:
-    """Records of the archives, expanded once and kept in the shared checkpoint folder: the records of
-    readable archives, each member's layout from its header record, the widest header, and one
-    error row per corrupt archive."""
+def _expanded(
+    blobs: DataFrame, account: str | None = None, head_chars: int | None = archives.LAYOUT_HEAD
+) -> tuple[DataFrame, DataFrame, int, DataFrame]:
+    """Expense records of the archives, expanded once and kept in the shared checkpoint folder.
+
+    Returns the records of readable archives, each member's layout from its
+    header record, the widest header, and one error row per corrupt archive.
+    Of ledgers only the lines of ``account`` are kept, if any.
+    """
     checkpoint_dir(blobs.sparkSession)
-    expanded = archives.archive_records(blobs).checkpoint(eager=True)
+    expanded = archives.expense_records(blobs, account, head_chars).checkpoint(eager=True)
     records = expanded.filter(F.col("error").isNull())
     errors = expanded.filter(F.col("error").isNotNull()).select("path", "error")
     headers = records.filter(F.col("record_no") == 0).select("path", "member", F.col("line").alias("header"))
@@ -135,7 +140,7 @@ def consolidate_archives_with_errors(spark: SparkSession, tables_dir: str) -> tu
     paths = newest_archive_paths(blobs, NEWEST_PERIODS)
     if not paths:
         raise ValueError("no quarterly archive found among the landed archives")
-    records, lay, width, errors = _expanded(blobs.filter(F.col("path").isin(paths)), head_chars=None)
+    records, lay, width, errors = _expanded(blobs.filter(F.col("path").isin(paths)), ledger.CLAIMS_ACCOUNT, None)
 
     def order(kind: int):
         return F.struct(

@@ -18,7 +18,7 @@ from claimsbook.plans import ledger as ledger_plans
 from claimsbook.session import scratch_path
 from claimsbook.sinks import csv_export, warehouse
 from claimsbook.sources import archives
-from claimsbook.sources.tables import read_table
+from claimsbook.sources.tables import read_table, stored_table
 
 PERIOD_PARTITIONS = ["year", "quarter"]
 
@@ -75,18 +75,30 @@ def publication_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_backfill(spark, tables_dir, scratch_path(spark, "backfill"))
 
 
+def check_new_archives(spark: SparkSession, tables_dir: str, checked: str) -> DataFrame:
+    """Check the archives not yet listed at ``checked``, add them there and return the damaged ones.
+
+    An archive is read through once. One that landed again, with another time or
+    size, counts as new.
+    """
+    blobs = read_table(spark, tables_dir, "archive_blobs")
+    known = stored_table(spark, checked)
+    new = blobs if known is None else blobs.join(known, ["path", "modified_at", "length"], "left_anti")
+    archives.check_archives(new).write.mode("append").parquet(checked)
+    landed = blobs.select("path", "modified_at", "length")
+    damaged = spark.read.parquet(checked).filter(F.col("error").isNotNull())
+    return damaged.join(landed, ["path", "modified_at", "length"], "left_semi").select("path", "error")
+
+
 def run_archive_consolidation(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Consolidate straight from the archives, store by period and record each corrupt archive.
 
-    Every landed archive is checked by reading its directory only; archives
-    of the consolidated window that fail while their members are read are
-    recorded as well.
+    Every text member of every landed archive is read through once to find
+    damage; later runs with the same ``out_dir`` check only what landed since.
     """
-    rows, window_errors = archive_plans.consolidate_archives_with_errors(spark, tables_dir)
-    landed_errors = archives.archive_errors(read_table(spark, tables_dir, "archive_blobs"))
-    errors = landed_errors.unionByName(window_errors).dropDuplicates(["path"])
+    errors = check_new_archives(spark, tables_dir, f"{out_dir.rstrip('/')}/_checked_archives").dropDuplicates(["path"])
     errors.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_corrupt_archives")
-    path = _write_expenses(rows, out_dir)
+    path = _write_expenses(archive_plans.consolidate_archives(spark, tables_dir), out_dir)
     return _stored_expenses(spark, path)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import codecs
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -162,22 +163,29 @@ def _open(content: bytes):
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
-ERROR_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("error", T.StringType())])
+CHECK_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
 
 
-def _health(batches):
-    rows: list[tuple] = []
+def _checks(batches):
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+        errors = []
+        for content in pdf["content"]:
             archive, _, error = _open(content)
-            if error is not None:
-                rows.append((path, error))
-            else:
+            errors.append(error)
+            if error is None:
                 archive.close()
-    yield pd.DataFrame(rows, columns=ERROR_SCHEMA.fieldNames())
+        yield pdf.assign(error=errors)[CHECK_SCHEMA.fieldNames()]
 
 
-def _records(batches):
+def _records(batches, chosen=None):
+    """Records of all text members; ``chosen`` may drop some of a member's numbered records."""
     rows: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
@@ -186,8 +194,8 @@ def _records(batches):
                 rows.append((path, None, None, None, error))
                 continue
             for info, encoding, bom in members:
-                lines = records_from_pieces(_pieces(_text_chunks(archive, info, encoding, bom)))
-                for no, line in enumerate(lines):
+                numbered = enumerate(records_from_pieces(_pieces(_text_chunks(archive, info, encoding, bom))))
+                for no, line in chosen(numbered) if chosen else numbered:
                     rows.append((path, info.filename, no, line, None))
                     if len(rows) >= BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
@@ -230,10 +238,32 @@ def archive_records(blobs: DataFrame) -> DataFrame:
     return blobs.select("path", "content").mapInPandas(_records, RECORD_SCHEMA)
 
 
-def archive_errors(blobs: DataFrame) -> DataFrame:
-    """One row per archive that is damaged anywhere, with the reason; every text member is read through."""
-    ship_to_executors(_health)
-    return blobs.select("path", "content").mapInPandas(_health, ERROR_SCHEMA)
+def expense_records(blobs: DataFrame, account: str | None, head_chars: int | None) -> DataFrame:
+    """The archives' records without the ledger text that no expense comes from.
+
+    The layout is chosen while a member is read: generic members come whole, and
+    ledgers with their header and the records in which some field is
+    ``account`` (none when None). Corrupt archives give an error row each.
+    """
+    field = None if account is None else re.compile(rf'(?:^|;)[\s"]*{re.escape(account)}[\s"]*(?:;|$)')
+
+    def chosen(numbered: Iterator[tuple[int, str]]) -> Iterator[tuple[int, str]]:
+        for no, header in numbered:
+            yield no, header
+            if not all(name in header.upper()[:head_chars] for name in LEDGER_REQUIRED):
+                yield from numbered
+            elif field is not None:
+                yield from ((n, line) for n, line in numbered if field.search(line))
+            return
+
+    ship_to_executors(_records)
+    return blobs.select("path", "content").mapInPandas(lambda batches: _records(batches, chosen), RECORD_SCHEMA)
+
+
+def check_archives(blobs: DataFrame) -> DataFrame:
+    """Read every text member of every archive through: ``error`` tells why an archive is damaged, null if it is whole."""
+    ship_to_executors(_checks)
+    return blobs.select("path", "modified_at", "length", "content").mapInPandas(_checks, CHECK_SCHEMA)
 
 
 def archive_members(blobs: DataFrame, spreadsheets: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from decimal import Decimal
 import pytest
 
 from claimsbook.plans import archives
-from claimsbook.sources.archives import split_records
+from claimsbook.sources.archives import archive_records, expense_records, split_records
 
 LEDGER_1 = (
     "﻿reg_ans;DATA;VL_SALDO_FINAL;cd_conta_contabil;DESCRICAO;VL_SALDO_INICIAL\r\n"
@@ -121,3 +121,14 @@ def test_generic_and_consolidation(spark, landed):
         ("11222333000181", 2025, 2, Decimal("50.50")),
         ("11444777000161", 2025, 1, Decimal("300.00")),
     ]
+
+
+def test_ledger_text_is_not_kept(spark, landed):
+    blobs = spark.read.parquet(os.path.join(landed, "archive_blobs.parquet"))
+    whole = archive_records(blobs).filter("line IS NOT NULL").collect()
+    is_ledger = {(r.path, r.member) for r in whole if r.record_no == 0 and "CD_CONTA_CONTABIL" in r.line.upper()}
+    none = {(r.path, r.member, r.record_no) for r in expense_records(blobs, None, 500).filter("line IS NOT NULL").collect()}
+    assert none == {(r.path, r.member, r.record_no) for r in whole if r.record_no == 0 or (r.path, r.member) not in is_ledger}
+    claims = {(r.path, r.member, r.record_no) for r in expense_records(blobs, "41", 500).filter("line IS NOT NULL").collect()}
+    lines = {(r.path, r.member, r.record_no) for r in whole if (r.path, r.member) in is_ledger and ";41" in r.line and ";411" not in r.line}
+    assert claims == none | lines and lines

@@ -30,3 +30,13 @@ def test_archive_job_records_corrupt_archives(spark, sf001, scratch):
     assert stored.count() > 0
     errors = spark.read.parquet(os.path.join(scratch, "_corrupt_archives"))
     assert errors.count() >= 1 and errors.filter("error IS NULL").count() == 0
+
+
+def test_archives_are_checked_once(spark, sf001, scratch, monkeypatch):
+    checked = os.path.join(scratch, "checked")
+    first = jobs.check_new_archives(spark, sf001, checked).collect()
+    assert spark.read.parquet(checked).count() == spark.read.parquet(os.path.join(sf001, "archive_blobs.parquet")).count()
+    seen = []
+    monkeypatch.setattr(jobs.archives, "check_archives", lambda new: seen.append(new.count()) or new.selectExpr("path", "modified_at", "length", "'' AS error"))
+    assert sorted(jobs.check_new_archives(spark, sf001, checked).collect()) == sorted(first) and first
+    assert seen == [0]
