@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from claimsbook.llm.lm_scoring import PairModel, learn_model, score_texts
+from claimsbook.llm import lm_scoring
+from claimsbook.llm.lm_scoring import learn_model, score_texts
 from claimsbook.llm.queries import document_scores
 
 
@@ -37,50 +38,44 @@ def check(got, want):
 def test_whole_table(spark, sf001, monkeypatch):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     want = expected([t for i, t in rows if zlib.crc32(str(i).encode()) % 10], rows)
-    check({r.doc_id: r for r in document_scores(spark, sf001).collect()}, want)
-    # The same with few words sent to the workers and most of them joined.
-    from claimsbook.llm import lm_scoring
-
-    monkeypatch.setattr(lm_scoring, "MOST_WORDS", 3000)
-    monkeypatch.setattr(lm_scoring, "MOST_PAIRS", 20_000)
-    got = {r.doc_id: r for r in document_scores(spark, sf001).collect()}
-    check(got, want)
-    held_out = [r for r in got.values() if r.held_out]
-    assert sum(r.score for r in held_out) >= 1.002 * sum(r.base_score for r in held_out)
+    # Then with few words known to the workers and all others kept beside the filters.
+    for most_words in (lm_scoring.MOST_WORDS, 3000):
+        monkeypatch.setattr(lm_scoring, "MOST_WORDS", most_words)
+        got = {r.doc_id: r for r in document_scores(spark, sf001).collect()}
+        check(got, want)
+        held_out = [r for r in got.values() if r.held_out]
+        assert sum(r.score for r in held_out) >= sum(r.base_score for r in held_out)
 
 
 def test_pairs_help_on_regular_text(spark):
     rows = [(i, " ".join(f"a{(i + k) % 50} b{(i + k) % 50}" for k in range(60))) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    model, counts = learn_model(docs)
-    got = score_texts(docs, model, counts).agg({"score": "sum", "base_score": "sum"}).first()
+    got = score_texts(docs, *learn_model(docs)).agg({"score": "sum", "base_score": "sum"}).first()
     assert got["sum(score)"] > 0.5 * got["sum(base_score)"]
 
 
 def test_all_pairs_count(spark, monkeypatch):
-    """Scores equal plain counting of all pairs, whichever of them are sent to the workers."""
-    from claimsbook.llm import lm_scoring
-
+    """Scores equal plain counting of all pairs, whichever words are known to the workers."""
     draw = np.random.default_rng(4)
     texts = [" ".join(f"w{int(x)}" for x in draw.zipf(1.3, 80) % 3000) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    train = texts[:120]
     once, pairs = Counter(), Counter()
-    for t in train:
+    for t in texts[:120]:
         w = words(t)
         once.update(w)
         pairs.update(zip(w[-1:] + w[:-1], w))
-    after, total = Counter(a for a, _ in pairs), sum(once.values()) + 0.1 * (len(once) + 1)
+    total = sum(once.values()) + 0.1 * (len(once) + 1)
+    for most_words, texts_at_once in ((2_000_000, 500), (1000, 7), (10, 500)):
+        monkeypatch.setattr(lm_scoring, "MOST_WORDS", most_words)
+        monkeypatch.setattr(lm_scoring, "TEXTS_AT_ONCE", texts_at_once)
+        vocabulary, table = learn_model(docs.where("doc_id < 120"))
+        vocabulary.prior = 30.0
 
-    def probability(a, b):
-        share = (once[b] + 0.1) / total
-        return (max(pairs[a, b] - 0.75, 0) + 0.75 * after[a] * share) / once[a] if once[a] else share
+        def probability(a, b):
+            return (pairs[a, b] + 30 * (once[b] + 0.1) / total) / (once[a] + 30)
 
-    want = {i: sum(math.log10(probability(a, b)) for a, b in zip(words(t)[-1:] + words(t)[:-1], words(t))) for i, t in enumerate(texts)}
-    for most_words, most_pairs in ((2_000_000, 8_000_000), (2_000_000, 3000), (1000, 3000), (10, 10)):
-        monkeypatch.setattr(lm_scoring, "MOST_WORDS", most_words)
-        monkeypatch.setattr(lm_scoring, "MOST_PAIRS", most_pairs)
-        got = {r.doc_id: r.score for r in score_texts(docs, *learn_model(docs.where("doc_id < 120"))).collect()}
+        want = {i: sum(math.log10(probability(a, b)) for a, b in zip(words(t)[-1:] + words(t)[:-1], words(t))) for i, t in enumerate(texts)}
+        got = {r.doc_id: r.score for r in score_texts(docs, vocabulary, table).collect()}
         assert got == pytest.approx(want, rel=0.02)
 
 
@@ -97,11 +92,9 @@ def test_odd_rows(spark):
 
 def test_filter_returns_levels():
     draw = np.random.default_rng(1)
-    pairs, levels = np.unique(draw.integers(0, 1 << 50, 20_000)), None
-    levels = draw.integers(1, 9, len(pairs))
-    none = np.zeros(0)
-    model = PairModel(none, none, 1, 1, none, none, np.zeros(int(levels.sum()) * 12 // 8, np.uint8), 1.0)
-    model.insert(pairs, levels)
-    found = model.levels(pairs)
-    assert (found >= levels).all() and (found == levels).mean() > 0.98
-    assert (model.levels(draw.integers(1 << 51, 1 << 52, 20_000)) > 0).mean() < 0.02
+    pairs = np.unique(draw.integers(0, 1 << 31, 20_000))
+    counts = draw.integers(1, 20, len(pairs))
+    bits = lm_scoring.filled_filter(pairs, counts)
+    found = lm_scoring.counts_of(lm_scoring.read_levels(bits, pairs))
+    assert (found >= 0.8 * counts).all() and (found <= 1.25 * counts).mean() > 0.98
+    assert (lm_scoring.read_levels(bits, draw.integers(1 << 31, 1 << 32, 20_000)) > 0).mean() < 0.02
