@@ -29,10 +29,10 @@ from claimsbook.session import scratch_path
 # At most this many words can reach their share of all tokens.
 MOST_WORDS = 2_000_000
 # Tokens for each filter, and the least number of filters.
-FILTER_TOKENS, LEAST_FILTERS = 16_000_000, 32
+FILTER_TOKENS, LEAST_FILTERS = 4_000_000, 32
 STEP = 2**0.5  # ratio of neighbouring count levels
 PROBES = 6
-BITS_PER_ENTRY = 24
+BITS_PER_ENTRY = 28
 PRIORS = 10.0 ** np.arange(0, 12.5, 0.5)
 TEXTS_AT_ONCE = 500
 END = b" "  # stands for the end of a text; no word holds a space
@@ -98,35 +98,39 @@ class Vocabulary:
         return (place % np.uint64(self.filters)).astype(np.int32), mixed.astype(np.uint32)
 
 
-def slots(bits: np.ndarray, pairs: np.ndarray, level: int, probe: int) -> np.ndarray:
-    """The filter bit of each pair at a level, for one of the probes."""
+def mixed_names(pairs: np.ndarray) -> np.ndarray:
     mixed = (pairs.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(29)
-    mixed += np.uint64(level * 0xD6E8FEB86659FD93 % (1 << 64)) + np.uint64(probe << 7)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    return (mixed ^ (mixed >> np.uint64(32))) % np.uint64(len(bits) * 8)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def marks(cells: np.ndarray, mixed: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit cell of each pair at a level, and the bits that are set there for it."""
+    mixed = (mixed + np.uint64(level * 0xD6E8FEB86659FD93 % (1 << 64))) * np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(32)
+    bits = np.uint64(1) << (mixed & np.uint64(63))
+    for shift in range(6, 6 * PROBES, 6):
+        bits |= np.uint64(1) << (mixed >> np.uint64(shift) & np.uint64(63))
+    return (mixed >> np.uint64(6 * PROBES)) & np.uint64(len(cells) - 1), bits
 
 
 def filled_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter that holds each pair once for every level that its count reaches."""
+    """A filter that holds each pair once for every level that its count reaches; its size is a power of 2."""
     levels = np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64) + 1
-    bits = np.zeros(max(64, int(levels.sum()) * BITS_PER_ENTRY // 8), np.uint8)
+    cells = np.zeros(1 << (int(levels.sum()) * BITS_PER_ENTRY // 64).bit_length(), np.uint64)
+    mixed = mixed_names(pairs)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        reached = pairs[levels >= level]
-        for probe in range(PROBES):
-            at = slots(bits, reached, level, probe)
-            np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-    return bits
+        np.bitwise_or.at(cells, *marks(cells, mixed[levels >= level], level))
+    return cells
 
 
-def read_levels(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def read_levels(cells: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Level of each pair, by repeated membership probes; 0 if the filter does not hold it."""
-    found, alive, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
+    found, alive, mixed, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), mixed_names(pairs), 0
     while len(alive):
         level += 1
-        for probe in range(PROBES):
-            at = slots(bits, pairs[alive], level, probe)
-            alive = alive[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        at, bits = marks(cells, mixed, level)
+        held = cells[at] & bits == bits
+        alive, mixed = alive[held], mixed[held]
         found[alive] = level
     return found
 
@@ -161,7 +165,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (its name) and ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, _ in laid_out((t for b in batches for t in text_bytes(b.column(0))), 8_000_000):
+        for names, _ in laid_out((t for b in batches for t in text_bytes(b.column(0))), 4_000_000):
             yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(names, return_counts=True))), names=["word", "n"])
 
     return map_arrow(texts, run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -204,7 +208,7 @@ def fill_filters(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             )
 
     counted = map_arrow(texts, count, "place int, pairs binary, n binary, first binary, second binary")
-    counted = counted.repartition("place").sortWithinPartitions("place")
+    counted = counted.repartitionById(vocabulary.filters, F.col("place")).sortWithinPartitions("place")
     path = scratch_path(texts.sparkSession, "filters")
     map_arrow(counted, fill, "place int, bits binary, fit array<double>").write.parquet(path)
     return texts.sparkSession.read.parquet(path)
@@ -306,10 +310,10 @@ def score_texts(
                     continue
                 now, kind = divmod(int(key[start]), 4)
                 if now != place:
-                    place, bits, words, counts = now, np.zeros(64, np.uint8), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                    place, bits, words, counts = now, np.zeros(1, np.uint64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
                 rows = batch.slice(start, end - start)
                 if kind == FILTER:
-                    bits = np.frombuffer(rows["bits"][0].as_py(), np.uint8)
+                    bits = np.frombuffer(rows["bits"][0].as_py(), np.uint64)
                 elif kind == WORD:
                     words.append(rows["word"].to_numpy())
                     counts.append(rows["n"].to_numpy())
@@ -346,7 +350,7 @@ def score_texts(
     asked = map_arrow(
         docs.select(id_col, text_col), ask, f"place int, kind int, {sums}, texts binary, pairs binary, worth binary, words binary"
     )
-    met = asked.unionByName(table, allowMissingColumns=True).repartition("place").sortWithinPartitions("place", "kind")
+    met = asked.unionByName(table, allowMissingColumns=True).repartitionById(vocabulary.filters, F.col("place")).sortWithinPartitions("place", "kind")
     scored = map_arrow(met, answer, sums).groupBy("part", "text").agg(
         F.max("id").alias("id"), *[F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score")]
     )
