@@ -32,9 +32,10 @@ MOST_WORDS = 2_000_000
 FILTER_TOKENS, LEAST_FILTERS = 4_000_000, 32
 STEP = 2**0.5  # ratio of neighbouring count levels
 PROBES = 6
-BITS_PER_ENTRY = 28
+BITS_PER_ENTRY = 24
 PRIORS = 10.0 ** np.arange(0, 12.5, 0.5)
-TEXTS_AT_ONCE = 500
+# Tokens counted, and texts scored, together in a worker's memory.
+TOKENS_AT_ONCE, TEXTS_AT_ONCE = 1_500_000, 500
 END = b" "  # stands for the end of a text; no word holds a space
 # Frequencies and counts travel as steps of a logarithmic scale, one byte each.
 STEPS_PER_DECADE = 18
@@ -110,13 +111,14 @@ def marks(cells: np.ndarray, mixed: np.ndarray, level: int) -> tuple[np.ndarray,
     bits = np.uint64(1) << (mixed & np.uint64(63))
     for shift in range(6, 6 * PROBES, 6):
         bits |= np.uint64(1) << (mixed >> np.uint64(shift) & np.uint64(63))
-    return (mixed >> np.uint64(6 * PROBES)) & np.uint64(len(cells) - 1), bits
+    at = (mixed >> np.uint64(6 * PROBES)) * np.uint64(len(cells)) >> np.uint64(64 - 6 * PROBES)
+    return at, bits
 
 
 def filled_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter that holds each pair once for every level that its count reaches; its size is a power of 2."""
+    """A filter that holds each pair once for every level that its count reaches."""
     levels = np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64) + 1
-    cells = np.zeros(1 << (int(levels.sum()) * BITS_PER_ENTRY // 64).bit_length(), np.uint64)
+    cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     mixed = mixed_names(pairs)
     for level in range(1, int(levels.max(initial=0)) + 1):
         np.bitwise_or.at(cells, *marks(cells, mixed[levels >= level], level))
@@ -165,7 +167,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (its name) and ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, _ in laid_out((t for b in batches for t in text_bytes(b.column(0))), 4_000_000):
+        for names, _ in laid_out((t for b in batches for t in text_bytes(b.column(0))), TOKENS_AT_ONCE):
             yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(names, return_counts=True))), names=["word", "n"])
 
     return map_arrow(texts, run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -177,7 +179,7 @@ def fill_filters(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shipped.value
-        for names, starts in laid_out((t for b in batches for t in text_bytes(b.column(0))), 4_000_000):
+        for names, starts in laid_out((t for b in batches for t in text_bytes(b.column(0))), TOKENS_AT_ONCE):
             frequent, counts = known.look_up(names)
             previous = before(names, starts)
             place, pair = known.pairs(names[previous], names, frequent)
