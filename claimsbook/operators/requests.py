@@ -21,7 +21,7 @@ from claimsbook.functions.tax_id import digits, pad_tax_id
 from claimsbook.functions.text import strip_ws
 from claimsbook.operators.firstrow import first_per_key
 from claimsbook.operators.ranking import running_max_before, with_positions
-from claimsbook.session import ship_to_executors
+from claimsbook.session import scratch_path, ship_to_executors
 
 DEFAULT_PAGE = 1
 DEFAULT_PAGE_LIMIT = 10
@@ -269,7 +269,10 @@ def request_heavy_hitters(requests: DataFrame, k: int = SKETCH_COUNTERS) -> Data
         [T.StructField("tax_id", T.StringType()), T.StructField("count", T.LongType()), T.StructField("n", T.LongType())]
     )
     ship_to_executors(_misra_gries)
-    summaries = ids.mapInPandas(lambda it: _misra_gries(it, k), schema)
+    # Stored, as they are small and used three times: the log is read once.
+    path = scratch_path(requests.sparkSession, "summaries")
+    ids.mapInPandas(lambda it: _misra_gries(it, k), schema).write.parquet(path)
+    summaries = requests.sparkSession.read.parquet(path)
     per_part = summaries.groupBy("tax_id").agg(F.sum("count").alias("count"))
     n = summaries.agg(F.sum("n")).scalar()
     merged = per_part.filter(F.col("tax_id").isNotNull())
@@ -279,3 +282,28 @@ def request_heavy_hitters(requests: DataFrame, k: int = SKETCH_COUNTERS) -> Data
     return est.filter((F.col("requests_estimate") > 0) & (F.col("requests_estimate") >= threshold)).select(
         "tax_id", F.col("requests_estimate").cast("bigint").alias("requests_estimate")
     )
+
+
+def lookup_bursts(requests: DataFrame, gap: str = "3 hours") -> DataFrame:
+    """Lookups of one operator that follow each other in less than ``gap``, as one burst each.
+
+    Returns ``tax_id``, ``started_at``, ``last_at`` and ``requests``. Lookups that
+    ask for no digits are ignored.
+    """
+    asked = asked_tax_id(_requests(requests, *LOOKUP_ENDPOINTS)).filter(F.col("asked").isNotNull())
+    # Session windows also join rows that lie exactly their length apart.
+    session = F.session_window("requested_at", f"{gap} -1 microseconds")
+    return asked.groupBy(F.col("asked").alias("tax_id"), session).agg(
+        F.min("requested_at").alias("started_at"), F.max("requested_at").alias("last_at"), F.count(F.lit(1)).alias("requests")
+    ).select("tax_id", "started_at", "last_at", "requests")
+
+
+def join_bursts(bursts: DataFrame, gap: str = "3 hours") -> DataFrame:
+    """Bursts of parts of a log joined to those of the whole."""
+    in_order = Window.partitionBy("tax_id").orderBy("started_at", "last_at")
+    before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = before.isNull() | (F.col("started_at") >= before + F.expr(f"INTERVAL {gap}"))
+    numbered = bursts.withColumn("_begins", begins.cast("int")).withColumn("_burst", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("tax_id", "_burst").agg(
+        F.min("started_at").alias("started_at"), F.max("last_at").alias("last_at"), F.sum("requests").alias("requests")
+    ).drop("_burst")

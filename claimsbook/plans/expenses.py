@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsbook.functions.report import money_text, tax_id_text
-from claimsbook.operators import analytics, asof, filings, registry
+from claimsbook.operators import analytics, asof, filings, registry, shifts
 from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
 from claimsbook.plans.sqltext import (
     CLEAN_EXPENSES_SQL,
@@ -62,6 +62,11 @@ def filings_as_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.as_registered(expenses(spark, tables_dir), read_table(spark, tables_dir, "registry_snapshots"))
 
 
+def expense_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarters in which an operator's expense moved to a lastingly higher or lower level."""
+    return shifts.level_shifts(expenses(spark, tables_dir))
+
+
 def period_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, total and count of loaded expenses per quarter."""
     return analytics.period_means(expenses(spark, tables_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import registry
+from claimsbook.plans.sqltext import CLAIMS_LINES_SQL, ENRICHMENT_SQL, IDENTITY_SQL, pad_id, valid_id
 from claimsbook.session import checkpoint_dir, scratch_path
 from claimsbook.sources.tables import read_table
 from claimsbook.streaming import jobs
@@ -51,3 +52,45 @@ def registry_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, ck = _paths(spark, "operators")
     ops = registry.clean_registry(read_table(spark, tables_dir, "registry_rows"))
     return jobs.upsert_registry(spark, jobs.stream_table(spark, tables_dir, "registry_updates"), ops, table, ck)
+
+
+def lookup_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookups of the same operator that follow closely on each other, from the request log stream."""
+    table, ck = _paths(spark, "bursts")
+    return jobs.watch_bursts(spark, jobs.stream_table(spark, tables_dir, "api_requests"), table, ck)
+
+
+def restated_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expense summary kept current from the ledger stream, restated amounts replacing earlier ones."""
+    table, ck = _paths(spark, "restated")
+    registry_rows = read_table(spark, tables_dir, "registry_rows")
+    return jobs.keep_summary(spark, jobs.stream_table(spark, tables_dir, "ledger_rows"), registry_rows, table, ck)
+
+
+RESTATED_SUMMARY_SQL = f"""WITH l AS (
+  SELECT i.tax_id, i.legal_name, l.amount, row_number() OVER (
+    PARTITION BY i.tax_id, year, quarter
+    ORDER BY landed_at DESC, CASE WHEN lower(member) LIKE '%.csv' THEN 0 WHEN lower(member) LIKE '%.txt' THEN 1 ELSE 2 END,
+             member, archive, line_no) AS place
+  FROM ({CLAIMS_LINES_SQL}) l JOIN ({IDENTITY_SQL}) i ON l.reg_id = i.reg_id
+  WHERE amount > 0 AND year IS NOT NULL
+)
+SELECT legal_name, state, CAST(sum(amount) AS DECIMAL(18,2)) AS total,
+       CAST(round(sum(amount) / count(*), 2) AS DECIMAL(18,2)) AS mean,
+       CAST(round(coalesce(stddev_samp(CAST(amount AS DOUBLE)), 0), 2) AS DECIMAL(18,2)) AS stddev
+FROM l LEFT JOIN ({ENRICHMENT_SQL}) e ON l.tax_id = e.tax_id
+WHERE place = 1 AND legal_name IS NOT NULL AND {valid_id('l.tax_id')}
+GROUP BY legal_name, state"""
+
+_ASKED = pad_id("cnpj")
+LOOKUP_BURSTS_SQL = f"""WITH r AS (
+  SELECT {_ASKED} AS tax_id, requested_at FROM api_requests
+  WHERE endpoint IN ('detail', 'expenses') AND {_ASKED} IS NOT NULL
+),
+b AS (
+  SELECT *, CASE WHEN requested_at < lag(requested_at) OVER w + INTERVAL 3 HOUR THEN 0 ELSE 1 END AS begins
+  FROM r WINDOW w AS (PARTITION BY tax_id ORDER BY requested_at)
+),
+n AS (SELECT *, sum(begins) OVER (PARTITION BY tax_id ORDER BY requested_at ROWS UNBOUNDED PRECEDING) AS burst FROM b)
+SELECT tax_id, min(requested_at) AS started_at, max(requested_at) AS last_at, count(*) AS requests
+FROM n GROUP BY tax_id, burst"""

@@ -18,7 +18,7 @@ from claimsbook.plans.expenses import expenses
 from claimsbook.plans.ledger import consolidated
 from claimsbook.plans.summary import loaded_summary
 from claimsbook.session import scratch_path
-from claimsbook.sinks import csv_export, warehouse
+from claimsbook.sinks import csv_export, lookup_layout, warehouse
 from claimsbook.sources.tables import read_table
 
 PERIOD_PARTITIONS = ["year", "quarter"]
@@ -60,6 +60,13 @@ def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.constraint_audit(cand, expenses(spark, tables_dir), loaded_summary(spark, tables_dir))
 
 
+def expenses_lookup_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the expenses for lookups by operator and by quarter, and report what each lookup reads."""
+    path = scratch_path(spark, "expenses-by-lookup")
+    lookup_layout.write_for_lookups(expenses(spark, tables_dir), path)
+    return lookup_layout.lookup_costs(spark.read.parquet(path))
+
+
 def append(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
     """Append the loaded expenses to the stored table at ``table_path``; one row with the count."""
     n = warehouse.append_rows(expenses(spark, tables_dir), table_path, PERIOD_PARTITIONS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,24 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The current version of the table at ``root``, or None when none was published."""
     path = current_version(spark, root)
     return None if path is None else spark.read.parquet(path)
+
+
+class Versions:
+    """The versions of a table that one run publishes, of which it keeps the last few.
+
+    Only versions made by this object are ever removed, and only after later
+    ones have become current.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
+        self.spark, self.root, self.keep, self.made = spark, root.rstrip("/"), keep, []
+
+    def publish(self, write: Callable[[str], None], tag: str = "") -> None:
+        """Let ``write`` fill a new folder and make it the current version; ``tag`` begins its name."""
+        path = f"{self.root}/version={tag}{uuid.uuid4().hex}"
+        write(path)
+        switch_version(self.spark, self.root, path)
+        self.made.append(path)
+        while len(self.made) > self.keep:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.made.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)

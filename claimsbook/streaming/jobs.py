@@ -10,20 +10,22 @@ split into batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsbook.functions.text import clean_reg_id
-from claimsbook.operators import ledger, registry
+from claimsbook.operators import filings, ledger, registry, requests
 from claimsbook.operators.firstrow import first_per_key
-from claimsbook.sinks.warehouse import publish_version, read_current
+from claimsbook.sinks.warehouse import Versions, current_version, publish_version, read_current
 from claimsbook.sources import archives
 from claimsbook.sources.tables import stored_table, table_path
 
 LEDGER_KEY = ["archive", "member", "line_no"]
 PERIOD = ["year", "quarter"]
+EXPENSES_SCHEMA = "tax_id string, legal_name string, quarter smallint, year smallint, amount decimal(18,2)"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -52,11 +54,6 @@ def run_until_caught_up(stream: DataFrame, merge: Callable[[DataFrame, int], Non
         raise q.exception()
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage to the target table before overwriting it."""
-    return df.checkpoint(eager=True)
-
-
 # -- ledger records -----------------------------------------------------------------
 
 def ledger_merge(spark: SparkSession, table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
@@ -135,13 +132,14 @@ LATE_TOLERANCE = "4 days"
 
 def request_count_merge(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
     """Replace the counts of the (hour, endpoint) groups updated by the batch."""
+    versions = Versions(spark, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upd = batch.select(F.col("window.start").alias("hour"), "endpoint", F.col("count").alias("requests"))
         stored = read_current(spark, table)
         if stored is not None:
             upd = stored.join(upd.select("hour", "endpoint"), ["hour", "endpoint"], "left_anti").unionByName(upd)
-        publish_version(upd, table)
+        versions.publish(upd.write.parquet)
 
     return merge
 
@@ -169,30 +167,42 @@ def count_requests(spark: SparkSession, stream: DataFrame, table: str, checkpoin
 # -- expenses upsert ----------------------------------------------------------------
 
 
+def expense_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """Where each period's rows are stored now: folders by ``<year>-<quarter>``."""
+    listed = read_current(spark, table)
+    return {} if listed is None else {r["period"]: r["path"] for r in listed.collect()}
+
+
 def expenses_merge(spark: SparkSession, table: str, identity: DataFrame) -> Callable[[DataFrame, int], None]:
     """Merge a batch's claims lines into the expenses table by the first-row rule.
 
-    Only the batch's periods are read back and rewritten, with dynamic
-    partition overwrite.
+    Only the batch's periods are read back and written again, into new folders.
+    A short list of all periods' folders then takes effect in one step, so a
+    merge that stops halfway leaves the table as it was.
     """
+    versions = Versions(spark, table)
+    key = ["tax_id", "year", "quarter"]
+    period = F.concat_ws("-", "year", "quarter")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = ledger.claims_lines(batch).filter(F.col("amount") > 0).withColumn("_order", ledger.record_order())
-        lines = lines.filter(F.col("year").isNotNull())
+        lines = ledger.claims_lines(batch).filter((F.col("amount") > 0) & F.col("year").isNotNull())
+        lines = lines.withColumn("_order", ledger.record_order())
         per_reg = first_per_key(
             lines.select("reg_id", "year", "quarter", "amount", "_order"), ["reg_id", "year", "quarter"], ["_order"]
         )
-        rows = per_reg.join(identity, "reg_id", "inner").select(
-            "tax_id", "legal_name", "year", "quarter", "amount", "_order"
-        )
-        rows = first_per_key(rows, ["tax_id", "year", "quarter"], ["_order"])
-        stored = stored_table(spark, table)
-        if stored is not None:
-            touched = rows.select("year", "quarter").distinct()
-            stored = stored.join(touched, ["year", "quarter"], "left_semi")
-            rows = first_per_key(stored.select(*rows.columns).unionByName(rows), ["tax_id", "year", "quarter"], ["_order"])
-        out = _materialise(rows.select("tax_id", "legal_name", "amount", "_order", "year", "quarter"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(table)
+        rows = per_reg.join(identity, "reg_id", "inner").select(*key, "legal_name", "amount", "_order")
+        parts = expense_parts(spark, table)
+        touched = [r[0] for r in lines.select(period).distinct().collect()]
+        stored = [parts[p] for p in touched if p in parts]
+        if stored:
+            rows = spark.read.parquet(*stored).select(*rows.columns).unionByName(rows)
+        merged = first_per_key(rows, key, ["_order"]).withColumn("period", period)
+        path = f"{table.rstrip('/')}/periods-{uuid.uuid4().hex}"
+        merged.repartition("period").write.partitionBy("period").parquet(path)
+        written = stored_table(spark, path)
+        if written is not None:
+            parts |= {r["period"]: f"{path}/period={r['period']}" for r in written.select("period").distinct().collect()}
+            versions.publish(spark.createDataFrame(list(parts.items()), "period string, path string").coalesce(1).write.parquet)
 
     return merge
 
@@ -200,7 +210,8 @@ def expenses_merge(spark: SparkSession, table: str, identity: DataFrame) -> Call
 def upsert_expenses(spark: SparkSession, stream: DataFrame, identity: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep the expenses table current as ledger members land; returns it."""
     run_until_caught_up(stream, expenses_merge(spark, table, identity), checkpoint)
-    stored = spark.read.parquet(table)
+    parts = expense_parts(spark, table)
+    stored = spark.read.parquet(*parts.values()) if parts else spark.createDataFrame([], EXPENSES_SCHEMA)
     return stored.select(
         "tax_id",
         "legal_name",
@@ -215,6 +226,7 @@ def upsert_expenses(spark: SparkSession, stream: DataFrame, identity: DataFrame,
 
 def registry_merge(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
     """Merge a batch of snapshot rows: per tax id the greatest (snapshot_at, src_line) wins."""
+    versions = Versions(spark, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         cand = registry.snapshot_candidates(batch)
@@ -223,7 +235,7 @@ def registry_merge(spark: SparkSession, table: str) -> Callable[[DataFrame, int]
         merged = registry.last_per_key(
             stored.unionByName(latest.select(*stored.columns)), ["tax_id"], ["snapshot_at", "src_line"]
         )
-        publish_version(merged, table)
+        versions.publish(merged.write.parquet)
 
     return merge
 
@@ -238,3 +250,88 @@ def upsert_registry(spark: SparkSession, stream: DataFrame, operators: DataFrame
         publish_version(initial, table)
     run_until_caught_up(stream, registry_merge(spark, table), checkpoint)
     return read_current(spark, table).select(*registry.OPERATOR_COLUMNS)
+
+
+# -- lookup bursts ------------------------------------------------------------------
+
+
+def burst_merge(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
+    """Join the bursts of a batch to those stored; a batch merged before is left out.
+
+    A version names the last batch it holds, and becomes current with it in one step.
+    """
+    versions = Versions(spark, table)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        current = current_version(spark, table)
+        if current is not None and int(current.rsplit("batch", 1)[1].split("-")[0]) >= batch_id:
+            return
+        bursts = requests.lookup_bursts(batch)
+        if current is not None:
+            bursts = spark.read.parquet(current).unionByName(bursts)
+        versions.publish(requests.join_bursts(bursts).write.parquet, f"batch{batch_id}-")
+
+    return merge
+
+
+def watch_bursts(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Keep the bursts of lookups current as requests arrive, however late; returns them."""
+    run_until_caught_up(stream, burst_merge(spark, table), checkpoint)
+    return read_current(spark, table).select("tax_id", "started_at", "last_at", "requests")
+
+
+# -- restated summary ---------------------------------------------------------------
+
+
+def restated_merge(spark: SparkSession, table: str, registry_rows: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Let the lines of a batch replace earlier ones, and total the names again whose lines changed.
+
+    The lines in force and the summary are one version, so they always belong
+    together, and a batch merged twice changes nothing.
+    """
+    versions = Versions(spark, table)
+    identity, lookup = registry.identity_lookup(registry_rows), registry.enrichment_lookup(registry_rows)
+    key = ["tax_id", "year", "quarter"]
+
+    def total(lines: DataFrame) -> DataFrame:
+        filed = lines.select(
+            F.lit(None).cast("long").alias("src_line"),
+            F.col("tax_id").alias("cnpj"),
+            F.col("legal_name").alias("razao_social"),
+            F.col("amount").cast("string").alias("valor_despesas"),
+        )
+        return filings.summarize(filings.enrich(filings.validate_rows(filed), lookup))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        lines = ledger.claims_lines(batch).filter(F.col("year").isNotNull())
+        latest = F.struct(
+            -F.unix_micros("landed_at"), ledger.member_rank(F.col("member")), "member", "archive", "line_no"
+        ).alias("_order")
+        new = ledger.attach_identity(lines, identity).select(*key, "legal_name", "amount", latest)
+        new = first_per_key(new, key, ["_order"])
+        current = current_version(spark, table)
+        stored = None if current is None else spark.read.parquet(f"{current}/lines")
+
+        def write(path: str) -> None:
+            if stored is None:
+                new.write.parquet(f"{path}/lines")
+                total(spark.read.parquet(f"{path}/lines")).write.parquet(f"{path}/summary")
+                return
+            first_per_key(stored.unionByName(new), key, ["_order"]).write.parquet(f"{path}/lines")
+            merged = spark.read.parquet(f"{path}/lines")
+            # Names on both sides of a replacement; a line without a name is in no total.
+            replaced = merged.join(stored.select(*key, "_order"), [*key, "_order"], "left_anti").select(*key, "legal_name")
+            before = stored.join(replaced.select(*key), key, "left_semi")
+            names = replaced.select("legal_name").union(before.select("legal_name")).distinct()
+            kept = spark.read.parquet(f"{current}/summary").join(names, "legal_name", "left_anti")
+            kept.unionByName(total(merged.join(names, "legal_name", "left_semi"))).write.parquet(f"{path}/summary")
+
+        versions.publish(write)
+
+    return merge
+
+
+def keep_summary(spark: SparkSession, stream: DataFrame, registry_rows: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Keep the summary per operator name and state current as ledgers land and are restated; returns it."""
+    run_until_caught_up(stream, restated_merge(spark, table, registry_rows), checkpoint)
+    return spark.read.parquet(f"{current_version(spark, table)}/summary").select(*filings.SUMMARY_COLUMNS)

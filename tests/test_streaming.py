@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsbook.operators import ledger, registry
+from claimsbook.operators.requests import lookup_bursts
 from claimsbook.plans import archives as archive_plans
 from claimsbook.plans import ledger as ledger_plans
 from claimsbook.plans import warehouse
@@ -99,3 +100,45 @@ def test_archive_ingest_expands_each_archive_once(spark, sf001, work):
     out = jobs.ingest_archives(spark, _stream(spark, blobs, src), table, ck)
     _same(out, archive_records(blobs))
     assert archive_plans.archive_scan(spark, sf001).count() == out.count()
+
+
+def test_expenses_survive_a_merge_that_stops_halfway(spark, sf001, work, monkeypatch):
+    rows = read_table(spark, sf001, "ledger_rows")
+    ident = registry.identity_lookup(read_table(spark, sf001, "registry_rows"))
+    table = os.path.join(work, "t")
+    early, late = (rows.filter(f"line_no % 2 = {k}") for k in (0, 1))
+    jobs.expenses_merge(spark, table, ident)(early, 0)
+    before = jobs.expense_parts(spark, table)
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(jobs.Versions, "publish", stop)
+        jobs.expenses_merge(spark, table, ident)(late, 1)
+    assert jobs.expense_parts(spark, table) == before
+    jobs.expenses_merge(spark, table, ident)(late, 1)
+    jobs.expenses_merge(spark, table, ident)(late, 1)
+    stored = spark.read.parquet(*jobs.expense_parts(spark, table).values())
+    want = ledger_plans.consolidated(spark, sf001, None).where("year IS NOT NULL")
+    _same(stored.select("tax_id", "year", "quarter", "amount"), want.select("tax_id", "year", "quarter", "amount"))
+
+
+def test_bursts_and_restated_summary_in_parts(spark, sf001, work):
+    reqs, lines = read_table(spark, sf001, "api_requests"), read_table(spark, sf001, "ledger_rows")
+    _split(spark, reqs, "request_id", 5, os.path.join(work, "requests"))
+    bursts = jobs.watch_bursts(spark, _stream(spark, reqs, f"{work}/requests"), f"{work}/b", f"{work}/b-ck")
+    want = lookup_bursts(reqs)
+    _same(bursts, want)
+    # A batch merged before is not counted again.
+    jobs.burst_merge(spark, f"{work}/b")(reqs, 4)
+    _same(jobs.read_current(spark, f"{work}/b").select(*want.columns), want)
+    # Only the last few versions of the run are left.
+    assert sum(name.startswith("version=") for name in os.listdir(f"{work}/b")) == 3
+
+    registry_rows = read_table(spark, sf001, "registry_rows")
+    _split(spark, lines, "landed_at", 4, os.path.join(work, "ledger"))
+    parts = jobs.keep_summary(spark, _stream(spark, lines, f"{work}/ledger"), registry_rows, f"{work}/s", f"{work}/s-ck")
+    jobs.restated_merge(spark, f"{work}/whole", registry_rows)(lines, 0)
+    whole = spark.read.parquet(f"{jobs.current_version(spark, f'{work}/whole')}/summary")
+    _same(parts, whole.select(*parts.columns))
