@@ -23,6 +23,10 @@ Q = 12
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # A block of items is sent to the workers at a time; this bounds its size.
 BLOCK_CHARS = 4_000_000
+# A q-gram that an item repeats more often does not tell where in the item it lies.
+MOST_REPEATS = 8
+# Characters of text that a repetitive item is aligned with at a time.
+STRETCH = 1 << 16
 # A word or a single other character.
 WORD = re.compile(r"\w+|[^\w\s]")
 
@@ -57,6 +61,12 @@ def gram_names(points: np.ndarray) -> np.ndarray:
     return whole
 
 
+def repeats(names: np.ndarray) -> np.ndarray:
+    """How often each element occurs in the array."""
+    _, code, times = np.unique(names, return_inverse=True, return_counts=True)
+    return times[code]
+
+
 def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:
     """Fewest edits between ``item`` and any part of ``text``: (edits, start, end), or None above ``most``.
 
@@ -79,6 +89,30 @@ def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, in
     return (int(cost[end]), int(start[end]), end) if cost[end] <= most else None
 
 
+def edits_near(item: np.ndarray, text: np.ndarray, low: int, width: int, most: int) -> tuple[int, int, int] | None:
+    """As :func:`edits_within`, for alignments that stay on the ``width`` diagonals from ``low`` on.
+
+    Row after row the band moves one character on, so a long item costs its
+    length times the width. Beyond the text's ends lie characters that equal none.
+    """
+    whole = np.full(len(item) + width, 0xFFFFFFFF, np.uint32)
+    begin, end = max(low, 0), min(low + len(whole), len(text))
+    whole[begin - low : max(begin, end) - low] = text[begin : max(begin, end)]
+    steps = np.arange(width, dtype=np.int32)
+    cost, start = np.zeros(width, np.int32), steps + np.int32(low)
+    for row, c in enumerate(item):
+        diagonal = cost + (whole[row : row + width] != c)
+        above = np.append(cost[1:] + 1, np.int32(1 << 30))
+        best, begun = np.minimum(diagonal, above), np.where(diagonal <= above, start, np.append(start[1:], start[-1]))
+        run = best - steps
+        source = np.maximum.accumulate(np.where(run == np.minimum.accumulate(run), steps, 0))
+        cost, start = run[source] + steps, begun[source]
+        if cost.min() > most:
+            return None
+    at = int(cost.argmin())
+    return int(cost[at]), max(int(start[at]), 0), min(low + len(item) + at, len(text))
+
+
 class ShortItems:
     """Items that must occur unchanged, between word boundaries."""
 
@@ -119,12 +153,35 @@ class Passages:
         self.needed = sizes - Q + 1 - Q * self.edits
         names = [gram_names(p) for p in self.points]
         grams = np.concatenate([np.empty(0, np.uint64), *names])
-        order = np.argsort(grams, kind="stable")
-        self.grams = grams[order]
-        self.item = np.repeat(np.arange(len(items)), np.array([len(n) for n in names], np.int64))[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *[np.arange(len(n)) for n in names]])[order]
+        item = np.repeat(np.arange(len(items)), np.array([len(n) for n in names], np.int64))
+        place = np.concatenate([np.empty(0, np.int64), *[np.arange(len(n)) for n in names]])
         self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self.grams >> np.uint64(42)] = True
+        self.maybe[grams >> np.uint64(42)] = True
+        # Q-grams that an item repeats a lot count as found wherever the others are.
+        vague = np.concatenate([np.empty(0, bool), *[repeats(n) > MOST_REPEATS for n in names]])
+        self.least = self.needed - np.bincount(item[vague], minlength=len(items))
+        self.repetitive = [(k, np.unique(names[k])) for k in np.flatnonzero(self.least < 1)]
+        clear = np.flatnonzero(~vague & (self.least[item] > 0))
+        order = clear[np.argsort(grams[clear], kind="stable")]
+        self.grams, self.item, self.place = grams[order], item[order], place[order]
+
+    def search_repetitive(self, text: str, points: np.ndarray, names: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Items made of a few q-grams, aligned wherever the text holds enough of those close together."""
+        for k, grams in self.repetitive:
+            hits, span = at[np.isin(names[at], grams)], len(self.points[k]) + int(self.edits[k])
+            dense = np.flatnonzero(hits[self.needed[k] - 1 :] - hits[: max(0, len(hits) - self.needed[k] + 1)] < span)
+            found, done = None, -1
+            for first in hits[dense]:
+                if first < done or (found and found[0] == 0):
+                    continue
+                low, done = max(0, int(first) - span), int(first) + STRETCH
+                exact = text.find(self.texts[k], low, done + span)
+                region = (0, exact - low, exact - low + len(self.texts[k])) if exact >= 0 else None
+                region = region or edits_within(self.points[k], points[low : done + span], int(self.edits[k]))
+                if region and (found is None or region[0] < found[0]):
+                    found = (region[0], low + region[1], low + region[2])
+            if found:
+                yield self.ids[k], found[1], found[2], found[0]
 
     def search(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """Items found in a normalised text: (item id, start, end, edits), each item's best region once."""
@@ -132,6 +189,7 @@ class Passages:
         points = code_points(text)
         names = gram_names(points)
         at = np.flatnonzero(self.maybe[names >> np.uint64(42)])
+        yield from self.search_repetitive(text, points, names, at)
         first, last = (np.searchsorted(self.grams, names[at], side) for side in ("left", "right"))
         times = last - first
         if not times.any():
@@ -149,7 +207,7 @@ class Passages:
         regions, counts = np.unique(key, axis=1, return_counts=True)
         best: dict[int, tuple[int, int, int]] = {}
         for (k, b), n in zip(regions.T, counts):
-            if n < self.needed[k] or best.get(k, (1,))[0] == 0:
+            if n < self.least[k] or best.get(k, (1,))[0] == 0:
                 continue
             w = int(self.edits[k]) + 1
             low = max(0, int(b) * w - (1 << 20) - w)
@@ -158,9 +216,9 @@ class Passages:
             if exact >= 0:
                 best[k] = (0, exact, exact + len(self.texts[k]))
                 continue
-            found = edits_within(self.points[k], points[low:high], int(self.edits[k]))
+            found = edits_near(self.points[k], points, (int(b) - 1) * w - (1 << 20), 4 * w, int(self.edits[k]))
             if found and found[0] < best.get(k, (1 << 30,))[0]:
-                best[k] = (found[0], low + found[1], low + found[2])
+                best[k] = found
         for k, (edits, start, end) in sorted(best.items()):
             yield self.ids[k], start, end, edits
 

@@ -1,10 +1,11 @@
 """Benchmark passages: exact and edited ones are found, and clean texts are not."""
 
 import random
+import time
 
 import numpy as np
 
-from claimsbook.llm.decontamination import code_points, drop_contaminated, edits_within, find_passages, normalised
+from claimsbook.llm.decontamination import Passages, code_points, drop_contaminated, edits_near, edits_within, find_passages, normalised
 
 
 def distance(a, b):
@@ -29,6 +30,32 @@ def test_alignment_equals_the_full_table():
         assert edits_within(code_points(a), code_points(b), edits - 1) is None
 
 
+def test_banded_alignment_equals_the_whole():
+    draw = random.Random(5)
+    for _ in range(300):
+        a = "".join(draw.choice("abc") for _ in range(draw.randrange(3, 15)))
+        b = "".join(draw.choice("abc") for _ in range(draw.randrange(0, 25)))
+        edits, start, end = edits_near(code_points(a), code_points(b), -len(a), len(a) * 2 + len(b) + 1, len(a))
+        assert edits == distance(a, b) == distance(a, b[start:end])
+
+
+def test_repetitive_and_long_texts():
+    draw = random.Random(6)
+    line, essay = "-" * 200, words(draw, 5000)[:30_000].strip()
+    broken = essay[:9000] + "#" + essay[9001:20_000] + essay[20_002:]
+    table = "name " + "- " * 60 + "total of all the columns above this line"
+    passages = Passages([(1, line), (2, essay), (3, table)], 0.05, 40)
+    began = time.monotonic()
+    assert list(passages.search("-" * 1_000_000)) == [(1, 0, 200, 0)]
+    assert list(passages.search("- " * 300_000)) == []
+    found = list(passages.search(normalised(words(draw, 900) + " " + broken + " end")))
+    assert [(i, edits) for i, _, _, edits in found] == [(2, 3)]
+    at = "so " + "- " * 50_000
+    assert [f[0] for f in passages.search(normalised(at + table.replace("total", "totals")))] == [3]
+    assert [f[::3] for f in passages.search("x " + "-" * 90 + "+" + "-" * 109 + " y")] == [(1, 1)]
+    assert time.monotonic() - began < 40
+
+
 def words(draw, n):
     return " ".join("".join(draw.choice("aeioulnrst") for _ in range(draw.randrange(2, 9))) for _ in range(n))
 
