@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsbook.llm import decontamination, language_id, near_dedup, source_mix, token_files
+from claimsbook.operators.firstrow import first_per_key
 from claimsbook.session import scratch_path
 from claimsbook.sources.tables import read_table
 
@@ -31,9 +32,20 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_dedup.group_near_copies(docs, NEAR_COPY_PERCENT)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, as one row for each id.
+
+    Of rows that share an id, the first in the order of their other columns
+    stays. Rows without an id go, as no later stage could tell them apart.
+    """
+    path = scratch_path(spark, "near-copies")
+    near_dedup.group_near_copies(docs, NEAR_COPY_PERCENT).write.parquet(path)
+    groups = spark.read.parquet(path)
+    kept = docs.where("doc_id IS NOT NULL").join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    # Ids on several rows are few, so only their rows are brought together.
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others = [c for c in docs.columns if c != "doc_id"]
+    first = first_per_key(kept.join(repeated, "doc_id", "left_semi"), ["doc_id"], others)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(first.select(*docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
