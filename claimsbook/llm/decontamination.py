@@ -206,7 +206,9 @@ class Passages:
         key = np.unique(np.vstack([key, np.tile(self.place[hit], 2)]), axis=1)[:2]
         regions, counts = np.unique(key, axis=1, return_counts=True)
         best: dict[int, tuple[int, int, int]] = {}
-        for (k, b), n in zip(regions.T, counts):
+        # The fullest bands first: later ones only need to be followed while they could be better.
+        order = np.argsort(-counts, kind="stable")
+        for (k, b), n in zip(regions.T[order], counts[order]):
             if n < self.least[k] or best.get(k, (1,))[0] == 0:
                 continue
             w = int(self.edits[k]) + 1
@@ -216,8 +218,8 @@ class Passages:
             if exact >= 0:
                 best[k] = (0, exact, exact + len(self.texts[k]))
                 continue
-            found = edits_near(self.points[k], points, (int(b) - 1) * w - (1 << 20), 4 * w, int(self.edits[k]))
-            if found and found[0] < best.get(k, (1 << 30,))[0]:
+            found = edits_near(self.points[k], points, (int(b) - 1) * w - (1 << 20), 4 * w, min(w, best.get(k, (w,))[0]) - 1)
+            if found:
                 best[k] = found
         for k, (edits, start, end) in sorted(best.items()):
             yield self.ids[k], start, end, edits

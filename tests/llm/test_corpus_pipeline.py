@@ -40,3 +40,17 @@ def test_odd_rows_through_all_stages(spark, sf001):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).where("doc_id = 3").count() >= 1
         stage(spark, docs.limit(0), sf001).collect()
+
+
+def test_repeated_rows_count_once(spark, sf001):
+    texts = {i: " ".join(f"word{i}x{k}" for k in range(40)) for i in range(12)}
+    rows = [(i, t, "en", f"s{i % 3}", len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    odd = spark.createDataFrame([rows[4], rows[4], (5, "zz " * 9, None, "s2", 1), (None, *rows[6][1:])], docs.schema)
+    single = corpus_pipeline.one_of_near_copies(spark, docs.union(odd), sf001)
+    assert sorted(map(tuple, single.collect())) == rows
+
+    def mixed(frame):
+        return sorted(r.doc_id for r in corpus_pipeline.mixed_sources(spark, frame, sf001).collect())
+
+    assert mixed(single) == mixed(docs)
