@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsbook.llm.workers import map_arrow, text_bytes
+from claimsbook.llm.workers import few_rows, map_arrow, text_bytes
 
 GRAM_BITS = 20  # n-grams are named by a hash of this many bits
 PROBES = 3
@@ -108,7 +108,7 @@ def learn_filters(
                 )
             held.clear()
 
-        for batch in batches:
+        for batch in few_rows(batches):
             for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 if lang not in held and len(held) >= 16:  # bounds the worker's memory
                     yield from flush()
@@ -153,7 +153,7 @@ def identify_languages(
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias("text_read"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [shipped.value.predict(t) for t in text_bytes(batch.column(len(kept)))]
             yield pa.RecordBatch.from_arrays(
                 [
