@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsbook.llm.workers import few_rows, map_arrow, text_bytes
+from claimsbook.session import scratch_path
 
 GRAM_BITS = 20  # n-grams are named by a hash of this many bits
 PROBES = 3
 SLOTS_PER_GRAM = 16
+MASK_BITS = 56  # languages in one mask, a multiple of 8
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII signs, digits and white space all count as a gap between words.
@@ -54,15 +56,23 @@ class LanguageFilters:
             yield (mixed ^ (mixed >> np.uint32(15))) & np.uint32(size - 1)
 
     @classmethod
-    def build(cls, languages: list[str], names: np.ndarray, language: np.ndarray) -> LanguageFilters:
-        """Filters from (n-gram, language index) pairs, sized by the fullest language."""
-        fullest = int(np.bincount(language, minlength=1).max()) if len(language) else 1
+    def build(cls, languages: list[str], names: np.ndarray, word: np.ndarray, mask: np.ndarray) -> LanguageFilters:
+        """Filters from n-grams and their language masks, sized by the fullest language.
+
+        Bit k of a mask of word w stands for language ``w * MASK_BITS + k``.
+        """
+        fullest = 1
+        for w in range(-(-len(languages) // MASK_BITS)):
+            own = mask[word == w]
+            fullest = max([fullest, *(int((own >> k & 1).sum()) for k in range(MASK_BITS))])
         size = 1 << max(10, (fullest * SLOTS_PER_GRAM - 1).bit_length())
         slices = np.zeros((max(1, -(-len(languages) // 8)), size), np.uint8)
-        for k in range(len(languages)):
-            own = names[language == k]
-            for at in cls.slots(own, size):
-                slices[k // 8, at] |= np.uint8(1 << k % 8)
+        for s, held in enumerate(slices):
+            w, first = divmod(8 * s, MASK_BITS)
+            own = word == w
+            bits = (mask[own] >> first & 255).astype(np.uint8)
+            for at in cls.slots(names[own], size):
+                np.bitwise_or.at(held, at, bits)
         fill = np.array([np.mean(slices[k // 8] >> (k % 8) & 1) for k in range(len(languages))])
         return cls(languages, slices, fill**PROBES)
 
@@ -92,8 +102,9 @@ def learn_filters(
 
     An n-gram belongs to each language in which it is at least ``least_share``
     times as frequent as in the language where it is most frequent, if it
-    occurs ``least_count`` times there. What reaches the driver is bounded by
-    languages times 2^20 n-gram names, whatever the number of documents.
+    occurs ``least_count`` times there. The executors fold the languages of each
+    n-gram into a mask, so at most 2^20 rows for every 56 languages reach the
+    driver, whatever the number of documents.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,17 +128,20 @@ def learn_filters(
         yield from flush()
 
     labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col))
-    counts = map_arrow(labelled, count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table = counts.toArrow()
-    languages = sorted(set(table["lang"].to_pylist()))
-    index = {lang: k for k, lang in enumerate(languages)}
-    lang = np.fromiter((index[x] for x in table["lang"].to_pylist()), np.int64, len(table))
-    gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
-    rate = n / np.bincount(lang, n, len(languages))[lang] if len(n) else n.astype(float)
-    most = np.zeros(1 << GRAM_BITS)
-    np.maximum.at(most, gram, rate)
-    own = (rate >= least_share * most[gram]) & (n >= least_count)
-    return LanguageFilters.build(languages, gram[own], lang[own])
+    spark = docs.sparkSession
+    path = scratch_path(spark, "ngram-counts")
+    counts = map_arrow(labelled, count, "lang string, gram int, n long")
+    counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+
+    totals = sorted(map(tuple, counts.groupBy("lang").agg(F.sum("n")).collect()))
+    places = [(lang, total, k // MASK_BITS, 1 << k % MASK_BITS) for k, (lang, total) in enumerate(totals)]
+    known = spark.createDataFrame(places, "lang string, total long, word int, bit long")
+    rated = counts.join(F.broadcast(known), "lang").withColumn("rate", F.col("n") / F.col("total"))
+    most = rated.groupBy("gram").agg(F.max("rate").alias("most"))
+    own = rated.join(most, "gram").where((F.col("rate") >= least_share * F.col("most")) & (F.col("n") >= least_count))
+    masks = own.groupBy("gram", "word").agg(F.bit_or("bit").alias("mask")).toArrow()
+    return LanguageFilters.build([lang for lang, _ in totals], *(masks[c].to_numpy() for c in ("gram", "word", "mask")))
 
 
 def identify_languages(

@@ -1,4 +1,9 @@
-"""Language identification: held-out accuracy and odd rows."""
+"""Language identification: against exact n-gram sets, held-out accuracy and odd rows."""
+
+import os
+import random
+import re
+from collections import Counter
 
 from claimsbook.llm.language_id import identify_languages, learn_filters
 from claimsbook.llm.queries import document_languages
@@ -11,6 +16,36 @@ def test_held_out_accuracy(spark, sf001):
     assert found.where("lang_pred = lang").count() >= 0.98 * found.count()
 
 
+def ngrams(text):
+    data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text or ''} ".lower().encode())
+    return [g for g in (data[i : i + 4] for i in range(len(data) - 3)) if g != b"    "]
+
+
+def test_equals_exact_sets(spark, data_root):
+    """Every text's language and score, with plain sets in place of hashed names and filters."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    rows = docs.select("doc_id", "text", "lang").collect()
+    counts = {}
+    for r in rows:
+        if r.lang is not None:
+            counts.setdefault(r.lang, Counter()).update(ngrams(r.text))
+    rates = {lang: {g: k / n.total() for g, k in n.items()} for lang, n in counts.items()}
+    most = {}
+    for rate in rates.values():
+        for g, x in rate.items():
+            most[g] = max(x, most.get(g, 0))
+    own = {lang: {g for g, x in rates[lang].items() if x >= most[g] / 2 and n[g] >= 3} for lang, n in counts.items()}
+    got = {r.doc_id: r for r in identify_languages(docs, learn_filters(docs)).collect()}
+    assert len(got) == len(rows) > 100
+    for r in rows:
+        grams = ngrams(r.text)
+        share = {lang: sum(g in held for g in grams) / max(1, len(grams)) for lang, held in own.items()}
+        best = max(sorted(share), key=share.get)
+        if share[best]:
+            assert abs(got[r.doc_id].score - share[best]) < 0.05
+            assert share[got[r.doc_id].lang_pred] > share[best] - 0.05
+
+
 def test_odd_rows(spark):
     rows = [(1, "the cat and the dog " * 9, "en"), (2, "der hund und die katze " * 9, "de"), (3, "the end", None)]
     filters = learn_filters(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
@@ -30,8 +65,8 @@ def test_nothing_learned(spark):
 
 
 def test_many_languages(spark):
-    """More languages than one filter slice holds."""
-    words = ["".join(chr(97 + (k * 7 + i * 3) % 26) for i in range(8)) for k in range(20)]
+    """More languages than one mask holds."""
+    words = ["".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=8)) for k in range(70)]
     rows = [(k, f"{w} " * 20, f"l{k:02}") for k, w in enumerate(words)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = identify_languages(docs, learn_filters(docs)).collect()
