@@ -4,8 +4,12 @@ A document is its set of distinct word shingles. MinHash samples of the set are
 cut into bands, and documents that share a band are candidates. The samples are
 also folded into a parity bitmap, an odd sketch: the population count of two
 sketches' XOR estimates a high similarity closely, so only close candidates
-form families. Within a family all pairs are compared on their full sets, and
-the links found join documents into components.
+form families. Within a family pairs are compared on their full sets, and the
+links found join documents into components.
+
+A large group of candidates is first compared with a few of its own members.
+What these connect needs no further comparison with each other, so a template
+shared by very many documents takes work in proportion to them.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsbook.llm.workers import map_arrow, sorted_runs, text_bytes
@@ -30,9 +34,11 @@ SKETCH_BITS = 1024
 # The sketch's estimate varies by about 0.025; candidates this far below the
 # threshold are still compared in full.
 MARGIN = 0.12
-# Members of one band bucket that are compared within one task; larger buckets
-# are compared block by block.
+# Members of a group, and shingles of their sets, that are compared within one
+# task; larger groups are compared block by block.
 BLOCK = 256
+BLOCK_SHINGLES = 1 << 20
+HUBS = 8  # members of a large group that all others are compared with first
 
 
 def banding(threshold: float) -> tuple[int, int]:
@@ -127,25 +133,80 @@ def signatures(docs: DataFrame, words_per_shingle: int, threshold: float) -> Dat
     return map_arrow(docs.select("id", "text"), run, "id long, n_shingles long, digest binary, bands binary, sketch binary")
 
 
-def in_blocks(members: DataFrame) -> DataFrame:
-    """Deal members of groups to tasks that compare all pairs of a group: ``id``, ``group`` -> also ``block``, ``task``.
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back, so that it is worked out once."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def blocks_needed() -> Column:
+    """Blocks for a group, from its members and their weight."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("weight") / BLOCK_SHINGLES)).alias("blocks")
+
+
+def around_hubs(crowd: DataFrame) -> DataFrame:
+    """Tasks that compare a few members of each large group, drawn by hash, with a slice of the group."""
+    draws = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"] for k in range(HUBS)]
+    hubs = crowd.groupBy("group", "blocks").agg(F.array_distinct(F.array(*draws)).alias("hubs"))
+    hubs = hubs.select("group", F.explode("hubs").alias("id"), "blocks")
+    hubs = hubs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    others = crowd.withColumn("part", F.pmod(F.xxhash64("id"), "blocks"))
+    task = F.xxhash64("group", "part").alias("task")
+    return hubs.select("id", F.lit(0).cast("long").alias("block"), task).union(
+        others.select("id", F.lit(1).cast("long").alias("block"), task)
+    )
+
+
+def in_blocks(crowd: DataFrame, threshold: float) -> DataFrame:
+    """Deal members of large groups to tasks of one or two blocks: ``id``, ``block``, ``task``.
 
-    Groups of one are dropped. A group of several blocks has a task for every
-    pair of blocks, so no task meets a large group as a whole.
+    Blocks hold sets of similar size. Two blocks meet unless their sizes are
+    too far apart for ``threshold``, or both hold ``settled`` members, which
+    are known to be connected.
     """
-    spark = members.sparkSession
-    path = scratch_path(spark, "groups")
-    members.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1").write.parquet(path)
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    width = max(-math.log(threshold), 0.01) * (1 + 1e-6)
+    crowd = crowd.withColumn("kind", F.floor(F.log("size") / width) * 2 + F.col("settled").cast("int"))
+    parts = crowd.groupBy("group", "kind").agg(blocks_needed())
+    parts = stored(parts.groupBy("group").agg(F.collect_list(F.struct("kind", "blocks")).alias("parts")), "parts")
+    meets = "abs(p.kind div 2 - kind div 2) <= 1 AND NOT (p.kind % 2 = 1 AND kind % 2 = 1)"
+    number = "transform(sequence(0L, p.blocks - 1), b -> shiftleft(p.kind, 32) + b)"
     return (
-        members.join(spark.read.parquet(path), "group")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("task", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")))
-        .drop("members", "other")
+        crowd.drop("blocks")
+        .join(parts, "group")
+        .withColumn("own", F.expr("filter(parts, p -> p.kind = kind)[0].blocks"))
+        .withColumn("block", F.expr("shiftleft(kind, 32) + pmod(xxhash64(id), own)"))
+        .withColumn("other", F.explode(F.expr(f"flatten(transform(filter(parts, p -> {meets}), p -> {number}))")))
+        .select("id", "block", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
     )
 
 
+def links_in_groups(members: DataFrame, threshold: float, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (``a``, ``b``) that connect all linked members of each group.
+
+    ``members`` has ``id``, ``group``, ``size`` (shingles of the set) and
+    ``weight`` (shingles that a task must hold for it). ``compare`` takes rows
+    of ``id``, ``block`` and ``task`` and returns links between members of a
+    task; in a task of two blocks only those across them.
+    """
+    groups = members.groupBy("group").agg(blocks_needed(), F.count(F.lit(1)).alias("members"))
+    groups = stored(groups.where("members > 1").drop("members"), "groups")
+    small = members.join(groups.where("blocks = 1"), "group")
+    small = small.select("id", F.lit(0).cast("long").alias("block"), F.xxhash64("group").alias("task"))
+    large = groups.where("blocks > 1")
+    if large.isEmpty():
+        return compare(small)
+
+    crowd = stored(members.join(large, "group"), "crowd")
+    first = stored(compare(around_hubs(crowd)), "first-links")
+    known = connected_components(first).withColumnRenamed("node", "id")
+    crowd = stored(crowd.join(known, "id", "left"), "crowd")
+    # Most members of a group are usually in one component by now.
+    main = stored(crowd.groupBy("group").agg(F.mode("component").alias("main")), "main")
+    crowd = crowd.join(main, "group").withColumn("settled", F.coalesce(F.col("component") == F.col("main"), F.lit(False)))
+    return first.union(compare(small.union(in_blocks(crowd, threshold))))
+
+
 def spanning_links(ids: np.ndarray, block: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect what all links of a task connect, at most one fewer than there are members.
 
@@ -176,27 +237,28 @@ def candidates(signed: DataFrame, threshold: float) -> DataFrame:
     """
     samples = math.prod(banding(threshold))
     value = F.split(F.regexp_replace(F.hex("bands"), "(.{8})(?=.)", "$1 "), " ")
-    keys = signed.select("id", F.posexplode(value).alias("band", "value"))
-    dealt = in_blocks(keys.select("id", "band", F.xxhash64("band", "value").alias("group")))
-    rows = dealt.drop("group").join(signed.select("id", "n_shingles", "bands", "sketch"), "id")
+    keys = signed.select("id", F.col("n_shingles").alias("size"), F.posexplode(value).alias("band", "value"))
+    keys = keys.select("id", F.xxhash64("band", "value").alias("group"), "size", F.lit(0).alias("weight"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for r in sorted_runs(batches, "task", ["id", "band", "block", "n_shingles", "bands", "sketch"]):
+        for r in sorted_runs(batches, "task", ["id", "block", "n_shingles", "sketch"]):
             n, size = len(r["id"]), r["n_shingles"]
             sketch = np.frombuffer(b"".join(r["sketch"]), np.uint64).reshape(n, -1)
-            bands = np.frombuffer(b"".join(r["bands"]), np.uint32).reshape(n, -1)
 
             def close(i: int, j: np.ndarray) -> np.ndarray:
                 near = np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j]) - 1e-9
-                near &= estimated_similarity(np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1), samples) >= threshold - MARGIN
-                # A pair that shares several bands counts in the first.
-                return near & ((bands[i] == bands[j]).argmax(axis=1) == r["band"][i])
+                different = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1)
+                return near & (estimated_similarity(different, samples) >= threshold - MARGIN)
 
             found = spanning_links(r["id"], r["block"], close)
             if found:
                 yield link_batch(found)
 
-    return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
+    def compare(dealt: DataFrame) -> DataFrame:
+        rows = dealt.join(signed.select("id", "n_shingles", "sketch"), "id")
+        return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
+
+    return links_in_groups(keys, threshold, compare)
 
 
 def shared_counts(sets: list[np.ndarray], split: int = 0) -> np.ndarray:
@@ -225,8 +287,8 @@ def shared_counts(sets: list[np.ndarray], split: int = 0) -> np.ndarray:
 def confirmed(families: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """Links between members of a family whose full sets share at least ``percent`` per cent of their union.
 
-    All pairs of a family are compared; links are returned as far as they
-    connect more than the others do.
+    ``families`` has ``id``, ``group`` and ``size``. Pairs are compared, and links
+    returned, as far as they can connect more than the others do.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,11 +296,8 @@ def confirmed(families: DataFrame, docs: DataFrame, words_per_shingle: int, perc
             packed = [shingle_set(t, words_per_shingle).tobytes() for t in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
 
-    spark = docs.sparkSession
-    path = scratch_path(spark, "shingles")
     texts = docs.join(families.select("id"), "id", "left_semi").select("id", "text")
-    map_arrow(texts, sets, "id long, shingles binary").write.parquet(path)
-    rows = in_blocks(families).drop("group").join(spark.read.parquet(path), "id")
+    shingles = stored(map_arrow(texts, sets, "id long, shingles binary"), "shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in sorted_runs(batches, "task", ["id", "block", "shingles"]):
@@ -258,7 +317,11 @@ def confirmed(families: DataFrame, docs: DataFrame, words_per_shingle: int, perc
             if found:
                 yield link_batch(found)
 
-    return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
+    def compare(dealt: DataFrame) -> DataFrame:
+        rows = dealt.join(shingles, "id")
+        return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
+
+    return links_in_groups(families.withColumn("weight", F.col("size")), percent / 100, compare)
 
 
 def group_near_copies(
@@ -276,11 +339,8 @@ def group_near_copies(
     and ``kept`` (whether that is its own). Rows with a null id are left out.
     Other columns are not read; an empty table gives no rows.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    path = scratch_path(spark, "signatures")
-    signatures(docs, words_per_shingle, percent / 100).write.parquet(path)
-    signed = spark.read.parquet(path)
+    signed = stored(signatures(docs, words_per_shingle, percent / 100), "signatures")
 
     # Equal sets are one class, which its smallest id stands for. A class may
     # hold much of the corpus, so its rows meet it slot by slot.
@@ -290,17 +350,15 @@ def group_near_copies(
         .groupBy("digest")
         .agg(F.min("id").alias("first_id"), F.collect_set(slot).alias("slots"))
     )
-    path = scratch_path(spark, "classes")
-    classes.write.parquet(path)
-    classes = spark.read.parquet(path)
+    classes = stored(classes, "classes")
 
     firsts = signed.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
     # Candidates fall into families, and each family is compared in full: sets
     # travel once for their family instead of once for every candidate pair.
-    path = scratch_path(spark, "families")
     families = connected_components(candidates(firsts, percent / 100))
-    families.select(F.col("node").alias("id"), F.col("component").alias("group")).write.parquet(path)
-    found = connected_components(confirmed(spark.read.parquet(path), docs, words_per_shingle, percent))
+    families = families.select(F.col("node").alias("id"), F.col("component").alias("group"))
+    families = stored(families.join(signed.select("id", F.col("n_shingles").alias("size")), "id"), "families")
+    found = connected_components(confirmed(families, docs, words_per_shingle, percent))
 
     component = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.explode("slots").alias("slot"), F.coalesce("component", "first_id").alias("component")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from claimsbook.llm.near_dedup import banding, group_near_copies
+from claimsbook.llm.near_dedup import banding, group_near_copies, in_blocks
 
 
 def brute_force(rows):
@@ -64,6 +64,36 @@ def test_buckets_of_several_blocks(spark, monkeypatch):
     assert got == {i: c for i, (_, c, _) in brute_force(rows).items()}
 
 
+def test_large_families_equal_all_pairs(spark, monkeypatch):
+    """Families of many blocks: copies of a template, chains, and members of very different sizes."""
+    from claimsbook.llm import near_dedup
+
+    monkeypatch.setattr(near_dedup, "BLOCK", 6)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
+    monkeypatch.setattr(near_dedup, "HUBS", 2)
+    draw = random.Random(8)
+    base = [f"w{k}" for k in range(200)]
+    texts = [edited(draw, base, 1) for _ in range(60)]
+    for _ in range(60):
+        base = edited(draw, base, 2)
+        texts.append(base[: draw.choice([200, 190, 150])])
+    draw.shuffle(texts)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.component_id for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: c for i, (_, c, _) in brute_force(rows).items()}
+
+
+def test_blocks_that_need_not_meet(spark):
+    """Members known to be connected, and sets of very different sizes, share no task."""
+    crowd = spark.range(20_000).selectExpr("id", "1L as `group`", "if(id % 2 = 0, 100, 1000) as size", "0 as weight", "id >= 100 as settled")
+    dealt = in_blocks(crowd, 0.85)
+    tasks = dealt.groupBy("task").count()
+    # Each size has 50 open members in one block, and 39 settled blocks that meet only this one.
+    assert tasks.count() == 2 * (1 + 39)
+    assert dealt.count() == 2 * (9950 + 50 * 40)
+    assert tasks.agg({"count": "max"}).first()[0] < 2 * 256 + 100
+
+
 def test_bands_find_links_at_the_threshold():
     assert banding(0.85) == (36, 7)
     for percent in range(30, 100):
