@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsbook.llm.workers import map_arrow, text_bytes
+from claimsbook.llm.workers import few_rows, map_arrow, text_bytes
 from claimsbook.session import scratch_path
 
 GRAM = 16  # bytes whose hash decides whether a position is picked
@@ -178,9 +178,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     Returns per input row the id column, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs), ``kept_sha256`` (lower-case hex digest of the
-    remaining bytes) and ``removed_spans`` (their start and end bytes). Null
-    texts count as empty. Repeated rows repeat each other's text, so all of it
-    goes. Other columns are not read.
+    remaining bytes), ``removed_spans`` (their start and end bytes) and
+    ``kept_bytes`` (what remains; a cut may fall within a character). Null texts
+    count as empty. Repeated rows repeat each other's text, so all of it goes.
+    Other columns are not read.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -218,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             "id",
             "row",
             F.octet_length("text").cast("long").alias("n_bytes"),
-            F.when(F.col("touched") == 1, F.col("text")).alias("text"),
+            "text",
             F.when(F.col("touched").isNull(), F.sha2("text", 256)).alias("sha"),
             "wanted",
             F.coalesce("touched", F.lit(0)).alias("touched"),
@@ -238,7 +239,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     kind = docs.schema[id_col].dataType.simpleString()
-    columns = f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed_spans array<struct<start:int,end:int>>"
+    columns = f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed_spans array<struct<start:int,end:int>>, kept_bytes binary"
     cut = map_arrow(texts.where("touched = 1").select("id", "row", "text").join(spans, "row", "left").select("id", "text", "spans"), cut_spans, columns)
     whole = texts.where("touched = 0").select(
         F.col("id").alias(id_col),
@@ -247,6 +248,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         F.lit(0).cast("long").alias("n_spans"),
         F.col("sha").alias("kept_sha256"),
         F.array().cast("array<struct<start:int,end:int>>").alias("removed_spans"),
+        F.col("text").cast("binary").alias("kept_bytes"),
     )
     return whole.union(cut)
 
@@ -441,10 +443,10 @@ def report(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join overlapping spans, cut them out and digest what is left."""
+    """Join overlapping spans, cut them out and return what is left, with its digest."""
     from hashlib import sha256
 
-    for batch in batches:
+    for batch in few_rows(batches):
         rows = []
         for text, spans in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist()):
             joined: list[list[int]] = []
@@ -453,15 +455,12 @@ def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     joined[-1][1] = max(joined[-1][1], s[1])
                 else:
                     joined.append(list(s))
-            digest, at = sha256(), 0
-            for start, end in joined:
-                digest.update(text[at:start])
-                at = end
-            digest.update(text[at:])
-            removed = sum(end - start for start, end in joined)
-            rows.append((len(text), removed, len(joined), digest.hexdigest(), [{"start": a, "end": b} for a, b in joined]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *columns], names=[batch.schema.names[0], "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed_spans"]
-        )
+            starts, ends = [0, *(end for _, end in joined)], [*(start for start, _ in joined), len(text)]
+            kept = b"".join(text[a:b] for a, b in zip(starts, ends))
+            removed = [{"start": a, "end": b} for a, b in joined]
+            rows.append((len(text), len(text) - len(kept), len(joined), sha256(kept).hexdigest(), removed, kept))
+        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(span), pa.binary())
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+        names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "removed_spans", "kept_bytes"]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[batch.schema.names[0], *names])

@@ -1,6 +1,8 @@
-"""Exact duplicates: against SQL over a whole table, and on odd rows."""
+"""Exact duplicates: against SQL and plain dictionaries over whole tables, and on odd rows."""
 
+import hashlib
 import os
+import re
 
 import duckdb
 
@@ -16,6 +18,24 @@ def test_equals_plain_grouping(spark, data_root):
     assert sorted(map(tuple, exact_copies(spark, folder).collect())) == want
 
 
+def test_equals_dictionary(spark, data_root):
+    """Every document, some again with other white space, and two very long texts that differ in their last letter."""
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    rows = [(r.doc_id, r.text) for r in table.select("doc_id", "text").collect()]
+    last = max(i for i, _ in rows)
+    rows += [(last + 1 + k, re.sub(" ", " \t\n", t or "")) for k, (_, t) in enumerate(rows[::3])]
+    last = max(i for i, _ in rows)
+    rows += [(last + k, "long text " * 300_000 + end) for k, end in enumerate("abba", 1)]
+    groups = {}
+    for i, t in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", t or ""), []).append(i)
+    want = [
+        (i, min(ids), len(ids), i == min(ids), hashlib.sha256(t.encode()).hexdigest()) for t, ids in groups.items() for i in ids
+    ]
+    got = group_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_odd_rows(spark):
     rows = [(5, "a  b"), (3, "a\t\nb"), (9, "a b "), (2, None), (1, ""), (7, "A b"), (7, "A b"), (None, "a b")]
     docs = spark.createDataFrame([(i, t, i, "x") for i, t in rows], "doc_id long, text string, slot long, head string")

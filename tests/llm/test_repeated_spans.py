@@ -25,7 +25,9 @@ def brute_force(rows, length):
 
 
 def result(frame):
-    return Counter((r[0], r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in frame.collect())
+    rows = frame.collect()
+    assert all(hashlib.sha256(r.kept_bytes).hexdigest() == r.kept_sha256 for r in rows)
+    return Counter((r[0], r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows)
 
 
 def noise(draw, n):
