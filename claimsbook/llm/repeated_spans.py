@@ -225,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             F.coalesce("touched", F.lit(0)).alias("touched"),
         )
     )
-    dealt.write.partitionBy("touched").parquet(path)
+    dealt.write.partitionBy("touched").parquet(path, compression="zstd")
     texts = spark.read.schema(dealt.schema).parquet(path)  # an empty table leaves no file to take it from
 
     repeated = blocks.where("copies > 1").select(
