@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsbook.functions.numbers import parse_money
-from claimsbook.functions.periods import archive_quarter, archive_year, base_name, utc_date
-from claimsbook.functions.text import clean_reg_id, strip_ws
+from claimsbook.functions.periods import archive_quarter, archive_year, base_name, period_key, utc_date
+from claimsbook.functions.text import clean_reg_id, clean_text, strip_ws
 from claimsbook.operators.firstrow import first_per_key
 
 CLAIMS_ACCOUNT = "41"
@@ -276,3 +276,41 @@ def account_rollup_gaps(scan: DataFrame) -> DataFrame:
         F.sum("closing").cast("decimal(38,2)").alias("children_total"),
     )
     return totals.filter(F.col("balance") != F.col("children_total"))
+
+
+def missing_filings(snapshots: DataFrame, ledger_rows: DataFrame) -> DataFrame:
+    """Registered operators without a ledger record for a quarter, and when they last filed before it.
+
+    A registry snapshot stands for the latest quarter that had ended by then
+    (UTC); of several for one quarter the earliest counts. Any record counts as
+    a filing, whatever its account or landing time. The quarters an operator
+    filed for are a short set, gathered with partial sets, so one that holds
+    much of the ledger never meets in one task.
+    """
+    ended = F.add_months(F.trunc(utc_date(F.col("snapshot_at")), "quarter"), -3)
+    times = snapshots.select("snapshot_at").distinct().groupBy(ended.alias("ended")).agg(F.min("snapshot_at").alias("snapshot_at"))
+    registered = (
+        snapshots.select("snapshot_at", clean_text(F.col("registro_ans")).alias("reg_id"))
+        .filter(F.col("reg_id").isNotNull())
+        .join(times, "snapshot_at")
+        .select("reg_id", period_key(F.year("ended"), F.quarter("ended")).alias("period"))
+        .distinct()
+    )
+    archive = F.col("archive")
+    filed = (
+        ledger_rows.select(
+            clean_reg_id(F.col("reg_ans")).alias("reg_id"), period_key(archive_year(archive), archive_quarter(archive)).alias("filed")
+        )
+        .filter(F.col("reg_id").isNotNull() & F.col("filed").isNotNull())
+        .groupBy("reg_id")
+        .agg(F.collect_set("filed").alias("filed"))
+    )
+    missing = registered.join(filed, "reg_id", "left").filter(~F.coalesce(F.array_contains("filed", F.col("period")), F.lit(False)))
+    last = F.array_max(F.filter("filed", lambda p: p < F.col("period")))
+    return missing.select("reg_id", "period", last.alias("last")).select(
+        F.floor(F.col("period") / 10).cast("smallint").alias("year"),
+        (F.col("period") % 10).cast("smallint").alias("quarter"),
+        "reg_id",
+        F.floor(F.col("last") / 10).cast("smallint").alias("last_year"),
+        (F.col("last") % 10).cast("smallint").alias("last_quarter"),
+    )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from claimsbook.operators import backfill, filings, ledger, registry
 from claimsbook.plans import archives as archive_plans
 from claimsbook.plans import ledger as ledger_plans
+from claimsbook.plans.registry import CLEAN_REGISTRY_SQL
+from claimsbook.plans.sqltext import LOADED_EXPENSES_SQL, LOADED_SUMMARY_SQL
 from claimsbook.session import scratch_path
 from claimsbook.sinks import csv_export, warehouse
-from claimsbook.sources import archives
+from claimsbook.sources import archives, index_pages
 from claimsbook.sources.tables import read_table, stored_table
 
 PERIOD_PARTITIONS = ["year", "quarter"]
@@ -90,6 +92,18 @@ def check_new_archives(spark: SparkSession, tables_dir: str, checked: str) -> Da
     return damaged.join(landed, ["path", "modified_at", "length"], "left_semi").select("path", "error")
 
 
+def list_backlog(spark: SparkSession, tables_dir: str, checked: str) -> DataFrame:
+    """Quarterly archives still to be fetched; only archives not yet listed at ``checked`` are opened."""
+    damaged = check_new_archives(spark, tables_dir, checked)
+    landed = archive_plans.landed_manifest(spark, tables_dir)
+    return index_pages.fetch_backlog(archive_plans.period_manifest(spark, tables_dir), landed, damaged)
+
+
+def fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly archives on the listing pages that never landed, or landed only as damaged files."""
+    return list_backlog(spark, tables_dir, scratch_path(spark, "checked-archives"))
+
+
 def run_archive_consolidation(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Consolidate straight from the archives, store by period and record each corrupt archive.
 
@@ -133,3 +147,72 @@ def run_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
 def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated, enriched filings totalled per operator name and state, stored and published."""
     return run_summary(spark, tables_dir, scratch_path(spark, "summary"))
+
+
+def run_refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Build operators, expenses, summary and their published files from the landed ledgers, as one new version.
+
+    Every table is made from the stored one before it. The version under
+    ``root`` becomes current only when it is whole, so a run that fails or finds
+    nothing usable leaves the tables of the run before in place.
+    """
+    registry_rows = read_table(spark, tables_dir, "registry_rows")
+
+    def write(version: str) -> None:
+        filed = ledger_plans.consolidate_ledgers(spark, tables_dir).select(
+            F.lit(None).cast("long").alias("src_line"),
+            F.col("tax_id").alias("cnpj"),
+            F.col("legal_name").alias("razao_social"),
+            F.col("quarter").cast("string").alias("trimestre"),
+            F.col("year").cast("string").alias("ano"),
+            F.col("amount").cast("string").alias("valor_despesas"),
+        )
+        lines = warehouse.table_path(version, "filings")
+        filed.write.parquet(lines)
+        filed = spark.read.parquet(lines)
+        # Consolidation leaves one line per operator and quarter, so none has to be chosen here.
+        expenses = filings.clean_expenses(filed)
+        if expenses.isEmpty():
+            raise ValueError("no usable claims record found in the newest archives")
+        path = warehouse.table_path(version, warehouse.EXPENSES)
+        warehouse.replace_table(expenses.select(*filings.EXPENSE_COLUMNS), path, PERIOD_PARTITIONS)
+        enriched = filings.enrich(filings.validate_rows(filed), registry.enrichment_lookup(registry_rows))
+        summary = filings.clean_summary(filings.summarize(enriched))
+        warehouse.replace_table(summary, warehouse.table_path(version, warehouse.SUMMARY))
+        warehouse.replace_table(registry.clean_registry(registry_rows), warehouse.table_path(version, warehouse.OPERATORS))
+        csv_export.export(_stored_expenses(spark, path), csv_export.EXPENSES_CSV, f"{version}/consolidado_despesas.csv")
+        stored = spark.read.parquet(warehouse.table_path(version, warehouse.SUMMARY))
+        csv_export.write_csv(stored, csv_export.SUMMARY_CSV, f"{version}/despesas_agregadas.csv")
+
+    warehouse.Versions(spark, root).publish(write)
+    return published_totals(spark, warehouse.current_version(spark, root))
+
+
+def published_totals(spark: SparkSession, version: str) -> DataFrame:
+    """Rows and money in each table of a published version; operators have no money."""
+    amounts = {warehouse.OPERATORS: None, warehouse.EXPENSES: "amount", warehouse.SUMMARY: "total"}
+    totals = [
+        spark.read.parquet(warehouse.table_path(version, name)).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows_loaded"),
+            (F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)).cast("decimal(38,2)").alias("total"),
+        )
+        for name, amount in amounts.items()
+    ]
+    return totals[0].unionByName(totals[1]).unionByName(totals[2])
+
+
+def refresh_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain from landed ledgers and registry to the three tables; rows and total of each."""
+    return run_refresh(spark, tables_dir, scratch_path(spark, "publication"))
+
+
+# Reference SQL over the raw tables: the consolidated expenses stand in for the published filings.
+REFRESH_PUBLICATION_SQL = f"""WITH expense_filings AS (
+  SELECT 1 AS src_line, tax_id AS cnpj, legal_name AS razao_social, CAST(quarter AS VARCHAR) AS trimestre,
+         CAST(year AS VARCHAR) AS ano, CAST(amount AS VARCHAR) AS valor_despesas
+  FROM ({ledger_plans.CONSOLIDATE_LEDGERS_SQL}) c
+)
+SELECT 'operators' AS table_name, count(*) AS rows_loaded, CAST(NULL AS DECIMAL(38,2)) AS total FROM ({CLEAN_REGISTRY_SQL}) o
+UNION ALL SELECT 'expenses', count(*), coalesce(sum(amount), 0) FROM ({LOADED_EXPENSES_SQL}) e
+UNION ALL SELECT 'summary', count(*), coalesce(sum(total), 0) FROM ({LOADED_SUMMARY_SQL}) s"""

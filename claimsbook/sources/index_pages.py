@@ -42,3 +42,19 @@ def latest_periods(manifest: DataFrame, n: int = 3) -> DataFrame:
     order = [F.desc("year"), F.desc("quarter"), F.asc("url")]
     top = manifest.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "url", "year", "quarter")
+
+
+def fetch_backlog(manifest: DataFrame, landed: DataFrame, damaged: DataFrame) -> DataFrame:
+    """Listed archives of whose quarter no readable copy has landed.
+
+    ``copies`` counts the damaged ones that did. ``landed`` holds path, year and
+    quarter of the landed archives, and ``damaged`` the paths that can't be read.
+    """
+    marked = landed.join(damaged.select("path", F.lit(1).alias("damaged")).distinct(), "path", "left")
+    held = marked.groupBy("year", "quarter").agg(F.count(F.lit(1)).alias("copies"), F.count("damaged").alias("damaged"))
+    copies = F.coalesce("copies", F.lit(0)).cast("bigint")
+    return (
+        manifest.join(held, ["year", "quarter"], "left")
+        .filter(F.col("copies").isNull() | (F.col("copies") == F.col("damaged")))
+        .select("url", "year", "quarter", F.when(copies > 0, "damaged").otherwise("missing").alias("status"), copies.alias("copies"))
+    )
