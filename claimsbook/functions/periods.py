@@ -41,6 +41,12 @@ def period_key(year: Column, quarter: Column) -> Column:
     return year.cast("int") * 10 + quarter.cast("int")
 
 
+def quarter_end(year: Column, quarter: Column) -> Column:
+    """The moment (UTC) at which a quarter ends and the next begins."""
+    next_day = F.make_date(year + F.floor(quarter / 4).cast("int"), (quarter % 4) * 3 + 1, F.lit(1))
+    return F.timestamp_seconds(F.unix_date(next_day).cast("long") * 86400)
+
+
 _SIGNED_INT = r"^\s*[+-]?[0-9]+\s*$"
 
 

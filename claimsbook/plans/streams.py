@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsbook.operators import registry
+from claimsbook.plans.archives import LANDED_MANIFEST_SQL, PERIOD_MANIFEST_SQL
 from claimsbook.plans.sqltext import CLAIMS_LINES_SQL, ENRICHMENT_SQL, IDENTITY_SQL, pad_id, valid_id
 from claimsbook.session import checkpoint_dir, scratch_path
 from claimsbook.sources.tables import read_table
@@ -67,6 +68,25 @@ def restated_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.keep_summary(spark, jobs.stream_table(spark, tables_dir, "ledger_rows"), registry_rows, table, ck)
 
 
+def overdue_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed quarterly archives that did not land within 90 days of their quarter's end."""
+    table, ck = _paths(spark, "overdue")
+    pages, blobs = (jobs.stream_table(spark, tables_dir, name) for name in ("index_pages", "archive_blobs"))
+    return jobs.watch_due_archives(spark, pages, blobs, table, ck)
+
+
+# The streams have passed the earlier of the last listed quarter's end and a week before the last landing.
+OVERDUE_ARCHIVES_SQL = f"""WITH m AS (
+  SELECT *, CAST(make_date(year + quarter // 4, quarter % 4 * 3 + 1, 1) AS TIMESTAMPTZ) AS ended_at FROM ({PERIOD_MANIFEST_SQL}) p
+),
+landed AS (SELECT * FROM ({LANDED_MANIFEST_SQL}) l),
+passed AS (SELECT least((SELECT max(ended_at) FROM m), (SELECT max(modified_at) - INTERVAL 7 DAY FROM landed)) AS passed_at)
+SELECT url, year, quarter, ended_at + INTERVAL 90 DAY AS due_at
+FROM m, passed
+WHERE ended_at + INTERVAL 90 DAY < passed_at
+  AND NOT EXISTS (SELECT 1 FROM landed l WHERE l.year = m.year AND l.quarter = m.quarter
+                  AND l.modified_at BETWEEN m.ended_at AND m.ended_at + INTERVAL 90 DAY)"""
+
 RESTATED_SUMMARY_SQL = f"""WITH l AS (
   SELECT i.tax_id, i.legal_name, l.amount, row_number() OVER (
     PARTITION BY i.tax_id, year, quarter

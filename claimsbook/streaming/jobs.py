@@ -16,11 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsbook.functions.periods import archive_quarter, archive_year, quarter_end
 from claimsbook.functions.text import clean_reg_id
 from claimsbook.operators import filings, ledger, registry, requests
 from claimsbook.operators.firstrow import first_per_key
 from claimsbook.sinks.warehouse import Versions, current_version, publish_version, read_current
-from claimsbook.sources import archives
+from claimsbook.sources import archives, index_pages
 from claimsbook.sources.tables import stored_table, table_path
 
 LEDGER_KEY = ["archive", "member", "line_no"]
@@ -335,3 +336,50 @@ def keep_summary(spark: SparkSession, stream: DataFrame, registry_rows: DataFram
     """Keep the summary per operator name and state current as ledgers land and are restated; returns it."""
     run_until_caught_up(stream, restated_merge(spark, table, registry_rows), checkpoint)
     return spark.read.parquet(f"{current_version(spark, table)}/summary").select(*filings.SUMMARY_COLUMNS)
+
+
+# -- overdue archives ---------------------------------------------------------------
+
+DUE_DAYS = 90
+LATEST_LANDING = "7 days"
+
+
+def watch_due_archives(spark: SparkSession, pages: DataFrame, blobs: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Listed quarterly archives of which no copy landed within ``DUE_DAYS`` of the quarter's end; returns them.
+
+    Listing pages and landed archives are two streams. A listed archive waits
+    for a landing of its quarter and is reported once both streams have passed
+    its due time, landings up to ``LATEST_LANDING`` out of order included; only
+    what is not yet due stays in the state. Each archive is written once, also
+    after a restart.
+    """
+    link = F.col("link")
+    listed = (
+        index_pages.index_links(pages)
+        .select(link.alias("url"), archive_year(link).alias("year"), archive_quarter(link).alias("quarter"))
+        .filter(F.col("year").isNotNull())
+        .withColumn("ended_at", quarter_end(F.col("year"), F.col("quarter")))
+        .withWatermark("ended_at", "0 seconds")
+    )
+    path = F.col("path")
+    landed = (
+        blobs.select(archive_year(path).alias("landed_year"), archive_quarter(path).alias("landed_quarter"), "modified_at")
+        .filter(F.col("landed_year").isNotNull())
+        .withWatermark("modified_at", LATEST_LANDING)
+    )
+    in_time = F.expr(f"modified_at >= ended_at AND modified_at <= ended_at + INTERVAL {DUE_DAYS} DAYS")
+    same = (F.col("year") == F.col("landed_year")) & (F.col("quarter") == F.col("landed_quarter"))
+    overdue = listed.join(landed, same & in_time, "left_outer").filter(F.col("modified_at").isNull())
+    q = (
+        overdue.select("url", "year", "quarter", "ended_at")
+        .writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    found = spark.read.schema("url string, year smallint, quarter smallint, ended_at timestamp").parquet(table)
+    return found.distinct().select("url", "year", "quarter", F.timestamp_add("DAY", F.lit(DUE_DAYS), "ended_at").alias("due_at"))

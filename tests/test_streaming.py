@@ -142,3 +142,30 @@ def test_bursts_and_restated_summary_in_parts(spark, sf001, work):
     jobs.restated_merge(spark, f"{work}/whole", registry_rows)(lines, 0)
     whole = spark.read.parquet(f"{jobs.current_version(spark, f'{work}/whole')}/summary")
     _same(parts, whole.select(*parts.columns))
+
+
+def test_overdue_archives_across_restarts(spark, work):
+    # Made-up pages and landings: the first quarter lands late, the second in time, the third never.
+    page, blob = "url string, html string", "path string, modified_at timestamp"
+
+    def land(number, links, landings):
+        html = "".join(f'<a href="{n}">{n}</a>' for n in links)
+        spark.createDataFrame([("https://files.invalid/", html)], page).write.parquet(f"{work}/pages/{number}")
+        rows = spark.createDataFrame(landings, "path string, at string").selectExpr("path", "timestamp(at) AS modified_at")
+        rows.write.parquet(f"{work}/blobs/{number}")
+
+    def overdue():
+        pages, blobs = (
+            spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/{name}")
+            for name, schema in (("pages", page), ("blobs", blob))
+        )
+        found = jobs.watch_due_archives(spark, pages, blobs, f"{work}/table", f"{work}/ck")
+        return sorted(r["url"].rsplit("/", 1)[1] for r in found.collect())
+
+    land(1, ["1T2023.zip", "2T2023.zip"], [("/in/9T2023.zip", "2023-07-01 00:00:00")])
+    assert overdue() == []
+    land(2, ["3T2023.zip", "4T2023.zip"], [("/in/1T2023.zip", "2023-07-20 00:00:00"), ("/in/2t2023.ZIP", "2023-09-01 00:00:00")])
+    overdue()
+    land(3, ["1T2024.zip", "2T2024.zip"], [("/in/4T2023.zip", "2024-03-01 00:00:00"), ("/in/1T2024.zip", "2024-06-29 00:00:00")])
+    assert overdue() == ["1T2023.zip", "3T2023.zip"]
+    assert overdue() == ["1T2023.zip", "3T2023.zip"]
