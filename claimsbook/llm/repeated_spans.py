@@ -9,12 +9,15 @@ each task sorts its part and sends it front-coded, as the length of the prefix
 shared with the string before plus what follows it, and loser trees merge the
 runs without comparing a known prefix again. The prefixes shared by neighbours
 then tell, together with what precedes each suffix, which strings repeat.
+Only suffixes with equal first halves can share such a string, so a hash of that
+half deals them to parts, and the order of one part against another is not needed.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,9 @@ GRAM = 16  # bytes whose hash decides whether a position is picked
 ODD = np.uint64(0xD6E8FEB86659FD93)
 ODD_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 BYTE_NAMES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
-SPLITTERS_PER_PART = 8
-PART_SUFFIXES = 5000  # suffixes merged in one task, a few megabytes of text
+PART_SUFFIXES = 5000  # suffixes merged at a time, a few megabytes of text
+MERGE_TASKS = 20_000  # at most so many tasks merge parts, one part after another
+STRETCH = 1 << 22  # windows of a text that are looked at together; each takes some 80 bytes
 
 
 def mix(names: np.ndarray) -> np.ndarray:
@@ -56,7 +60,7 @@ class Hashes:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
-def picked(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, Hashes] | None:
+def picked(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, Hashes]:
     """Picked positions, and the first and last window that each stands for.
 
     A window is a string of ``length`` bytes, named by its start. It is stood
@@ -64,8 +68,6 @@ def picked(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     windows are stood for at equal distances.
     """
     n, half = len(text), length // 2
-    if n < length:
-        return None
     hashes = Hashes(text)
     start = np.arange(n - GRAM + 1)
     # The hash in the high bits and the place in the low ones: the least value
@@ -83,6 +85,18 @@ def picked(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return at[first], first, last, hashes
 
 
+def picked_by_stretch(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Place, first and last window, and names of first half and block, of the picked suffixes.
+
+    Long texts are handled in stretches. What a window picks depends on its
+    bytes alone, so a stretch's border only splits the windows of one suffix.
+    """
+    for start in range(0, len(text) - length + 1, STRETCH):
+        at, first, last, hashes = picked(text[start : start + STRETCH + length - 1], length)
+        block = hashes.of(first, last + length) + ((at - first) * length + last - first).astype(np.uint64) * ODD
+        yield at + start, first + start, last + start, hashes.of(at, at + length // 2), mix(block)
+
+
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of two strings that share ``known`` bytes already."""
     n = min(len(a), len(b))
@@ -206,11 +220,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         ),
         "blocks",
     )
-    mixed = store(blocks.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("seed"), "mixed")
-    compared = blocks.join(mixed, "seed").select("seed", "block", "one.*")
+    mixed = store(blocks.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed")
+    compared = blocks.join(mixed, "seed").select("seed", "block", "one.*", "kinds")
 
     # Texts without a repeated first half are done; only the others move on.
-    wanted = compared.groupBy("row").agg(F.collect_list(F.struct("seed", "block", "at", "first", "last")).alias("wanted"))
+    wanted = compared.groupBy("row").agg(F.collect_list(F.struct("seed", "block", "at", "first", "last", "kinds")).alias("wanted"))
     touched = suffixes.select("row").distinct().join(wanted, "row", "left").withColumn("touched", F.lit(1))
     path = scratch_path(spark, "texts")
     dealt = (
@@ -260,11 +274,7 @@ def pick_suffixes(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             parts = []
             for k, text in enumerate(text_bytes(batch.column(1))):
-                found = picked(text, length)
-                if found:
-                    at, first, last, hashes = found
-                    block = hashes.of(first, last + length) + ((at - first) * length + last - first).astype(np.uint64) * ODD
-                    parts.append((np.full(len(at), k), at, first, last, hashes.of(at, at + length // 2), mix(block)))
+                parts += [(np.full(len(found[0]), k), *found) for found in picked_by_stretch(text, length)]
             if parts:
                 k, at, first, last, seed, block = map(np.concatenate, zip(*parts))
                 numbers = [pa.array(x.astype(np.int32)) for x in (at, first, last)]
@@ -282,7 +292,6 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
     The two count from the block's first window, and ``end`` is included.
     """
     spark = texts.sparkSession
-    half = length // 2
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort key of each wanted suffix: what follows, then what precedes it, backwards."""
@@ -292,61 +301,44 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
                 for w in wanted or ():
                     at, first = w["at"], w["first"]
                     after, before = text[at : at + length], text[first:at][::-1]
-                    rows.append((w["seed"], w["block"], after + before, len(after), at - w["last"]))
+                    rows.append((w["seed"], w["block"], after + before, len(after), at - w["last"], w["kinds"]))
             if rows:
-                seed, block, key, after, nearest = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(seed), pa.array(block), pa.array(key, pa.binary()), pa.array(after, pa.int32()), pa.array(nearest, pa.int32())],
-                    names=["seed", "block", "key", "after", "nearest"],
-                )
+                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64())
+                names = ["seed", "block", "key", "after", "nearest", "kinds"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    columns = "seed long, block long, key binary, after int, nearest int"
+    columns = "seed long, block long, key binary, after int, nearest int, kinds long"
     path = scratch_path(spark, "keys")
     map_arrow(texts.where("wanted IS NOT NULL").select("text", "wanted"), cut, columns).write.parquet(path)
     keys = spark.read.parquet(path)
 
-    # Splitters come from keys drawn by a hash: a fixed random sample, of which
-    # only a few for each part reach the driver. A splitter is cut to a suffix's
-    # first half, so that suffixes which share it stay together, unless they
-    # fill whole parts.
-    parts = -(-keys.count() // PART_SUFFIXES)
-    drawn = F.pmod(F.xxhash64("block"), F.lit(max(1, PART_SUFFIXES // SPLITTERS_PER_PART))) == 0
-    sample = sorted(r.key for r in keys.where(drawn).select("key").collect())
-    chosen = [bytes(sample[i * len(sample) // parts]) for i in range(1, parts)] if sample else []
-    splitters = [s if i and chosen[i - 1][:half] == s[:half] else s[:half] for i, s in enumerate(chosen)]
-    splitters = sorted(set(splitters))
-    split_halves = {s[:half] for s in splitters if len(s) > half}
+    # Suffixes that share their first half stay together, unless they fill whole
+    # parts; then their blocks are dealt over as many parts as they fill.
+    parts = max(1, -(-keys.count() // PART_SUFFIXES))
+    filled = F.ceil(F.col("kinds") / PART_SUFFIXES)
+    together = F.when(filled > 1, F.xxhash64("seed", F.pmod("block", filled))).otherwise(F.col("seed"))
+    dealt = keys.select(F.pmod(together, F.lit(parts)).alias("part"), "key", "seed", "block", "after", "nearest", (filled > 1).alias("split"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort a batch and send it as one front-coded run per part."""
         for batch in batches:
-            key = batch.column(2).to_pylist()
-            order = sorted(range(len(key)), key=key.__getitem__)
-            start = 0
-            while start < len(order):
-                part = bisect_right(splitters, key[order[start]])
-                end = len(order) if part == len(splitters) else start
-                while end < len(order) and key[order[end]] < splitters[part]:
-                    end += 1
-                own = order[start:end]
+            part, key = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            order = sorted(range(len(key)), key=lambda i: (part[i], key[i]))
+            rows = []
+            for number, group in groupby(order, key=part.__getitem__):
+                own = list(group)
                 shared, rest, sizes = front_code([key[i] for i in own])
-                take = pa.array(own)
-                info = [batch.column(c).take(take).to_pylist() for c in (0, 1, 3, 4)]
-                yield pa.RecordBatch.from_pylist(
-                    [dict(part=part, shared=shared, rest=rest, sizes=sizes, seed=info[0], block=info[1], after=info[2], nearest=info[3])],
-                    schema=RUN_TYPE,
-                )
-                start = end
+                info = {name: batch.column(name).take(pa.array(own)).to_pylist() for name in ("seed", "block", "after", "nearest", "split")}
+                rows.append(dict(part=number, shared=shared, rest=rest, sizes=sizes, **info))
+            yield pa.RecordBatch.from_pylist(rows, schema=RUN_TYPE)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[dict]] = {}
-        for batch in batches:
-            for run in batch.to_pylist():
-                held.setdefault(run["part"], []).append(run)
-        for runs in held.values():
-            yield from compare_part(runs, length, split_halves)
+        """Merge the runs of each part, which follow one another."""
+        runs = (run for batch in batches for run in batch.to_pylist())
+        for _, own in groupby(runs, key=itemgetter("part")):
+            yield from compare_part(list(own), length)
 
-    runs = map_arrow(keys, send, RUN_COLUMNS).repartition(max(1, len(splitters) + 1), "part")
+    runs = map_arrow(dealt, send, RUN_COLUMNS).repartition(min(parts, MERGE_TASKS), "part").sortWithinPartitions("part")
     found = map_arrow(runs, merge, "seed long, block long, start int, end int, window long")
     path = scratch_path(spark, "found")
     found.write.parquet(path)
@@ -359,15 +351,17 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
 
 
 RUN_COLUMNS = (
-    "part int, shared array<int>, rest binary, sizes array<int>, seed array<long>, block array<long>, after array<int>, nearest array<int>"
+    "part long, shared array<int>, rest binary, sizes array<int>, seed array<long>, block array<long>, after array<int>, nearest array<int>, "
+    "split array<boolean>"
 )
 RUN_TYPE = pa.schema(
-    [("part", pa.int32()), ("shared", pa.list_(pa.int32())), ("rest", pa.binary()), ("sizes", pa.list_(pa.int32()))]
+    [("part", pa.int64()), ("shared", pa.list_(pa.int32())), ("rest", pa.binary()), ("sizes", pa.list_(pa.int32()))]
     + [("seed", pa.list_(pa.int64())), ("block", pa.list_(pa.int64())), ("after", pa.list_(pa.int32())), ("nearest", pa.list_(pa.int32()))]
+    + [("split", pa.list_(pa.bool_()))]
 )
 
 
-def compare_part(runs: list[dict], length: int, split_halves: set[bytes]) -> Iterator[pa.RecordBatch]:
+def compare_part(runs: list[dict], length: int) -> Iterator[pa.RecordBatch]:
     """Merge the runs of one part and report the windows that its blocks share.
 
     A window at distance d before a suffix repeats if another suffix shares the
@@ -388,7 +382,7 @@ def compare_part(runs: list[dict], length: int, split_halves: set[bytes]) -> Ite
     furthest = np.array([len(key) for *_, key in merged]) - after
     # Names of the bytes before each suffix, for every distance, and of the windows' whole strings.
     before = np.zeros((n, half), np.uint64)
-    edge = np.array([key[:half] in split_halves for *_, key in merged])
+    edge = column("split").astype(bool)
     windows = np.zeros((n, half), np.uint64) if edge.any() else None
     for i, (_, _, _, key) in enumerate(merged):
         far = int(furthest[i])

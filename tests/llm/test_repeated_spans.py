@@ -71,6 +71,14 @@ def test_small_parts(spark, monkeypatch):
     assert result(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40)) == brute_force(rows, 40)
 
 
+def test_long_texts_in_stretches(spark, monkeypatch):
+    from claimsbook.llm import repeated_spans
+
+    monkeypatch.setattr(repeated_spans, "STRETCH", 50)
+    rows = corpus(5)
+    assert result(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40)) == brute_force(rows, 40)
+
+
 def test_whole_table(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     assert result(without_repeated_spans(spark, sf001)) == brute_force(rows, 400)
