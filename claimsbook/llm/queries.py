@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with their personal data replaced by format-preserving pseudonyms.
 
-    The key comes from PSEUDONYM_KEY; without it a fixed one keeps runs alike.
+    The key comes from PSEUDONYM_KEY; without it a fixed one keeps runs alike,
+    but protects nothing, as anyone can read it here.
     """
-    key = os.environ.get("PSEUDONYM_KEY", "claimsbook")
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        key = "claimsbook"
+        warnings.warn("PSEUDONYM_KEY is not set: the pseudonyms can be undone with the public default key", stacklevel=2)
     return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), key)
 
 
