@@ -125,65 +125,90 @@ def operator_detail(requests: DataFrame, operators: DataFrame, expenses: DataFra
     return joined.select("request_id", "tax_id", "reg_id", "legal_name", "category", "state", "source")
 
 
-GRAM = 3
+# Lengths of the pieces that operators can be looked up by; the longest one that fits a term finds the fewest.
+GRAM_SIZES = (1, 2, 3, 4, 6, 8)
+# Tasks that search answers are made in; few bytes go into them and many rows come out.
+SEARCH_TASKS = 128
 
 
-def _grams(text: Column, max_len: int) -> Column:
-    """All distinct substrings of length 1..GRAM of ``text``, as an array column."""
+def _grams(text: Column) -> Column:
+    """All distinct substrings of ``text`` of the sizes in ``GRAM_SIZES``, as an array column."""
     n = F.length(text)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
 
     def of_length(k: int) -> Column:
-        return F.transform(starts, lambda i: F.when(i + k - 1 <= n, text.substr(i, F.lit(k))))
+        starts = F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: text.substr(i, F.lit(k)))
 
-    per_len = [of_length(k) for k in range(1, max_len + 1)]
-    return F.array_distinct(F.filter(F.flatten(F.array(*per_len)), lambda g: g.isNotNull()))
+    return F.array_distinct(F.concat(*[of_length(k) for k in GRAM_SIZES]))
+
+
+def _leading_gram(text: Column) -> Column:
+    """The longest gram that ``text`` starts with."""
+    size = F.lit(GRAM_SIZES[0])
+    for k in GRAM_SIZES[1:]:
+        size = F.when(F.length(text) >= k, k).otherwise(size)
+    return text.substr(F.lit(1), size)
+
+
+def _tests(term: Column) -> Column:
+    """What an operator may meet to match ``term``, as an array of (kind, value)."""
+
+    def test(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+    numbers = F.coalesce(digits(term), F.lit(""))
+    by_name = F.when(term == "", F.array(test("all", F.lit("")))).otherwise(F.array(test("name", F.lower(term))))
+    return F.concat(by_name, F.filter(F.array(test("id", numbers)), lambda t: t["value"] != ""))
+
+
+def _meets(test: Column) -> Column:
+    """Whether the operator of a row (``tax_id``, lower-cased ``name``) meets ``test``."""
+    in_name = F.coalesce(F.col("name").contains(test["value"]), F.lit(False))
+    in_id = F.coalesce(F.col("tax_id").contains(test["value"]), F.lit(False))
+    return F.when(test["kind"] == "name", in_name).when(test["kind"] == "id", in_id).otherwise(F.lit(True))
 
 
 def search_operators(requests: DataFrame, totals: DataFrame) -> DataFrame:
     """Each search request with the operators whose name or tax id matches its term.
 
     A candidate matches when its lower-cased name contains the lower-cased
-    term, or the term has digits and the tax id contains them. Every distinct
-    term is matched once. Instead of testing it against every operator, both
-    sides are keyed by short grams: a term looks up the operators holding its
-    leading gram and only those are tested. A blank term matches every
-    operator, part by part.
+    term, or the term has digits and the tax id contains them; a blank term
+    matches every operator. Requests for the same term are matched together,
+    and both sides are keyed by short grams, so that a term is only tested on
+    the operators holding its leading gram. The answers can be as many as
+    requests times operators. They are therefore written out where they are
+    found and never shuffled: a pair is given by the first test that the
+    operator meets, which makes each one unique.
     """
-    reqs = _requests(requests, "search").select(
-        "request_id", F.coalesce(strip_ws(F.col("term")), F.lit("")).alias("term")
+    term = F.coalesce(strip_ws(F.col("term")), F.lit(""))
+    asked = (
+        _requests(requests, "search")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set(_tests(term))))).alias("tests"))
+    )
+    block = F.pmod(F.xxhash64("request_id"), F.lit(PARTS))
+    alike = asked.groupBy("tests", block.alias("block")).agg(F.collect_list("request_id").alias("request_ids"))
+    # Operators are dealt to parts, so that a term that many of them match is answered by many tasks.
+    probes = alike.select("tests", "request_ids", F.posexplode("tests").alias("before", "test")).select(
+        "*",
+        F.col("test.kind").alias("kind"),
+        _leading_gram(F.col("test.value")).alias("gram"),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"),
     )
-    reqs = reqs.select("request_id", F.lower("term").alias("t"), F.coalesce(digits(F.col("term")), F.lit("")).alias("d"))
-    cand = totals.select("tax_id", F.lower(F.col("legal_name")).alias("name"))
 
     def tagged(kind: str, grams: Column) -> Column:
         return F.transform(grams, lambda g: F.struct(F.lit(kind).alias("kind"), g.alias("gram")))
 
-    # One pass over the operators emits every (kind, gram) key of each one.
-    part = F.pmod(F.xxhash64("tax_id"), F.lit(PARTS)).cast("string")
-    key_list = F.concat(
-        F.coalesce(tagged("name", _grams(F.col("name"), GRAM)), F.array()),
-        tagged("id", _grams(F.col("tax_id"), GRAM)),
-        tagged("all", F.array(part)),
-    )
-    keys = cand.select("tax_id", "name", F.inline(key_list))
-    # Each term probes with its leading gram, its digits' leading gram, or,
-    # when blank, the keys of all parts.
-    all_parts = F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<string>")
-    probe_list = F.concat(
-        tagged("name", F.filter(F.array(F.substring("t", 1, GRAM)), lambda g: F.length(g) > 0)),
-        tagged("id", F.filter(F.array(F.substring("d", 1, GRAM)), lambda g: F.length(g) > 0)),
-        tagged("all", F.filter(all_parts, lambda g: F.length("t") == 0)),
-    )
-    probes = reqs.select("t", "d").distinct().select("t", "d", F.inline(probe_list))
-    joined = probes.join(keys, ["kind", "gram"], "inner")
-    hit = (
-        (F.col("kind") == "all")
-        | ((F.col("kind") == "name") & F.coalesce(F.col("name").contains(F.col("t")), F.lit(False)))
-        | ((F.col("kind") == "id") & F.col("tax_id").contains(F.col("d")))
-    )
-    matches = joined.filter(hit).select("t", "d", "tax_id").distinct()
-    return _answered(reqs, matches, ["t", "d"]).select("request_id", "tax_id").distinct()
+    cand = totals.select("tax_id", F.lower(F.col("legal_name")).alias("name"))
+    lists = [tagged("name", _grams(F.col("name"))), tagged("id", _grams(F.col("tax_id"))), tagged("all", F.array(F.lit("")))]
+    part = F.pmod(F.xxhash64("tax_id"), F.lit(PARTS)).cast("int")
+    keys = cand.select("tax_id", "name", part.alias("part"), F.inline(F.concat(*[F.coalesce(k, F.array()) for k in lists])))
+
+    met_before = F.exists(F.slice("tests", F.lit(1), F.col("before")), _meets)
+    key = ["kind", "gram", "part"]
+    joined = probes.repartition(SEARCH_TASKS, *key).join(keys.repartition(SEARCH_TASKS, *key), key)
+    found = joined.filter(_meets(F.col("test")) & ((F.col("before") == 0) | ~met_before))
+    return found.select(F.explode("request_ids").alias("request_id"), "tax_id")
 
 
 def request_lookup_top(requests: DataFrame, expenses: DataFrame, n: int = 10) -> DataFrame:
