@@ -44,3 +44,13 @@ def test_search_answers_are_not_shuffled(spark):
     assert sorted(tuple(r) for r in found.collect()) == sorted(want)
     after_join = _plan(found).split("Join", 1)[0]
     assert "Exchange" not in after_join and "Aggregate" not in after_join
+
+
+def test_filing_delays_count_records_without_holding_each(spark):
+    numbers = [-65, -64, -1, 0, 1, 63, 64, 64, 2**40, None]
+    rows = spark.createDataFrame([_record(n) for n in numbers] + [_record(None, member="b.csv")], LEDGER)
+    delays = ledger.filing_delays(rows)
+    assert {r["member"]: r["records"] for r in delays.collect()} == {"a.csv": 8, "b.csv": 0}
+    many = spark.range(6400).select(F.lit("1T2024.zip").alias("archive"), F.lit("a.csv").alias("member"), F.col("id").alias("line_no"), F.lit(LANDED).alias("landed_at"))
+    assert ledger.filing_delays(many.coalesce(1)).first()["records"] == 6400
+    assert "line_no" not in "".join(line for line in _plan(ledger.filing_delays(many)).splitlines() if "hashpartitioning" in line)
