@@ -46,6 +46,15 @@ def test_search_answers_are_not_shuffled(spark):
     assert "Exchange" not in after_join and "Aggregate" not in after_join
 
 
+def test_rollup_reads_the_ledger_once(spark, scratch):
+    accounts = {"4": "9,00", "41": "5,00", "4111": "2,00", "42": "3,00", "7": "1,00"}
+    path = os.path.join(scratch, "rows")
+    spark.createDataFrame([_record(i, account=a, closing=c) for i, (a, c) in enumerate(accounts.items())], LEDGER).write.parquet(path)
+    gaps = ledger.account_rollup_gaps(ledger.ledger_scan(spark.read.parquet(path)))
+    assert sorted((r["account"], r["children"], int(r["children_total"])) for r in gaps.collect()) == [("4", 2, 8), ("41", 1, 2)]
+    assert "ReusedExchange" in _plan(gaps)
+
+
 def test_filing_delays_count_records_without_holding_each(spark):
     numbers = [-65, -64, -1, 0, 1, 63, 64, 64, 2**40, None]
     rows = spark.createDataFrame([_record(n) for n in numbers] + [_record(None, member="b.csv")], LEDGER)
