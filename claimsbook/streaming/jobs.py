@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsbook.functions.periods import archive_quarter, archive_year, quarter_end
-from claimsbook.functions.text import clean_reg_id
 from claimsbook.operators import filings, ledger, registry, requests
 from claimsbook.operators.firstrow import first_per_key
 from claimsbook.sinks.warehouse import Versions, current_version, publish_version, read_current
@@ -60,28 +59,26 @@ def run_until_caught_up(stream: DataFrame, merge: Callable[[DataFrame, int], Non
 def ledger_merge(spark: SparkSession, table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     """Append typed, new ledger records; quarantine unreadable balances and blank registrations."""
 
-    def without_stored(rows: DataFrame, path: str, periods: list | None = None) -> DataFrame:
+    def without_stored(rows: DataFrame, path: str, periods: DataFrame | None = None) -> DataFrame:
         stored = stored_table(spark, path)
         if stored is None:
             return rows
-        for_periods = F.lit(periods is None)
-        for y, q in periods or ():
-            for_periods |= F.col("year").eqNullSafe(F.lit(y)) & F.col("quarter").eqNullSafe(F.lit(q))
-        return rows.join(stored.filter(for_periods).select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
+        if periods is not None:
+            among = F.lit(False)
+            for y, q in periods.collect():
+                among |= F.col("year").eqNullSafe(F.lit(y)) & F.col("quarter").eqNullSafe(F.lit(q))
+            stored = stored.filter(among)
+        return rows.join(stored.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         typed = ledger.ledger_scan(batch)
         # Both outputs come from the batch and leave out what they hold already,
         # so a batch replayed after either write completes the other.
-        raw = batch.select(*LEDGER_KEY, "reg_ans").dropDuplicates(LEDGER_KEY)
-        bad = typed.join(raw, LEDGER_KEY).select(
-            *LEDGER_KEY,
-            F.when(F.col("closing").isNull(), "unreadable closing balance")
-            .when(clean_reg_id(F.col("reg_ans")).isNull(), "blank registration")
-            .alias("reason"),
-        )
-        without_stored(bad.filter(F.col("reason").isNotNull()), quarantine).write.mode("append").parquet(quarantine)
-        periods = [tuple(r) for r in typed.select(*PERIOD).distinct().collect()]
+        reason = F.when(F.col("closing").isNull(), "unreadable closing balance").when(F.col("reg_id").isNull(), "blank registration")
+        bad = typed.select(*LEDGER_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull())
+        without_stored(bad, quarantine).write.mode("append").parquet(quarantine)
+        archive = F.col("archive")
+        periods = batch.select("archive").distinct().select(archive_year(archive), archive_quarter(archive)).distinct()
         new = without_stored(typed, table, periods)
         new.repartition(*PERIOD, F.pmod(F.xxhash64("line_no"), F.lit(8))).write.mode("append").partitionBy(*PERIOD).parquet(table)
 

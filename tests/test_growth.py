@@ -46,6 +46,21 @@ def test_search_answers_are_not_shuffled(spark):
     assert "Exchange" not in after_join and "Aggregate" not in after_join
 
 
+def test_ledger_batch_is_not_joined_with_itself(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([_record(1), _record(1), _record(2, reg=" "), _record(3, closing="x"), _record(4, None, closing="")], LEDGER)
+    joins = []
+    join = type(rows).join
+    monkeypatch.setattr(type(rows), "join", lambda *args, **kw: joins.append(args) or join(*args, **kw))
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    merge = jobs.ledger_merge(spark, table, quarantine)
+    merge(rows, 0)
+    assert not joins
+    merge(rows, 0)
+    assert sorted(r["line_no"] for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
+    unread, blank = "unreadable closing balance", "blank registration"
+    assert sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(quarantine).collect()) == [(2, blank), (3, unread), (4, unread)]
+
+
 def test_rollup_reads_the_ledger_once(spark, scratch):
     accounts = {"4": "9,00", "41": "5,00", "4111": "2,00", "42": "3,00", "7": "1,00"}
     path = os.path.join(scratch, "rows")
