@@ -46,6 +46,14 @@ def test_search_answers_are_not_shuffled(spark):
     assert "Exchange" not in after_join and "Aggregate" not in after_join
 
 
+def test_ledger_records_are_dealt_out_before_repeats_are_sought(spark):
+    rows = spark.createDataFrame([_record(1), _record(1), _record(2)], LEDGER)
+    scan = ledger.ledger_scan(rows)
+    plan = _plan(scan)
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+    assert sorted(r["line_no"] for r in scan.collect()) == [1, 2]
+
+
 def test_ledger_batch_is_not_joined_with_itself(spark, scratch, monkeypatch):
     rows = spark.createDataFrame([_record(1), _record(1), _record(2, reg=" "), _record(3, closing="x"), _record(4, None, closing="")], LEDGER)
     joins = []
