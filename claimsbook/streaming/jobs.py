@@ -75,7 +75,7 @@ def ledger_merge(spark: SparkSession, table: str, quarantine: str) -> Callable[[
         # Both outputs come from the batch and leave out what they hold already,
         # so a batch replayed after either write completes the other.
         reason = F.when(F.col("closing").isNull(), "unreadable closing balance").when(F.col("reg_id").isNull(), "blank registration")
-        bad = typed.select(*LEDGER_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull())
+        bad = ledger.typed_records(batch).select(*LEDGER_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull()).distinct()
         without_stored(bad, quarantine).write.mode("append").parquet(quarantine)
         archive = F.col("archive")
         periods = batch.select("archive").distinct().select(archive_year(archive), archive_quarter(archive)).distinct()
