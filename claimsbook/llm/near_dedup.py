@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsbook.llm.workers import map_arrow, sorted_runs, text_bytes
@@ -230,15 +230,29 @@ def link_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """Sets that share a band with another one: ``id`` and ``group``, once for each such band.
+
+    Every set has dozens of bands, and most are its own. So all are dealt out
+    by value just once, with nothing but the id, and only shared ones go on.
+    """
+    value = F.split(F.regexp_replace(F.hex("bands"), "(.{8})(?=.)", "$1 "), " ")
+    keys = signed.select("id", F.posexplode(value).alias("band", "value"))
+    keys = keys.select("id", F.xxhash64("band", "value").alias("group"))
+    members = F.count(F.lit(1)).over(Window.partitionBy("group"))
+    return keys.withColumn("members", members).where("members > 1").drop("members")
+
+
 def candidates(signed: DataFrame, threshold: float) -> DataFrame:
     """Links between sets that share a band and whose sketches are close.
 
     Not every such pair is returned, but enough to connect all of them.
     """
     samples = math.prod(banding(threshold))
-    value = F.split(F.regexp_replace(F.hex("bands"), "(.{8})(?=.)", "$1 "), " ")
-    keys = signed.select("id", F.col("n_shingles").alias("size"), F.posexplode(value).alias("band", "value"))
-    keys = keys.select("id", F.xxhash64("band", "value").alias("group"), "size", F.lit(0).alias("weight"))
+    shared = stored(shared_bands(signed), "shared-bands")
+    sketches = signed.select("id", "n_shingles", "sketch").join(shared.select("id").distinct(), "id")
+    sketches = stored(sketches, "sketches")
+    members = shared.join(sketches.select("id", F.col("n_shingles").alias("size"), F.lit(0).alias("weight")), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in sorted_runs(batches, "task", ["id", "block", "n_shingles", "sketch"]):
@@ -255,10 +269,10 @@ def candidates(signed: DataFrame, threshold: float) -> DataFrame:
                 yield link_batch(found)
 
     def compare(dealt: DataFrame) -> DataFrame:
-        rows = dealt.join(signed.select("id", "n_shingles", "sketch"), "id")
+        rows = dealt.join(sketches, "id")
         return map_arrow(rows.repartition("task").sortWithinPartitions("task"), run, "a long, b long")
 
-    return links_in_groups(keys, threshold, compare)
+    return links_in_groups(members, threshold, compare)
 
 
 def shared_counts(sets: list[np.ndarray], split: int = 0) -> np.ndarray:

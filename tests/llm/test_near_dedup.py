@@ -3,7 +3,7 @@
 import random
 import re
 
-from claimsbook.llm.near_dedup import banding, group_near_copies, in_blocks
+from claimsbook.llm.near_dedup import banding, candidates, group_near_copies, in_blocks, signatures
 
 
 def brute_force(rows):
@@ -94,6 +94,24 @@ def test_blocks_that_need_not_meet(spark):
     assert tasks.agg({"count": "max"}).first()[0] < 2 * 256 + 100
 
 
+def test_bands_are_dealt_out_once(spark, monkeypatch, capsys):
+    """Also with groups of several blocks, no later step goes back to all bands of all sets."""
+    from claimsbook.llm import near_dedup
+
+    steps, stored = [], near_dedup.stored
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "stored", lambda frame, name: steps.append(frame) or stored(frame, name))
+    draw = random.Random(6)
+    base = [f"w{k}" for k in range(300)]
+    rows = [(i, " ".join(edited(draw, base, 2))) for i in range(20)]
+    signed = stored(signatures(spark.createDataFrame(rows, "id long, text string"), 5, 0.85), "signatures")
+    steps.append(candidates(signed, 0.85))
+    capsys.readouterr()
+    for frame in steps:
+        frame.explain()
+    assert capsys.readouterr().out.count("Generate posexplode") == 1
+
+
 def test_bands_find_links_at_the_threshold():
     assert banding(0.85) == (36, 7)
     for percent in range(30, 100):
