@@ -79,6 +79,17 @@ def test_long_texts_in_stretches(spark, monkeypatch):
     assert result(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40)) == brute_force(rows, 40)
 
 
+def test_text_that_ends_within_a_passage(spark):
+    """Two copies of a passage are found though a third text ends one byte before its end."""
+    draw = random.Random(6)
+    texts = []
+    for _ in range(30):
+        before, passage = ("".join(draw.choice("ab") for _ in range(40)) for _ in range(2))
+        texts += ["c" + passage + "a" * 9, "d" + passage + "b" * 9, before + passage[:39]]
+    rows = list(enumerate(texts))
+    assert result(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40)) == brute_force(rows, 40)
+
+
 def test_whole_table(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     assert result(without_repeated_spans(spark, sf001)) == brute_force(rows, 400)
